@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import col_of, trim_ws
+from tallyspark.functions.text import col_of, lit_sql, trim_ws_sql
 
 # ISO date-time with 'T' or a space between date and time, and an optional fraction of a second.
 ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
@@ -22,25 +22,37 @@ YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 STAMP_PATTERN = r"^[0-9]{8}_[0-9]{6}$"
 
 
-def parse_iso_datetime(c: Column | str) -> Column:
+def parse_iso_datetime_sql(x: str) -> str:
     """Timestamp (no zone) of ISO date-time text, else NULL."""
-    t = trim_ws(c)
-    return F.when(t.rlike(ISO_DATETIME_PATTERN), F.regexp_replace(t, " ", "T").try_cast("timestamp_ntz"))
+    t = trim_ws_sql(x)
+    return (f"CASE WHEN {t} RLIKE {lit_sql(ISO_DATETIME_PATTERN)} "
+            f"THEN try_cast(replace({t}, ' ', 'T') AS timestamp_ntz) END")
 
 
-def parse_iso_date_or_datetime(c: Column | str) -> Column:
+def parse_iso_date_or_datetime_sql(x: str) -> str:
     """Timestamp of ISO date-time text, or midnight of ISO date text, else NULL."""
-    t = trim_ws(c)
-    return (
-        F.when(t.rlike(ISO_DATETIME_PATTERN), F.regexp_replace(t, " ", "T").try_cast("timestamp_ntz"))
-        .when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date").cast("timestamp_ntz"))
-    )
+    t = trim_ws_sql(x)
+    return (f"CASE WHEN {t} RLIKE {lit_sql(ISO_DATETIME_PATTERN)} "
+            f"THEN try_cast(replace({t}, ' ', 'T') AS timestamp_ntz) "
+            f"WHEN {t} RLIKE {lit_sql(ISO_DATE_PATTERN)} THEN CAST(try_cast({t} AS date) AS timestamp_ntz) END")
 
 
-def parse_ymd(c: Column | str) -> Column:
+def parse_ymd_sql(x: str) -> str:
     """Date of ``yyyy-M-d`` text (one- or two-digit month and day), else NULL."""
-    t = trim_ws(c)
-    return F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, "yyyy-M-d"))
+    t = trim_ws_sql(x)
+    return f"CASE WHEN {t} RLIKE {lit_sql(YMD_PATTERN)} THEN try_to_date({t}, 'yyyy-M-d') END"
+
+
+def parse_iso_datetime(c: str) -> Column:
+    return F.expr(parse_iso_datetime_sql(c))
+
+
+def parse_iso_date_or_datetime(c: str) -> Column:
+    return F.expr(parse_iso_date_or_datetime_sql(c))
+
+
+def parse_ymd(c: str) -> Column:
+    return F.expr(parse_ymd_sql(c))
 
 
 def stamp_time(c: Column | str) -> Column:

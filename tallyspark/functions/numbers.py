@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import col_of, trim_ws
+from tallyspark.functions.text import lit_sql, trim_ws_sql
 
 # Finite decimal text: optional sign, digits with an optional point (or a leading point), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -17,28 +17,35 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WIDE = "decimal(38,10)"
 
 
-def is_number(c: Column | str) -> Column:
+def is_number_sql(x: str) -> str:
     """True when the trimmed text is a finite decimal number; NULL text gives NULL."""
-    return trim_ws(c).rlike(NUMBER_PATTERN)
+    return f"({trim_ws_sql(x)} RLIKE {lit_sql(NUMBER_PATTERN)})"
 
 
-def parse_decimal(c: Column | str, scale: int | None = None, precision: int = 38) -> Column:
+def parse_decimal_sql(x: str, scale: int | None = None, precision: int = 38) -> str:
     """Exact value of numeric text, NULL when it is not a number or does not fit.
 
     With ``scale`` the value is rounded half up to that many places.
     """
-    t = trim_ws(c)
-    wide =F.when(t.rlike(NUMBER_PATTERN), t.try_cast(_WIDE))
+    t = trim_ws_sql(x)
+    wide = f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({t} AS {_WIDE}) END"
     if scale is None:
         return wide
-    return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
+    return f"try_cast(round({wide}, {scale}) AS decimal({precision},{scale}))"
 
 
-def parse_truncated_int(c: Column | str) -> Column:
+def parse_truncated_int_sql(x: str) -> str:
     """Numeric text truncated toward zero to a long, NULL when not a number or out of range."""
-    return parse_decimal(c).try_cast("bigint")
+    return f"try_cast({parse_decimal_sql(x)} AS bigint)"
 
 
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round a decimal half away from zero (Spark's ``round``), keeping the decimal type."""
-    return F.round(col_of(c), places)
+def is_number(c: str) -> Column:
+    return F.expr(is_number_sql(c))
+
+
+def parse_decimal(c: str, scale: int | None = None, precision: int = 38) -> Column:
+    return F.expr(parse_decimal_sql(c, scale, precision))
+
+
+def parse_truncated_int(c: str) -> Column:
+    return F.expr(parse_truncated_int_sql(c))

@@ -1,4 +1,11 @@
-"""Text normalisation and identifier columns, all built from JVM-side expressions."""
+"""Text normalisation and identifier expressions.
+
+Each rule exists as a SQL expression builder (``*_sql``, taking and returning
+Spark SQL text) and as a ``Column``. Building a whole projection as SQL text and
+handing it to ``selectExpr`` costs one call into the JVM instead of one per
+function, which matters for the gates' wide projections; the expressions run
+JVM-side either way.
+"""
 
 from __future__ import annotations
 
@@ -10,63 +17,83 @@ UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9
 # Any UUID version, as the warehouse checks accept it: 32 hex digits, optional braces and dashes.
 UUID_ANY_PATTERN = r"^\{?[0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{12}\}?$"
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+def lit_sql(text: str) -> str:
+    """A raw SQL string literal (no escape processing) of ``text``."""
+    if "'" in text:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"r'{text}'"
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_ws(c: Column | str) -> Column:
+def trim_ws_sql(x: str) -> str:
     """Strip leading and trailing white space of any kind (tabs, newlines, Unicode spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return f"regexp_replace({x}, {lit_sql(r'(?U)^\s+|\s+$')}, '')"
 
 
-def blank_to_null(c: Column | str) -> Column:
+def blank_to_null_sql(x: str) -> str:
     """NULL for text that is empty or only white space; other text unchanged."""
-    c = col_of(c)
-    return F.when(trim_ws(c) != "", c)
+    return f"CASE WHEN {trim_ws_sql(x)} != '' THEN {x} END"
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_text_sql(x: str) -> str:
     """Trimmed text, NULL when nothing is left."""
-    t = trim_ws(c)
-    return F.when(t != "", t)
+    return f"nullif({trim_ws_sql(x)}, '')"
 
 
-def title_case(c: Column | str) -> Column:
+def title_case_sql(x: str) -> str:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
     ``o'neil mary-jane`` becomes ``O'Neil Mary-Jane``; ``initcap`` would give ``O'neil Mary-jane``.
     """
-    runs = F.regexp_extract_all(col_of(c), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 20))))
-        .otherwise(r),
-    )
-    return F.when(col_of(c).isNotNull(), F.array_join(fixed, ""))
+    runs = f"regexp_extract_all({x}, {lit_sql(r'(\p{L}+|[^\p{L}]+)')}, 1)"
+    fix = (f"r -> CASE WHEN r RLIKE {lit_sql(r'^\p{L}')} "
+           f"THEN concat(upper(substring(r, 1, 1)), lower(substring(r, 2))) ELSE r END")
+    return f"CASE WHEN {x} IS NOT NULL THEN array_join(transform({runs}, {fix}), '') END"
 
 
-def canonical_uuid(c: Column | str) -> Column:
+def canonical_uuid_sql(x: str) -> str:
     """Canonical lower-case dashed v4 UUID of a raw id text, else NULL.
 
     Trims white space and lower-cases; removes one pair of surrounding braces or a
     leading ``urn:uuid:``; inserts dashes when exactly 32 hex digits remain.
     """
-    t = F.lower(trim_ws(c))
-    unwrapped = (
-        F.when(t.rlike(r"^\{.*\}$"), F.regexp_replace(t, r"^\{|\}$", ""))
-        .when(t.startswith("urn:uuid:"), F.substring(t, 10, 1 << 20))
-        .otherwise(t)
-    )
-    dashed = F.when(
-        unwrapped.rlike(r"^[0-9a-f]{32}$"),
-        F.regexp_replace(unwrapped, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"),
-    ).otherwise(unwrapped)
-    return F.when(dashed.rlike(UUID_V4_PATTERN), dashed)
-
-
-def md5_pipe(*cols: Column) -> Column:
+    t = f"lower({trim_ws_sql(x)})"
+    unwrapped = (f"CASE WHEN {t} RLIKE {lit_sql(r'^\{.*\}$')} THEN regexp_replace({t}, {lit_sql(r'^\{|\}$')}, '') "
+                 f"WHEN startswith({t}, 'urn:uuid:') THEN substring({t}, 10) ELSE {t} END")
+    dashed = (f"CASE WHEN {unwrapped} RLIKE '^[0-9a-f]{{32}}$' "
+              f"THEN regexp_replace({unwrapped}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', '$1-$2-$3-$4-$5') "
+              f"ELSE {unwrapped} END")
+    return f"CASE WHEN {dashed} RLIKE {lit_sql(UUID_V4_PATTERN)} THEN {dashed} END"
+
+
+def md5_pipe_sql(*xs: str) -> str:
     """Lower-case hex MD5 of the fields joined by ``|``, NULL fields as empty text."""
-    return F.md5(F.concat_ws("|", *[F.coalesce(col_of(c).cast("string"), F.lit("")) for c in cols]))
+    return "md5(concat_ws('|', " + ", ".join(f"coalesce(CAST({x} AS STRING), '')" for x in xs) + "))"
+
+
+def trim_ws(c: str) -> Column:
+    return F.expr(trim_ws_sql(c))
+
+
+def blank_to_null(c: str) -> Column:
+    return F.expr(blank_to_null_sql(c))
+
+
+def clean_text(c: str) -> Column:
+    return F.expr(clean_text_sql(c))
+
+
+def title_case(c: str) -> Column:
+    return F.expr(title_case_sql(c))
+
+
+def canonical_uuid(c: str) -> Column:
+    return F.expr(canonical_uuid_sql(c))
+
+
+def md5_pipe(*cols: str) -> Column:
+    return F.expr(md5_pipe_sql(*cols))

@@ -6,11 +6,13 @@ Every line is checked against every rule in one pass. A line is annotated with
 columns keep the names of the raw ones; the raw text is kept under ``raw_<name>``
 so that audit rows can show the line as it arrived.
 
-Uniqueness within a file ("an earlier line of the file has the same id") is an
-aggregate of the first line number per ``(source_file, key)`` joined back, so a
-value repeated on a third of all lines is combined map-side rather than sorted
-in one task. Parent checks join each sale to the distinct canonical ids of the
-same batch's parent lines, a table with one row per key.
+The typed projection and the rules are Spark SQL expressions handed to
+``selectExpr`` in one call. Uniqueness within a file ("an earlier line of the
+file has the same id") is an aggregate of the first line number per
+``(source_file, key)`` joined back, so a value repeated on a third of all lines
+is combined map-side rather than sorted in one task. Parent checks join each sale
+to the distinct canonical ids of the same batch's parent lines, a table with one
+row per key.
 """
 
 from __future__ import annotations
@@ -18,12 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import parse_iso_date_or_datetime, parse_iso_datetime, parse_ymd
-from tallyspark.functions.numbers import is_number, parse_decimal, parse_truncated_int
-from tallyspark.functions.text import blank_to_null, canonical_uuid, clean_text, title_case, trim_ws
+from tallyspark.functions.dates import (parse_iso_date_or_datetime_sql, parse_iso_datetime_sql, parse_ymd_sql)
+from tallyspark.functions.numbers import is_number_sql, parse_decimal_sql, parse_truncated_int_sql
+from tallyspark.functions.text import (blank_to_null_sql, canonical_uuid_sql, clean_text_sql, lit_sql,
+                                       title_case_sql, trim_ws_sql)
 from tallyspark.session import AS_OF
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, LINEAGE_COLUMNS, complete_batches
 
@@ -37,25 +40,26 @@ KEY_COLUMN = {"customers": "customer_id", "products": "product_id", "sales": "sa
 class Rule:
     name: str
     message: str
-    fails: Column
+    fails: str
     rejects: bool = True
 
 
 def _annotate(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    def fired(rule: Rule) -> Column:
-        return F.coalesce(rule.fails, F.lit(False))
+    def fired(rule: Rule) -> str:
+        return f"coalesce({rule.fails}, false)"
 
-    violated = F.array_compact(F.array(*[F.when(fired(r), F.lit(r.name)) for r in rules]))
-    reasons = F.array_compact(F.array(*[F.when(fired(r), F.lit(r.message)) for r in rules if r.rejects]))
-    return (
-        df.withColumn("violated_rules", violated)
-        .withColumn("rejection_reasons", reasons)
-        .withColumn("is_valid", F.size("rejection_reasons") == 0)
-    )
+    violated = "array_compact(array(" + ", ".join(
+        f"CASE WHEN {fired(r)} THEN {lit_sql(r.name)} END" for r in rules) + "))"
+    reasons = "array_compact(array(" + ", ".join(
+        f"CASE WHEN {fired(r)} THEN {lit_sql(r.message)} END" for r in rules if r.rejects) + "))"
+    out = df.selectExpr("*", f"{violated} AS violated_rules", f"{reasons} AS rejection_reasons")
+    return out.withColumn("is_valid", F.size("rejection_reasons") == 0)
 
 
-def _raw(df: DataFrame, entity: str) -> DataFrame:
-    return df.select(*LINEAGE_COLUMNS, *[F.col(c).alias(f"raw_{c}") for c in FEED_COLUMNS[entity]])
+def _typed(lines: DataFrame, entity: str, exprs: dict[str, str]) -> DataFrame:
+    """Lineage, raw text as ``raw_<name>`` and the typed columns, in one projection."""
+    raw = lines.select(*LINEAGE_COLUMNS, *[F.col(c).alias(f"raw_{c}") for c in FEED_COLUMNS[entity]])
+    return raw.selectExpr("*", *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
 def _first_line_flag(df: DataFrame, key: str, flag: str) -> DataFrame:
@@ -72,43 +76,41 @@ def _first_line_flag(df: DataFrame, key: str, flag: str) -> DataFrame:
     )
 
 
-def _too_long(c: str, limit: int) -> Column:
-    return F.length(F.col(c)) > limit
+def _too_long(c: str, limit: int) -> str:
+    return f"length({c}) > {limit}"
+
+
+def _ts(as_of: dt.datetime) -> str:
+    return f"TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}'"
 
 
 def customers(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Contract gate over customer lines: trim, title-case names, lower-case email, upper-case country."""
-    r = _raw(lines, "customers")
-    typed = r.select(
-        *LINEAGE_COLUMNS,
-        *[F.col(f"raw_{c}") for c in FEED_COLUMNS["customers"]],
-        canonical_uuid("raw_customer_id").alias("customer_id"),
-        clean_text(title_case(trim_ws("raw_first_name"))).alias("first_name"),
-        clean_text(title_case(trim_ws("raw_last_name"))).alias("last_name"),
-        clean_text(F.lower(trim_ws("raw_email"))).alias("email"),
-        clean_text("raw_phone").alias("phone"),
-        clean_text("raw_address").alias("address"),
-        clean_text("raw_city").alias("city"),
-        clean_text("raw_state").alias("state"),
-        clean_text(F.upper(trim_ws("raw_country"))).alias("country"),
-        clean_text("raw_zip_code").alias("zip_code"),
-        clean_text("raw_date_of_birth").alias("_dob_text"),
-        clean_text("raw_registration_date").alias("_reg_text"),
-        clean_text("raw_row_hash").alias("row_hash"),
-    )
-    typed = typed.withColumn("date_of_birth", parse_ymd("_dob_text")).withColumn(
-        "registration_date", parse_iso_datetime("_reg_text")
-    )
+    typed = _typed(lines, "customers", {
+        "customer_id": canonical_uuid_sql("raw_customer_id"),
+        "first_name": clean_text_sql(title_case_sql(trim_ws_sql("raw_first_name"))),
+        "last_name": clean_text_sql(title_case_sql(trim_ws_sql("raw_last_name"))),
+        "email": clean_text_sql(f"lower({trim_ws_sql('raw_email')})"),
+        "phone": clean_text_sql("raw_phone"),
+        "address": clean_text_sql("raw_address"),
+        "city": clean_text_sql("raw_city"),
+        "state": clean_text_sql("raw_state"),
+        "country": clean_text_sql(f"upper({trim_ws_sql('raw_country')})"),
+        "zip_code": clean_text_sql("raw_zip_code"),
+        "_dob_text": clean_text_sql("raw_date_of_birth"),
+        "_reg_text": clean_text_sql("raw_registration_date"),
+        "row_hash": clean_text_sql("raw_row_hash"),
+    }).selectExpr("*", f"{parse_ymd_sql('_dob_text')} AS date_of_birth",
+                  f"{parse_iso_datetime_sql('_reg_text')} AS registration_date")
     typed = _first_line_flag(typed, "customer_id", "_dup_id")
     typed = _first_line_flag(typed, "email", "_dup_email")
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
     rules = [
-        Rule("type_uuid", "customer_id is missing or not a canonical v4 UUID", F.col("customer_id").isNull()),
-        Rule("not_null_first_name", "first_name is required", F.col("first_name").isNull()),
-        Rule("not_null_last_name", "last_name is required", F.col("last_name").isNull()),
-        Rule("not_null_email", "email is required", F.col("email").isNull()),
-        Rule("not_null_country", "country is required", F.col("country").isNull()),
-        Rule("not_null_registration_date", "registration_date is required", F.col("_reg_text").isNull()),
+        Rule("type_uuid", "customer_id is missing or not a canonical v4 UUID", "customer_id IS NULL"),
+        Rule("not_null_first_name", "first_name is required", "first_name IS NULL"),
+        Rule("not_null_last_name", "last_name is required", "last_name IS NULL"),
+        Rule("not_null_email", "email is required", "email IS NULL"),
+        Rule("not_null_country", "country is required", "country IS NULL"),
+        Rule("not_null_registration_date", "registration_date is required", "_reg_text IS NULL"),
         Rule("max_length_first_name", "first_name longer than 100 characters", _too_long("first_name", 100)),
         Rule("max_length_last_name", "last_name longer than 100 characters", _too_long("last_name", 100)),
         Rule("max_length_city", "city longer than 100 characters", _too_long("city", 100)),
@@ -118,15 +120,15 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         Rule("max_length_phone", "phone longer than 50 characters", _too_long("phone", 50)),
         Rule("max_length_zip_code", "zip_code longer than 20 characters", _too_long("zip_code", 20)),
         Rule("type_date_of_birth", "date_of_birth is not a yyyy-M-d date",
-             F.col("_dob_text").isNotNull() & F.col("date_of_birth").isNull()),
+             "_dob_text IS NOT NULL AND date_of_birth IS NULL"),
         Rule("type_registration_date", "registration_date is not an ISO date-time",
-             F.col("_reg_text").isNotNull() & F.col("registration_date").isNull()),
+             "_reg_text IS NOT NULL AND registration_date IS NULL"),
         Rule("not_future_registration_date", "registration_date is after the reference time",
-             F.col("registration_date") > as_of_lit),
+             f"registration_date > {_ts(as_of)}"),
         Rule("registration_after_birth", "registration_date is not after date_of_birth",
-             F.col("registration_date") <= F.col("date_of_birth").cast("timestamp_ntz")),
-        Rule("unique_customer_id", "customer_id repeats an earlier line of the file", F.col("_dup_id")),
-        Rule("unique_email", "email repeats an earlier line of the file", F.col("_dup_email")),
+             "registration_date <= CAST(date_of_birth AS timestamp_ntz)"),
+        Rule("unique_customer_id", "customer_id repeats an earlier line of the file", "_dup_id"),
+        Rule("unique_email", "email repeats an earlier line of the file", "_dup_email"),
     ]
     return _annotate(typed, rules).drop("_dob_text", "_reg_text", "_dup_id", "_dup_email")
 
@@ -137,63 +139,57 @@ PRODUCT_CATEGORIES = ["Electronics", "Clothing", "Home & Garden", "Books & Media
 
 def products(lines: DataFrame) -> DataFrame:
     """Contract gate over product lines: trim names, round prices to cents, truncate stock."""
-    r = _raw(lines, "products")
-    typed = r.select(
-        *LINEAGE_COLUMNS,
-        *[F.col(f"raw_{c}") for c in FEED_COLUMNS["products"]],
-        canonical_uuid("raw_product_id").alias("product_id"),
-        clean_text("raw_product_name").alias("product_name"),
-        blank_to_null("raw_category").alias("category"),
-        blank_to_null("raw_sub_category").alias("sub_category"),
-        clean_text("raw_brand").alias("brand"),
-        blank_to_null("raw_unit_price").alias("_price_text"),
-        blank_to_null("raw_cost_price").alias("_cost_text"),
-        clean_text("raw_supplier").alias("supplier"),
-        blank_to_null("raw_stock_quantity").alias("_stock_text"),
-        blank_to_null("raw_row_hash").alias("row_hash"),
-    )
-    typed = (
-        typed.withColumn("_price", parse_decimal("_price_text", 2))
-        .withColumn("_cost", parse_decimal("_cost_text", 2))
-        .withColumn("_stock", parse_truncated_int("_stock_text"))
-    )
+    typed = _typed(lines, "products", {
+        "product_id": canonical_uuid_sql("raw_product_id"),
+        "product_name": clean_text_sql("raw_product_name"),
+        "category": blank_to_null_sql("raw_category"),
+        "sub_category": blank_to_null_sql("raw_sub_category"),
+        "brand": clean_text_sql("raw_brand"),
+        "_price_text": blank_to_null_sql("raw_unit_price"),
+        "_cost_text": blank_to_null_sql("raw_cost_price"),
+        "supplier": clean_text_sql("raw_supplier"),
+        "_stock_text": blank_to_null_sql("raw_stock_quantity"),
+        "row_hash": blank_to_null_sql("raw_row_hash"),
+    }).selectExpr("*", f"{parse_decimal_sql('_price_text', 2)} AS _price",
+                  f"{parse_decimal_sql('_cost_text', 2)} AS _cost",
+                  f"{parse_truncated_int_sql('_stock_text')} AS _stock")
     typed = _first_line_flag(typed, "product_id", "_dup_id")
-    price, cost, stock = F.col("_price"), F.col("_cost"), F.col("_stock")
+    num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_price_text", "_cost_text", "_stock_text")}
+    categories = ", ".join(lit_sql(c) for c in PRODUCT_CATEGORIES)
     rules = [
-        Rule("type_uuid", "product_id is missing or not a canonical v4 UUID", F.col("product_id").isNull()),
-        Rule("not_null_product_name", "product_name is required", F.col("product_name").isNull()),
-        Rule("not_null_category", "category is required", F.col("category").isNull()),
-        Rule("not_null_unit_price", "unit_price is required", F.col("_price_text").isNull()),
-        Rule("not_null_cost_price", "cost_price is required", F.col("_cost_text").isNull()),
+        Rule("type_uuid", "product_id is missing or not a canonical v4 UUID", "product_id IS NULL"),
+        Rule("not_null_product_name", "product_name is required", "product_name IS NULL"),
+        Rule("not_null_category", "category is required", "category IS NULL"),
+        Rule("not_null_unit_price", "unit_price is required", "_price_text IS NULL"),
+        Rule("not_null_cost_price", "cost_price is required", "_cost_text IS NULL"),
         Rule("max_length_product_name", "product_name longer than 255 characters", _too_long("product_name", 255)),
         Rule("max_length_category", "category longer than 100 characters", _too_long("category", 100)),
         Rule("max_length_sub_category", "sub_category longer than 100 characters", _too_long("sub_category", 100)),
         Rule("max_length_brand", "brand longer than 100 characters", _too_long("brand", 100)),
         Rule("max_length_supplier", "supplier longer than 200 characters", _too_long("supplier", 200)),
         Rule("type_unit_price", "unit_price is not a number",
-             F.col("_price_text").isNotNull() & ~F.coalesce(is_number("_price_text"), F.lit(False))),
+             f"_price_text IS NOT NULL AND NOT {num['_price_text']}"),
         Rule("range_unit_price", "unit_price outside 0.01..99999.99",
-             is_number("_price_text") & (price.isNull() | (price < 0.01) | (price > 99999.99))),
-        Rule("type_cost_price", "cost_price is not a number",
-             F.col("_cost_text").isNotNull() & ~F.coalesce(is_number("_cost_text"), F.lit(False))),
+             f"{num['_price_text']} AND (_price IS NULL OR _price < 0.01 OR _price > 99999.99)"),
+        Rule("type_cost_price", "cost_price is not a number", f"_cost_text IS NOT NULL AND NOT {num['_cost_text']}"),
         Rule("range_cost_price", "cost_price outside 0.00..99999.99",
-             is_number("_cost_text") & (cost.isNull() | (cost < 0) | (cost > 99999.99))),
+             f"{num['_cost_text']} AND (_cost IS NULL OR _cost < 0 OR _cost > 99999.99)"),
         Rule("type_stock_quantity", "stock_quantity is not a number",
-             F.col("_stock_text").isNotNull() & ~F.coalesce(is_number("_stock_text"), F.lit(False))),
+             f"_stock_text IS NOT NULL AND NOT {num['_stock_text']}"),
         Rule("range_stock_quantity", "stock_quantity outside 0..100000",
-             is_number("_stock_text") & (stock.isNull() | (stock < 0) | (stock > 100000))),
-        Rule("cost_not_above_price", "cost_price is above unit_price", cost > price),
-        Rule("unique_product_id", "product_id repeats an earlier line of the file", F.col("_dup_id")),
+             f"{num['_stock_text']} AND (_stock IS NULL OR _stock < 0 OR _stock > 100000)"),
+        Rule("cost_not_above_price", "cost_price is above unit_price", "_cost > _price"),
+        Rule("unique_product_id", "product_id repeats an earlier line of the file", "_dup_id"),
         Rule("enum_category", "category is not a shop category",
-             F.col("category").isNotNull() & ~F.col("category").isin(PRODUCT_CATEGORIES), rejects=False),
-        Rule("min_length_product_name", "product_name shorter than 3 characters",
-             F.length("product_name") < 3, rejects=False),
+             f"category IS NOT NULL AND NOT category IN ({categories})", rejects=False),
+        Rule("min_length_product_name", "product_name shorter than 3 characters", "length(product_name) < 3",
+             rejects=False),
     ]
     out = _annotate(typed, rules)
     return (
-        out.withColumn("unit_price", price.cast("decimal(12,2)"))
-        .withColumn("cost_price", cost.cast("decimal(12,2)"))
-        .withColumn("stock_quantity", stock.cast("int"))
+        out.withColumns({"unit_price": F.col("_price").cast("decimal(12,2)"),
+                         "cost_price": F.col("_cost").cast("decimal(12,2)"),
+                         "stock_quantity": F.col("_stock").cast("int")})
         .drop("_price_text", "_cost_text", "_stock_text", "_price", "_cost", "_stock", "_dup_id")
     )
 
@@ -217,73 +213,60 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
 
     ``customer_lines`` and ``product_lines`` are gated lines (any validity) carrying canonical ids.
     """
-    r = _raw(lines, "sales")
-    typed = r.select(
-        *LINEAGE_COLUMNS,
-        *[F.col(f"raw_{c}") for c in FEED_COLUMNS["sales"]],
-        canonical_uuid("raw_sale_id").alias("sale_id"),
-        canonical_uuid("raw_customer_id").alias("customer_id"),
-        canonical_uuid("raw_product_id").alias("product_id"),
-        blank_to_null("raw_product_name").alias("product_name"),
-        blank_to_null("raw_category").alias("category"),
-        blank_to_null("raw_quantity").alias("_qty_text"),
-        blank_to_null("raw_unit_price").alias("_price_text"),
-        blank_to_null("raw_total_amount").alias("_total_text"),
-        blank_to_null("raw_discount_percent").alias("_disc_text"),
-        blank_to_null("raw_sale_date").alias("_date_text"),
-        blank_to_null("raw_payment_method").alias("payment_method"),
-        clean_text("raw_store_location").alias("store_location"),
-        clean_text("raw_row_hash").alias("row_hash"),
-    )
-    typed = (
-        typed.withColumn("_qty", parse_truncated_int("_qty_text"))
-        .withColumn("_price", parse_decimal("_price_text", 2))
-        .withColumn("_total", parse_decimal("_total_text", 2))
-        .withColumn("_disc", parse_decimal("_disc_text"))
-        .withColumn("sale_date", parse_iso_date_or_datetime("_date_text"))
-    )
+    typed = _typed(lines, "sales", {
+        "sale_id": canonical_uuid_sql("raw_sale_id"),
+        "customer_id": canonical_uuid_sql("raw_customer_id"),
+        "product_id": canonical_uuid_sql("raw_product_id"),
+        "product_name": blank_to_null_sql("raw_product_name"),
+        "category": blank_to_null_sql("raw_category"),
+        "_qty_text": blank_to_null_sql("raw_quantity"),
+        "_price_text": blank_to_null_sql("raw_unit_price"),
+        "_total_text": blank_to_null_sql("raw_total_amount"),
+        "_disc_text": blank_to_null_sql("raw_discount_percent"),
+        "_date_text": blank_to_null_sql("raw_sale_date"),
+        "payment_method": blank_to_null_sql("raw_payment_method"),
+        "store_location": clean_text_sql("raw_store_location"),
+        "row_hash": clean_text_sql("raw_row_hash"),
+    }).selectExpr("*", f"{parse_truncated_int_sql('_qty_text')} AS _qty",
+                  f"{parse_decimal_sql('_price_text', 2)} AS _price",
+                  f"{parse_decimal_sql('_total_text', 2)} AS _total",
+                  f"{parse_decimal_sql('_disc_text')} AS _disc",
+                  f"{parse_iso_date_or_datetime_sql('_date_text')} AS sale_date")
     typed = _first_line_flag(typed, "sale_id", "_dup_id")
     typed = _parent_marks(typed, customer_lines, "customers", "customer_id")
     typed = _parent_marks(typed, product_lines, "products", "product_id")
-    qty, price, total, disc = F.col("_qty"), F.col("_price"), F.col("_total"), F.col("_disc")
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_qty_text", "_price_text", "_total_text")}
     rules = [
-        Rule("type_uuid_sale_id", "sale_id is missing or not a canonical v4 UUID", F.col("sale_id").isNull()),
-        Rule("type_uuid_customer_id", "customer_id is missing or not a canonical v4 UUID",
-             F.col("customer_id").isNull()),
-        Rule("type_uuid_product_id", "product_id is missing or not a canonical v4 UUID",
-             F.col("product_id").isNull()),
+        Rule("type_uuid_sale_id", "sale_id is missing or not a canonical v4 UUID", "sale_id IS NULL"),
+        Rule("type_uuid_customer_id", "customer_id is missing or not a canonical v4 UUID", "customer_id IS NULL"),
+        Rule("type_uuid_product_id", "product_id is missing or not a canonical v4 UUID", "product_id IS NULL"),
         Rule("fk_customer_id", "customer_id not among the batch's customer lines",
-             F.col("customer_id").isNotNull() & F.col("_batch_has_customers") & F.col("_has_customer_id").isNull()),
+             "customer_id IS NOT NULL AND _batch_has_customers AND _has_customer_id IS NULL"),
         Rule("fk_product_id", "product_id not among the batch's product lines",
-             F.col("product_id").isNotNull() & F.col("_batch_has_products") & F.col("_has_product_id").isNull()),
-        Rule("type_quantity", "quantity is missing or not a number", qty.isNull() & ~F.coalesce(
-            is_number("_qty_text"), F.lit(False))),
+             "product_id IS NOT NULL AND _batch_has_products AND _has_product_id IS NULL"),
+        Rule("type_quantity", "quantity is missing or not a number", f"NOT {num['_qty_text']}"),
         Rule("range_quantity", "quantity outside 1..10000",
-             is_number("_qty_text") & (qty.isNull() | (qty < 1) | (qty > 10000))),
-        Rule("type_unit_price", "unit_price is missing or not a number",
-             ~F.coalesce(is_number("_price_text"), F.lit(False))),
+             f"{num['_qty_text']} AND (_qty IS NULL OR _qty < 1 OR _qty > 10000)"),
+        Rule("type_unit_price", "unit_price is missing or not a number", f"NOT {num['_price_text']}"),
         Rule("range_unit_price", "unit_price outside 0.01..99999.99",
-             is_number("_price_text") & (price.isNull() | (price < 0.01) | (price > 99999.99))),
-        Rule("type_total_amount", "total_amount is missing or not a number",
-             ~F.coalesce(is_number("_total_text"), F.lit(False))),
+             f"{num['_price_text']} AND (_price IS NULL OR _price < 0.01 OR _price > 99999.99)"),
+        Rule("type_total_amount", "total_amount is missing or not a number", f"NOT {num['_total_text']}"),
         Rule("range_total_amount", "total_amount outside 0.01..9999999.99",
-             is_number("_total_text") & (total.isNull() | (total < 0.01) | (total > 9999999.99))),
+             f"{num['_total_text']} AND (_total IS NULL OR _total < 0.01 OR _total > 9999999.99)"),
         Rule("range_discount_percent", "discount_percent is not a number in 0..100",
-             F.col("_disc_text").isNotNull() & (disc.isNull() | (disc < 0) | (disc > 100))),
+             "_disc_text IS NOT NULL AND (_disc IS NULL OR _disc < 0 OR _disc > 100)"),
         Rule("total_matches_price_x_quantity", "total_amount differs from unit_price x quantity by 0.02 or more",
-             F.abs(total - price * qty) >= 0.02),
-        Rule("type_sale_date", "sale_date is missing or not an ISO date or date-time", F.col("sale_date").isNull()),
-        Rule("not_future_sale_date", "sale_date is after the reference time", F.col("sale_date") > as_of_lit),
-        Rule("not_null_payment_method", "payment_method is required", F.col("payment_method").isNull()),
-        Rule("unique_sale_id", "sale_id repeats an earlier line of the file", F.col("_dup_id")),
+             "abs(_total - _price * _qty) >= 0.02"),
+        Rule("type_sale_date", "sale_date is missing or not an ISO date or date-time", "sale_date IS NULL"),
+        Rule("not_future_sale_date", "sale_date is after the reference time", f"sale_date > {_ts(as_of)}"),
+        Rule("not_null_payment_method", "payment_method is required", "payment_method IS NULL"),
+        Rule("unique_sale_id", "sale_id repeats an earlier line of the file", "_dup_id"),
     ]
     out = _annotate(typed, rules)
     return (
-        out.withColumn("quantity", qty.try_cast("int"))
-        .withColumn("unit_price", price.try_cast("decimal(12,2)"))
-        .withColumn("total_amount", total.try_cast("decimal(12,2)"))
-        .withColumn("discount_percent", F.round(disc, 2).try_cast("decimal(5,2)"))
+        out.selectExpr("*", "try_cast(_qty AS int) AS quantity", "try_cast(_price AS decimal(12,2)) AS unit_price",
+                       "try_cast(_total AS decimal(12,2)) AS total_amount",
+                       "try_cast(round(_disc, 2) AS decimal(5,2)) AS discount_percent")
         .drop("_qty_text", "_price_text", "_total_text", "_disc_text", "_date_text", "_qty", "_price", "_total",
               "_disc", "_dup_id", "_has_customer_id", "_has_product_id", "_batch_has_customers",
               "_batch_has_products")

@@ -32,20 +32,19 @@ def measures(df: DataFrame) -> DataFrame:
     )
 
 
-def sale_hash_fields() -> list[Column]:
-    """Fields of the sale change hash, in order, formatted as the hash expects."""
-    return [
-        F.col("sale_id"),
-        F.col("customer_id"),
-        F.col("product_id"),
-        F.col("quantity").cast("string"),
-        F.col("total_amount").cast("decimal(12,2)").cast("string"),
-        F.when(
-            F.date_format("sale_date", "SSSSSS") == "000000", F.date_format("sale_date", "yyyy-MM-dd HH:mm:ss")
-        ).otherwise(F.date_format("sale_date", "yyyy-MM-dd HH:mm:ss.SSSSSS")),
-    ]
-
-
-def sale_row_hash(df: DataFrame) -> Column:
+# Fields of the sale change hash, in order: ids, quantity as an integer, total with two decimals,
+# and the sale time with a six-digit fraction only when the fraction is not zero.
+SALE_HASH_FIELDS = [
+    "sale_id",
+    "customer_id",
+    "product_id",
+    "CAST(quantity AS STRING)",
+    "CAST(CAST(total_amount AS decimal(12,2)) AS STRING)",
+    "CASE WHEN date_format(sale_date, 'SSSSSS') = '000000' THEN date_format(sale_date, 'yyyy-MM-dd HH:mm:ss') "
+    "ELSE date_format(sale_date, 'yyyy-MM-dd HH:mm:ss.SSSSSS') END",
+]
+
+
+def sale_row_hash() -> Column:
     """Supplied hash when present, else the MD5 of the six key fields of the sale."""
-    return F.coalesce(F.col("row_hash"), md5_pipe(*sale_hash_fields()))
+    return F.coalesce(F.col("row_hash"), md5_pipe(*SALE_HASH_FIELDS))

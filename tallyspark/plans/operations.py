@@ -81,7 +81,7 @@ def rejection_report(wh: Warehouse, reviews: DataFrame, top: int = 180) -> DataF
 def sale_row_hash(wh: Warehouse) -> DataFrame:
     """Change hash of each valid sale line: the supplied hash when present, else the key-field digest."""
     valid = wh.gated["sales"].where("is_valid")
-    return valid.select("source_file", "line_no", "sale_id", facts.sale_row_hash(valid).alias("row_hash"),
+    return valid.select("source_file", "line_no", "sale_id", facts.sale_row_hash().alias("row_hash"),
                         F.col("row_hash").isNotNull().alias("supplied"))
 
 

@@ -53,8 +53,7 @@ class Warehouse:
 def customer_appearances(valid_lines: DataFrame) -> DataFrame:
     hashed = F.coalesce(
         F.col("row_hash"),
-        md5_pipe(*[F.col(c) for c in ["customer_id", "first_name", "last_name", "email", "phone", "city", "state",
-                                      "country"]]),
+        md5_pipe("customer_id", "first_name", "last_name", "email", "phone", "city", "state", "country"),
     )
     return valid_lines.select("customer_id", "batch_ts", "batch_order", hashed.alias("row_hash"), *CUSTOMER_ATTRS)
 
@@ -62,8 +61,7 @@ def customer_appearances(valid_lines: DataFrame) -> DataFrame:
 def product_appearances(valid_lines: DataFrame) -> DataFrame:
     hashed = F.coalesce(
         F.col("row_hash"),
-        md5_pipe(*[F.col(c) for c in ["product_id", "product_name", "category", "brand", "unit_price",
-                                      "cost_price"]]),
+        md5_pipe("product_id", "product_name", "category", "brand", "unit_price", "cost_price"),
     )
     return valid_lines.select("product_id", "batch_ts", "batch_order", hashed.alias("row_hash"), *PRODUCT_ATTRS)
 
@@ -107,12 +105,15 @@ def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame
 
 
 def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order: DataFrame | None = None,
-          cut: Callable[[DataFrame], DataFrame] = lambda df: df) -> Warehouse:
+          cut: Callable[[DataFrame], DataFrame] | None = None) -> Warehouse:
     """Gate every line and derive the loaded star schema.
 
-    ``cut`` is applied at each stage boundary: the identity keeps one lazy plan, a
-    checkpoint materialises each stage once so that later stages read it back.
+    ``cut`` is applied at each stage boundary. By default each stage is written once
+    to the shared scratch folder and read back, so later stages neither recompute
+    the gates nor carry their lineage; ``lambda df: df`` keeps one lazy plan.
     """
+    if cut is None:
+        cut = written(feeds["sales"].sparkSession)
     c = cut(contract.customers(feeds["customers"], as_of))
     p = cut(contract.products(feeds["products"]))
     s = cut(contract.sales(feeds["sales"], c.select("batch_ts", "customer_id"), p.select("batch_ts", "product_id"),
@@ -163,5 +164,5 @@ def warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> War
     key = _session_key(spark, root) + (as_of,)
     if key not in _MEMO:
         feeds = all_feed_lines(spark, root)
-        _MEMO[key] = build(feeds, as_of, cut=written(spark))
+        _MEMO[key] = build(feeds, as_of)
     return _MEMO[key]
