@@ -66,22 +66,30 @@ def product_appearances(valid_lines: DataFrame) -> DataFrame:
     return valid_lines.select("product_id", "batch_ts", "batch_order", hashed.alias("row_hash"), *PRODUCT_ATTRS)
 
 
-def customer_history(appearances: DataFrame) -> DataFrame:
-    h = scd2.history(appearances, "customer_id", "batch_order")
+def customer_history_derived(h: DataFrame) -> DataFrame:
+    """Derived customer attributes of each version: full name and age group at the version's start."""
     return h.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name")).withColumn(
         "age_group", age_group("date_of_birth", "effective_date"))
 
 
-def product_history(appearances: DataFrame) -> DataFrame:
-    h = scd2.history(appearances, "product_id", "batch_order")
+def product_history_derived(h: DataFrame) -> DataFrame:
+    """Derived product attributes of each version: margin percent and stock status."""
     margin = F.when(
         F.col("unit_price") > 0,
-        F.round((F.col("unit_price") - F.col("cost_price")) / F.col("unit_price") * 100, 2),
+        F.round((F.col("unit_price") - F.col("cost_price")) * 100 / F.col("unit_price"), 2),
     ).otherwise(F.lit(0))
     return h.withColumn("profit_margin", margin.cast("decimal(5,2)")).withColumn(
         "stock_status", stock_status("stock_quantity"))
 
 
+def customer_history(appearances: DataFrame) -> DataFrame:
+    return customer_history_derived(scd2.history(appearances, "customer_id", "batch_order"))
+
+
+def product_history(appearances: DataFrame) -> DataFrame:
+    return product_history_derived(scd2.history(appearances, "product_id", "batch_order"))
+
+
 def link(fact: DataFrame, versions: DataFrame, key: str, version_col: str) -> DataFrame:
     """Replace ``key`` with the id of the version open after the fact row's batch, plus its version number."""
     opened = versions.select(key, "batch_order", "version")
