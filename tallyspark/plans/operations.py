@@ -104,11 +104,12 @@ def ignored_corrections(wh: Warehouse) -> DataFrame:
 
 def late_sales(wh: Warehouse, days: int = 7) -> DataFrame:
     f = wh.fact_sales.withColumn("_bt", stamp_time("batch_ts"))
-    late = f.where(F.timestamp_diff("SECOND", F.col("sale_date"), F.col("_bt")) > days * 86400)
+    late = f.where(F.timestamp_diff("MICROSECOND", F.col("sale_date"), F.col("_bt")) > days * 86_400_000_000)
     g = late.groupBy("batch_ts").agg(
         F.count(F.lit(1)).alias("late_sales"), F.sum("net_amount").cast("decimal(20,2)").alias("late_net"),
         F.min("sale_date").alias("oldest_sale_date"), F.first("_bt").alias("_bt"))
-    delay = F.floor(F.timestamp_diff("SECOND", F.col("oldest_sale_date"), F.col("_bt")) / 86400).cast("int")
+    delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("oldest_sale_date"), F.col("_bt")) / 86_400_000_000).cast(
+        "int")
     return g.select("batch_ts", "late_sales", "late_net", "oldest_sale_date", delay.alias("max_delay_days"))
 
 

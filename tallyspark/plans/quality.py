@@ -286,3 +286,9 @@ def quality_check_suite_job(spark: SparkSession, root: str) -> DataFrame:
 def flow_validation_job(spark: SparkSession, root: str) -> DataFrame:
     """Census of staging, warehouse, views and landing files."""
     return flow_validation(spark, warehouse(spark, root), landing_objects(spark, root))
+
+
+def rule_violation_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, entity and rule of the rules gate: type, severity, count and first sample value."""
+    feeds = all_feed_lines(spark, root)
+    return rules_gate.violation_rollup(rules_gate.gate(feeds))
