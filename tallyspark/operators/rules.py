@@ -81,3 +81,54 @@ def completeness(feeds: dict[str, DataFrame]) -> DataFrame:
             "decimal(5,2)")).withColumn("passed", F.col("filled_pct") >= threshold)
         out = g if out is None else out.unionByName(g)
     return out
+
+
+# DuckDB statements stating the same results over the feed tables, used to test the checks above.
+_LINES_SQL = """
+WITH c AS (SELECT DISTINCT ON (source_file, line_no) * FROM customer_feed),
+     p AS (SELECT DISTINCT ON (source_file, line_no) * FROM product_feed),
+     s AS (SELECT DISTINCT ON (source_file, line_no) * FROM sale_feed)
+"""
+
+REPEATED_VALUES_SQL = _LINES_SQL + """
+, long AS (
+    SELECT 'customers' AS entity, source_file, line_no, 'customer_id' AS column_name, customer_id AS value FROM c
+    UNION ALL SELECT 'customers', source_file, line_no, 'email', email FROM c
+    UNION ALL SELECT 'products', source_file, line_no, 'product_id', product_id FROM p
+    UNION ALL SELECT 'sales', source_file, line_no, 'sale_id', sale_id FROM s
+), copies AS (
+    SELECT source_file, column_name, value, count(*) AS copies FROM long WHERE value IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1
+)
+SELECT l.entity, l.source_file, l.line_no, l.column_name, l.value, k.copies
+FROM long l JOIN copies k USING (source_file, column_name, value)
+"""
+
+MISSING_PARENTS_SQL = _LINES_SQL + """
+, checks AS (
+    SELECT batch_ts, source_file, line_no, 'customer_id' AS column_name, customer_id AS value FROM s
+    WHERE customer_id IS NOT NULL AND batch_ts IN (SELECT batch_ts FROM c)
+      AND NOT EXISTS (SELECT 1 FROM c WHERE c.batch_ts = s.batch_ts AND c.customer_id = s.customer_id)
+    UNION ALL
+    SELECT batch_ts, source_file, line_no, 'product_id', product_id FROM s
+    WHERE product_id IS NOT NULL AND batch_ts IN (SELECT batch_ts FROM p)
+      AND NOT EXISTS (SELECT 1 FROM p WHERE p.batch_ts = s.batch_ts AND p.product_id = s.product_id)
+)
+SELECT * FROM checks
+"""
+
+
+def _completeness_sql(entity: str, alias: str) -> str:
+    columns, threshold = COMPLETENESS[entity]
+    parts = []
+    for c in columns:
+        filled = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ('', 'None', 'null'))"
+        parts.append(
+            f"SELECT '{entity}' AS entity, source_file, '{c}' AS column_name, count(*) AS lines, {filled} AS filled, "
+            f"CAST(round({filled} * 100.0 / count(*), 2) AS DECIMAL(5,2)) AS filled_pct, "
+            f"round({filled} * 100.0 / count(*), 2) >= {threshold} AS passed FROM {alias} GROUP BY source_file")
+    return "\nUNION ALL\n".join(parts)
+
+
+COMPLETENESS_SQL = _LINES_SQL + "\n" + "\nUNION ALL\n".join(
+    _completeness_sql(e, a) for e, a in (("customers", "c"), ("products", "p"), ("sales", "s")))

@@ -287,3 +287,62 @@ def check_freshness_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["complete_batches"]
+
+
+# DuckDB statements stating the same results over the given tables, used to test the jobs above.
+_EDGE_SPACE_RE2 = r"'^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$'"
+
+CANONICAL_IDS_SQL = f"""
+WITH raw AS (
+    SELECT customer_id AS raw_id FROM customer_feed
+    UNION SELECT product_id FROM product_feed
+    UNION SELECT sale_id FROM sale_feed
+    UNION SELECT customer_id FROM sale_feed
+    UNION SELECT product_id FROM sale_feed
+), t AS (
+    SELECT raw_id, lower(regexp_replace(raw_id, {_EDGE_SPACE_RE2}, '', 'g')) AS t FROM raw WHERE raw_id IS NOT NULL
+), u AS (
+    SELECT raw_id, CASE WHEN length(t) >= 2 AND starts_with(t, '{{') AND ends_with(t, '}}') THEN t[2:-2]
+                        WHEN starts_with(t, 'urn:uuid:') THEN t[10:] ELSE t END AS u FROM t
+), d AS (
+    SELECT raw_id, CASE WHEN regexp_full_match(u, '[0-9a-f]{{32}}')
+                        THEN u[1:8] || '-' || u[9:12] || '-' || u[13:16] || '-' || u[17:20] || '-' || u[21:32]
+                        ELSE u END AS d FROM u
+)
+SELECT raw_id,
+       CASE WHEN regexp_full_match(d, '[0-9a-f]{{8}}-[0-9a-f]{{4}}-4[0-9a-f]{{3}}-[89ab][0-9a-f]{{3}}-[0-9a-f]{{12}}') THEN d END
+           AS canonical_id,
+       regexp_full_match(d, '[0-9a-f]{{8}}-[0-9a-f]{{4}}-4[0-9a-f]{{3}}-[89ab][0-9a-f]{{3}}-[0-9a-f]{{12}}') AS is_valid
+FROM d
+"""
+
+_RUN_COLUMNS_SQL = ("run_id, job_name, dag_id, run_date, status, records_processed, records_inserted, "
+                    "records_updated, records_rejected, execution_time_seconds, error_message")
+
+RUN_HEALTH_SQL = f"SELECT {_RUN_COLUMNS_SQL} FROM run_log ORDER BY run_date DESC, run_id DESC"
+
+RUN_STATUS_SQL = """
+SELECT run_id, run_date, job_name, status, records_inserted, records_updated, records_rejected, execution_time_seconds
+FROM run_log ORDER BY run_date DESC, run_id DESC LIMIT 50
+"""
+
+LATEST_RUNS_SQL = """
+SELECT run_id, run_date, job_name, status, records_inserted, records_updated, records_rejected, execution_time_seconds,
+       error_message
+FROM run_log ORDER BY run_date DESC, run_id DESC LIMIT 100
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH files AS (
+    SELECT 'customers' AS entity, source_file, batch_ts, max(landed_at) AS landed_at, count(DISTINCT line_no) AS lines
+    FROM customer_feed GROUP BY ALL
+    UNION ALL
+    SELECT 'products', source_file, batch_ts, max(landed_at), count(DISTINCT line_no) FROM product_feed GROUP BY ALL
+    UNION ALL
+    SELECT 'sales', source_file, batch_ts, max(landed_at), count(DISTINCT line_no) FROM sale_feed GROUP BY ALL
+), d AS (
+    SELECT *, (epoch_us(landed_at) - epoch_us(strptime(batch_ts, '%Y%m%d_%H%M%S'))) / 3600000000.0 AS delay_hours
+    FROM files
+)
+SELECT entity, source_file, batch_ts, landed_at, delay_hours, lines FROM d WHERE delay_hours > 6
+"""

@@ -81,3 +81,48 @@ def pending_batches_job(spark: SparkSession, root: str) -> DataFrame:
 def latest_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The most recent quality report object."""
     return latest_report(landing_objects(spark, root))
+
+
+# DuckDB statements stating the same results over the listing table, used to test the jobs above.
+_BATCH_FILES_SQL = r"""
+WITH f AS (
+    SELECT regexp_extract(object_name, '^(customers|products|sales)/(customers|products|sales)_([0-9]{8}_[0-9]{6})\.csv$', 1) AS e1,
+           regexp_extract(object_name, '^(customers|products|sales)/(customers|products|sales)_([0-9]{8}_[0-9]{6})\.csv$', 2) AS e2,
+           regexp_extract(object_name, '^(customers|products|sales)/(customers|products|sales)_([0-9]{8}_[0-9]{6})\.csv$', 3) AS stamp,
+           object_name, last_modified
+    FROM landing_objects
+    WHERE bucket = 'raw-data'
+      AND regexp_matches(object_name, '^(customers|products|sales)/(customers|products|sales)_([0-9]{8}_[0-9]{6})\.csv$')
+), g AS (
+    SELECT stamp AS batch_ts,
+           min(CASE WHEN e1 = 'customers' THEN object_name END) AS customers_file,
+           min(CASE WHEN e1 = 'products' THEN object_name END) AS products_file,
+           min(CASE WHEN e1 = 'sales' THEN object_name END) AS sales_file,
+           max(last_modified) AS landed_at
+    FROM f WHERE e1 = e2 GROUP BY stamp
+), complete AS (
+    SELECT * FROM g WHERE customers_file IS NOT NULL AND products_file IS NOT NULL AND sales_file IS NOT NULL
+)
+"""
+
+FILE_INVENTORY_SQL = """
+SELECT object_name, size_bytes, last_modified
+FROM landing_objects
+WHERE bucket = 'raw-data' AND lower(object_name) LIKE '%.csv'
+"""
+
+NEXT_COMPLETE_BATCH_SQL = _BATCH_FILES_SQL + """
+SELECT batch_ts, customers_file, products_file, sales_file FROM complete ORDER BY batch_ts LIMIT 1
+"""
+
+PENDING_BATCHES_SQL = _BATCH_FILES_SQL + """
+SELECT batch_ts, CAST(row_number() OVER (ORDER BY batch_ts) AS INTEGER) AS position, landed_at FROM complete
+"""
+
+LATEST_REPORT_SQL = """
+SELECT object_name, bucket, size_bytes, last_modified
+FROM landing_objects
+WHERE starts_with(object_name, 'reports/') AND ends_with(object_name, '.json')
+ORDER BY object_name DESC, bucket ASC
+LIMIT 1
+"""
