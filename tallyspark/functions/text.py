@@ -59,15 +59,14 @@ def canonical_uuid_sql(x: str) -> str:
     """Canonical lower-case dashed v4 UUID of a raw id text, else NULL.
 
     Trims white space and lower-cases; removes one pair of surrounding braces or a
-    leading ``urn:uuid:``; inserts dashes when exactly 32 hex digits remain.
+    leading ``urn:uuid:``; inserts dashes when exactly 32 hex digits remain. Each
+    step nests the previous one once, so every regular expression runs once per value.
     """
     t = f"lower({trim_ws_sql(x)})"
-    unwrapped = (f"CASE WHEN {t} RLIKE {lit_sql(r'^\{.*\}$')} THEN regexp_replace({t}, {lit_sql(r'^\{|\}$')}, '') "
-                 f"WHEN startswith({t}, 'urn:uuid:') THEN substring({t}, 10) ELSE {t} END")
-    dashed = (f"CASE WHEN {unwrapped} RLIKE '^[0-9a-f]{{32}}$' "
-              f"THEN regexp_replace({unwrapped}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', '$1-$2-$3-$4-$5') "
-              f"ELSE {unwrapped} END")
-    return f"CASE WHEN {dashed} RLIKE {lit_sql(UUID_V4_PATTERN)} THEN {dashed} END"
+    unwrapped = f"regexp_replace({t}, {lit_sql(r'^\{(.*)\}$|^urn:uuid:(.*)$')}, '$1$2')"
+    dashed = (f"regexp_replace({unwrapped}, '^([0-9a-f]{{8}})([0-9a-f]{{4}})([0-9a-f]{{4}})([0-9a-f]{{4}})"
+              f"([0-9a-f]{{12}})$', '$1-$2-$3-$4-$5')")
+    return f"nullif(regexp_extract({dashed}, {lit_sql('(' + UUID_V4_PATTERN + ')')}, 1), '')"
 
 
 def md5_pipe_sql(*xs: str) -> str:

@@ -84,7 +84,11 @@ def _ts(as_of: dt.datetime) -> str:
     return f"TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}'"
 
 
-def customers(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def customers(lines: DataFrame, as_of: dt.datetime = AS_OF, cut=_same) -> DataFrame:
     """Contract gate over customer lines: trim, title-case names, lower-case email, upper-case country."""
     typed = _typed(lines, "customers", {
         "customer_id": canonical_uuid_sql("raw_customer_id"),
@@ -102,6 +106,7 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         "row_hash": clean_text_sql("raw_row_hash"),
     }).selectExpr("*", f"{parse_ymd_sql('_dob_text')} AS date_of_birth",
                   f"{parse_iso_datetime_sql('_reg_text')} AS registration_date")
+    typed = cut(typed)
     typed = _first_line_flag(typed, "customer_id", "_dup_id")
     typed = _first_line_flag(typed, "email", "_dup_email")
     rules = [
@@ -137,7 +142,7 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 PRODUCT_CATEGORIES = ["Electronics", "Clothing", "Home & Garden", "Books & Media", "Health & Beauty"]
 
 
-def products(lines: DataFrame) -> DataFrame:
+def products(lines: DataFrame, cut=_same) -> DataFrame:
     """Contract gate over product lines: trim names, round prices to cents, truncate stock."""
     typed = _typed(lines, "products", {
         "product_id": canonical_uuid_sql("raw_product_id"),
@@ -153,6 +158,7 @@ def products(lines: DataFrame) -> DataFrame:
     }).selectExpr("*", f"{parse_decimal_sql('_price_text', 2)} AS _price",
                   f"{parse_decimal_sql('_cost_text', 2)} AS _cost",
                   f"{parse_truncated_int_sql('_stock_text')} AS _stock")
+    typed = cut(typed)
     typed = _first_line_flag(typed, "product_id", "_dup_id")
     num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_price_text", "_cost_text", "_stock_text")}
     categories = ", ".join(lit_sql(c) for c in PRODUCT_CATEGORIES)
@@ -208,7 +214,7 @@ def _parent_marks(sales: DataFrame, parents: DataFrame, entity: str, key: str) -
 
 
 def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
-          as_of: dt.datetime = AS_OF) -> DataFrame:
+          as_of: dt.datetime = AS_OF, cut=_same) -> DataFrame:
     """Contract gate over sale lines, with parents taken from the same batch's customer and product lines.
 
     ``customer_lines`` and ``product_lines`` are gated lines (any validity) carrying canonical ids.
@@ -232,6 +238,7 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
                   f"{parse_decimal_sql('_total_text', 2)} AS _total",
                   f"{parse_decimal_sql('_disc_text')} AS _disc",
                   f"{parse_iso_date_or_datetime_sql('_date_text')} AS sale_date")
+    typed = cut(typed)
     typed = _first_line_flag(typed, "sale_id", "_dup_id")
     typed = _parent_marks(typed, customer_lines, "customers", "customer_id")
     typed = _parent_marks(typed, product_lines, "products", "product_id")

@@ -122,10 +122,10 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     """
     if cut is None:
         cut = written(feeds["sales"].sparkSession)
-    c = cut(contract.customers(feeds["customers"], as_of))
-    p = cut(contract.products(feeds["products"]))
+    c = cut(contract.customers(feeds["customers"], as_of, cut=cut))
+    p = cut(contract.products(feeds["products"], cut=cut))
     s = cut(contract.sales(feeds["sales"], c.select("batch_ts", "customer_id"), p.select("batch_ts", "product_id"),
-                           as_of))
+                           as_of, cut=cut))
     gated = {"customers": c, "products": p, "sales": s}
     decision = cut(contract.gate_decision(gated, feeds))
     loaded = contract.loaded_batches(decision)

@@ -8,6 +8,8 @@ delivered twice with identical content, so every job reads the feeds through
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +37,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def feed_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Distinct lines of one feed: duplicates of a ``(source_file, line_no)`` are dropped.
 
-    Copies are identical, so keeping any one is exact; the de-duplication is a
-    hash aggregate with a map-side combine, so repeated lines never meet in one task.
+    Copies are identical, lineage included, so a distinct over all columns is exact;
+    it runs as a hash aggregate with a map-side combine, so repeated lines never
+    meet in one task.
     """
     df = read_table(spark, root, FEED_TABLES[entity]).select(*LINEAGE_COLUMNS, *FEED_COLUMNS[entity])
-    return df.dropDuplicates(["source_file", "line_no"])
+    return df.distinct()
+
+
+_LINES_MEMO: dict[tuple, dict[str, DataFrame]] = {}
 
 
 def all_feed_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {e: feed_lines(spark, root, e) for e in ENTITIES}
+    """Distinct lines of the three feeds, de-duplicated once per session and written to the scratch folder.
+
+    Every job of a session that reads the feeds starts from these written tables, so the
+    de-duplication shuffle runs once however many jobs follow.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"))
+    if key not in _LINES_MEMO:
+        from tallyspark.session import scratch_root
+
+        folder = f"{scratch_root(spark).rstrip('/')}/feed-lines-{uuid.uuid4().hex}"
+        lines = {}
+        for e in ENTITIES:
+            feed_lines(spark, root, e).write.parquet(f"{folder}/{e}")
+            lines[e] = spark.read.parquet(f"{folder}/{e}")
+        _LINES_MEMO[key] = lines
+    return _LINES_MEMO[key]
 
 
 def complete_batches(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -65,7 +86,3 @@ def row_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_objects(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_objects")
-
-
-def entity_literal(entity: str):
-    return F.lit(entity)
