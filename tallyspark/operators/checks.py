@@ -52,3 +52,14 @@ def freshness(fact: DataFrame, customer_history: DataFrame, as_of: dt.datetime =
     age = hours_between(as_of_lit, F.col("newest"))
     return both.select("table_name", "newest", age.alias("age_hours"),
                        (F.col("newest").isNotNull() & (age <= max_hours)).alias("passed"))
+
+
+def custom(spark, check_name: str, sql: str, expected: str) -> DataFrame:
+    """A custom check: the first cell of ``sql``'s result, as text ('NULL' when there is no row), against ``expected``."""
+    first = spark.sql(sql).limit(1)
+    cell = first.select(F.coalesce(F.col(first.columns[0]).cast("string"), F.lit("NULL")).alias("actual_result"),
+                        F.lit(0).alias("_o"))
+    none = spark.createDataFrame([("NULL", 1)], "actual_result string, _o int")
+    value = cell.unionByName(none).agg(F.min_by("actual_result", "_o").alias("actual_result"))
+    return value.select(F.lit(check_name).alias("check_name"), F.lit(expected).alias("expected_result"),
+                        "actual_result", (F.col("actual_result") == F.lit(expected)).alias("is_passed"))

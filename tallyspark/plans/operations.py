@@ -126,6 +126,18 @@ def late_arrivals(feeds: dict[str, DataFrame], hours: float = 6) -> DataFrame:
     return out
 
 
+def contract_violations(wh: Warehouse) -> DataFrame:
+    """Per batch, entity and rule of the contract gate: lines that broke it and how many of them were rejected."""
+    out = None
+    for entity in ENTITIES:
+        v = wh.gated[entity].select("batch_ts", "is_valid", F.explode("violated_rules").alias("rule_name"))
+        g = v.groupBy("batch_ts", "rule_name").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("is_valid")).alias("rejected_lines"))
+        g = g.select("batch_ts", F.lit(entity).alias("entity"), "rule_name", "lines", "rejected_lines")
+        out = g if out is None else out.unionByName(g)
+    return out
+
+
 # ---------------------------------------------------------------- run history
 
 RUN_COLUMNS = ["run_id", "job_name", "dag_id", "run_date", "status", "records_processed", "records_inserted",
@@ -228,6 +240,11 @@ def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
     return late_arrivals(all_feed_lines(spark, root))
 
 
+def contract_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Contract-gate rule counts per batch and entity."""
+    return contract_violations(warehouse(spark, root))
+
+
 def run_health_job(spark: SparkSession, root: str) -> DataFrame:
     """Every logged run, newest first."""
     return run_health(run_log(spark, root))

@@ -405,3 +405,24 @@ discount_effectiveness_job = _job(discount_effectiveness)
 payment_mix_job = _job(payment_mix)
 geo_performance_job = _job(geo_performance)
 approx_monthly_customers_job = _job(approx_monthly_customers)
+
+
+MODELS = {
+    "daily_sales_summary": daily_sales_summary, "sales_by_category": sales_by_category,
+    "customer_segments": customer_segments, "top_products": top_products, "monthly_trends": monthly_trends,
+    "executive_kpis": executive_kpis, "revenue_profit_trends": revenue_profit_trends,
+    "revenue_sales_time_grains": revenue_sales_time_grains, "customer_ltv": customer_ltv,
+    "customer_retention_cohorts": customer_retention_cohorts, "product_performance": product_performance,
+    "inventory_health": inventory_health, "discount_effectiveness": discount_effectiveness,
+    "payment_mix": payment_mix, "geo_performance": geo_performance,
+}
+
+
+def register_views(wh: Warehouse) -> list[str]:
+    """Publish the warehouse tables and every model as temporary views for SQL users (idempotent)."""
+    wh.fact_sales.createOrReplaceTempView("fact_sales")
+    wh.customer_history.createOrReplaceTempView("customer_history")
+    wh.product_history.createOrReplaceTempView("product_history")
+    for name, model in MODELS.items():
+        model(wh).createOrReplaceTempView(name)
+    return ["fact_sales", "customer_history", "product_history", *MODELS]

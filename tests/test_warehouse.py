@@ -78,3 +78,16 @@ def test_build_is_stable_under_repartition(spark):
     a = W.build(f).fact_sales.orderBy("sale_id").collect()
     b = W.build({k: v.repartition(5) for k, v in f.items()}).fact_sales.orderBy("sale_id").collect()
     assert a == b
+
+
+def test_custom_check_and_views(spark):
+    from tallyspark.operators import checks
+    from tallyspark.plans import views
+
+    wh = W.build(feeds(spark))
+    names = views.register_views(wh)
+    assert "customer_ltv" in names
+    ok = checks.custom(spark, "fact_rows", "SELECT count(*) FROM fact_sales", "6").first()
+    assert (ok["actual_result"], ok["is_passed"]) == ("6", True)
+    empty = checks.custom(spark, "none", "SELECT sale_id FROM fact_sales WHERE false", "x").first()
+    assert (empty["actual_result"], empty["is_passed"]) == ("NULL", False)
