@@ -266,7 +266,11 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     known = committed(spark, store, "fact_sales")
     new_lines = staged["sales"]
     if known is not None:
-        new_lines = new_lines.join(known.select("sale_id"), "sale_id", "left_anti")
+        # Probe the loaded keys with the run's keys (bounded by the run's lines, so broadcast): the fact
+        # is scanned for one column and never shuffled; only the few keys seen before come back.
+        run_keys = F.broadcast(new_lines.select("sale_id").distinct())
+        seen = known.select("sale_id").join(run_keys, "sale_id", "left_semi")
+        new_lines = new_lines.join(seen, "sale_id", "left_anti")
     fact = W.fact_sales(new_lines, ch, ph)
     fact = _with_keys(fact, known, "sale_key", ["batch_order", "line_no"])
     fact = _write_read(spark, fact, store.path("fact_sales", run_id), "batch_ts")

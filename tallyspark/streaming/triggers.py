@@ -59,7 +59,7 @@ def _arrivals(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def start_fact_stream(spark: SparkSession, folders: dict[str, str], store: L.Store, checkpoint: str,
-                      as_of: dt.datetime = AS_OF, **trigger) -> StreamingQuery:
+                      as_of: dt.datetime = AS_OF, schemas: dict | None = None, **trigger) -> StreamingQuery:
     """Load batches as they become ready (all three feed files landed), in ready order.
 
     ``folders`` are the landing folders of the three feeds, read as streams to see
@@ -68,7 +68,7 @@ def start_fact_stream(spark: SparkSession, folders: dict[str, str], store: L.Sto
     then runs the loader over every ready batch not yet in the ledger, ordered by
     (ready time, stamp).
     """
-    schemas = {e: spark.read.parquet(p).schema for e, p in folders.items()}
+    schemas = schemas or {e: spark.read.parquet(p).schema for e, p in folders.items()}
     streams = {e: spark.readStream.schema(schemas[e]).parquet(p) for e, p in folders.items()}
     ready_path = f"{store.table('ready')}"
 
