@@ -96,3 +96,13 @@ def canonical_uuid(c: str) -> Column:
 
 def md5_pipe(*cols: str) -> Column:
     return F.expr(md5_pipe_sql(*cols))
+
+
+def hash_columns_sql(columns: list[str]) -> str:
+    """MD5 over the chosen columns in name order, a NULL value written as ``None``."""
+    return "md5(concat_ws('|', " + ", ".join(
+        f"coalesce(CAST({c} AS STRING), 'None')" for c in sorted(columns)) + "))"
+
+
+def hash_columns(columns: list[str]) -> Column:
+    return F.expr(hash_columns_sql(columns))

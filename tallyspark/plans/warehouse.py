@@ -143,6 +143,43 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     return Warehouse(gated, decision, loaded, customers, products, fact)
 
 
+def dim_date(spark: SparkSession, start, end) -> DataFrame:
+    """Calendar from ``start`` to ``end`` (dates): one row per day with calendar parts and fiscal periods.
+
+    ``date_key`` is yyyyMMdd; ``week`` is the ISO week; ``day_of_week`` has Sunday = 0; the fiscal year
+    starts in July and is named for the year it ends in. Holidays are not marked.
+    """
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
+    d = F.col("full_date")
+    fiscal_month = (F.month(d) + 5) % 12 + 1
+    return days.select(
+        F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"), d,
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"), F.weekofyear(d).alias("week"),
+        F.dayofmonth(d).alias("day_of_month"), (F.dayofweek(d) - 1).alias("day_of_week"),
+        F.date_format(d, "EEEE").alias("day_name"), F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        F.lit(False).alias("is_holiday"),
+        (F.year(d) + F.when(F.month(d) >= 7, 1).otherwise(0)).alias("fiscal_year"),
+        ((fiscal_month - 1) / 3 + 1).cast("int").alias("fiscal_quarter"),
+    )
+
+
+def calendar_for(wh: Warehouse, first_year: int = 2020, last_year: int = 2030) -> DataFrame:
+    """The calendar over the default years, widened to cover every sale date of the fact."""
+    import datetime as _dt
+
+    bounds = wh.fact_sales.agg(F.min(F.to_date("sale_date")).alias("lo"), F.max(F.to_date("sale_date")).alias(
+        "hi")).first()
+    lo = min(_dt.date(first_year, 1, 1), bounds["lo"] or _dt.date(first_year, 1, 1))
+    hi = max(_dt.date(last_year, 12, 31), bounds["hi"] or _dt.date(last_year, 12, 31))
+    return dim_date(wh.fact_sales.sparkSession, lo, hi)
+
+
+def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension covering 2020-2030 and every sale date loaded from the feeds under ``root``."""
+    return calendar_for(warehouse(spark, root))
+
+
 _MEMO: dict[tuple, Warehouse] = {}
 
 

@@ -91,3 +91,32 @@ def test_custom_check_and_views(spark):
     assert (ok["actual_result"], ok["is_passed"]) == ("6", True)
     empty = checks.custom(spark, "none", "SELECT sale_id FROM fact_sales WHERE false", "x").first()
     assert (empty["actual_result"], empty["is_passed"]) == ("NULL", False)
+
+
+def test_calendar(spark):
+    import datetime as dt
+
+    cal = {r["full_date"]: r for r in W.dim_date(spark, dt.date(2020, 1, 1), dt.date(2030, 12, 31)).collect()}
+    assert len(cal) == 4018
+    d = cal[dt.date(2024, 12, 30)]
+    assert (d["date_key"], d["week"], d["day_of_week"], d["fiscal_year"], d["fiscal_quarter"]) == (
+        20241230, 1, 1, 2025, 2)
+    s = cal[dt.date(2025, 7, 6)]
+    assert (s["day_of_week"], s["is_weekend"], s["fiscal_year"], s["fiscal_quarter"], s["day_name"]) == (
+        0, True, 2026, 1, "Sunday")
+
+
+def test_schema_drift_and_hash_columns(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.functions.text import hash_columns
+    from tallyspark.operators import contract
+
+    found = contract.schema_drift(["customer_id", "first_name", "email", "nickname"], "customers")
+    assert ("last_name", "missing_required", "CRITICAL") in found and ("phone", "missing_optional", "LOW") in found
+    assert ("nickname", "extra_column", "LOW") in found
+    df = spark.createDataFrame([("a", None)], "x string, y string")
+    got = df.select(hash_columns(["y", "x"]).alias("h")).first()["h"]
+    import hashlib
+    assert got == hashlib.md5(b"a|None").hexdigest()
+    assert df.select(F.lit(1)).count() == 1
