@@ -25,9 +25,15 @@ def ingestion_gate(spark: SparkSession, feeds: dict[str, DataFrame], out: str |
     Returns one row per (batch, entity) with counts, pass rate, halt decision and the batch verdict.
     """
     lines = rules_gate.gate(feeds, as_of)
+    if out:
+        # The evaluated lines feed the verdict, both routes and the report: write them once and read back.
+        for entity in ENTITIES:
+            lines[entity].write.parquet(f"{out}/evaluated/{entity}")
+        lines = {e: spark.read.parquet(f"{out}/evaluated/{e}") for e in ENTITIES}
     decision = rules_gate.summary(feeds, lines)
     if out:
-        decision = decision.cache()
+        decision.write.parquet(f"{out}/verdicts")
+        decision = spark.read.parquet(f"{out}/verdicts")
         for entity in ENTITIES:
             routed = rules_gate.route(lines[entity], decision, entity)
             clean = routed.where("route = 'clean'").select("batch_ts", *FEED_COLUMNS[entity])
