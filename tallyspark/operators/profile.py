@@ -62,3 +62,45 @@ def profile_columns(feeds: dict[str, DataFrame], approx_rsd: float | None = None
         )
         out = g if out is None else out.unionByName(g)
     return out
+
+
+def _profile_sql() -> str:
+    trim = r"regexp_replace(value, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')"
+    number = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+    aliases = {"customers": ("c", "customer_feed"), "products": ("p", "product_feed"), "sales": ("s", "sale_feed")}
+    ctes = ", ".join(f"{a} AS (SELECT DISTINCT ON (source_file, line_no) * FROM {t})" for a, t in aliases.values())
+    long = "\nUNION ALL\n".join(
+        f"SELECT '{e}' AS entity, source_file, '{c}' AS column_name, {c} AS value FROM {aliases[e][0]}"
+        for e in ENTITIES for c in FEED_COLUMNS[e])
+    present = "(value IS NOT NULL AND value NOT IN ('', 'None'))"
+    return f"""
+WITH {ctes},
+long AS (
+{long}
+), typed AS (
+    SELECT entity, source_file, column_name, value, {present} AS present,
+           CASE WHEN {present} AND regexp_full_match({trim}, {number}) THEN TRY_CAST({trim} AS DOUBLE) END AS num,
+           CASE WHEN {present} THEN length(value) END AS len
+    FROM long
+), agg AS (
+    SELECT entity, source_file, column_name, count(*) AS lines, count(*) FILTER (WHERE present) AS non_null_count,
+           count(DISTINCT CASE WHEN present THEN value END) AS unique_count, count(num) AS n_num,
+           min(num) AS min_num, max(num) AS max_num, avg(num) AS avg_num,
+           min(len) AS min_len, max(len) AS max_len, avg(len) AS avg_len
+    FROM typed GROUP BY ALL
+)
+SELECT entity, source_file, column_name, lines, non_null_count, lines - non_null_count AS null_count,
+       CAST(round(100.0 * (lines - non_null_count) / lines, 2) AS DECIMAL(5,2)) AS null_pct,
+       unique_count, CAST(round(100.0 * unique_count / lines, 2) AS DECIMAL(5,2)) AS uniqueness_pct,
+       CASE WHEN n_num > 0 THEN round(min_num, 4) END AS min_value,
+       CASE WHEN n_num > 0 THEN round(max_num, 4) END AS max_value,
+       CASE WHEN n_num > 0 THEN round(avg_num, 4) END AS mean_value,
+       CASE WHEN n_num = 0 THEN CAST(min_len AS INTEGER) END AS min_length,
+       CASE WHEN n_num = 0 THEN CAST(max_len AS INTEGER) END AS max_length,
+       CASE WHEN n_num = 0 THEN round(avg_len, 1) END AS avg_length
+FROM agg
+"""
+
+
+# DuckDB statement of the exact profile over the feed tables, used to test :func:`profile_columns`.
+PROFILE_COLUMNS_SQL = _profile_sql()

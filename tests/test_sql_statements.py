@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tallyspark.operators import rules
+from tallyspark.operators import profile, rules
 from tallyspark.plans import operations
 from tallyspark.sources import landing
 
@@ -26,6 +26,7 @@ CASES = [
     (operations.rule_unique_job, rules.REPEATED_VALUES_SQL),
     (operations.rule_referential_job, rules.MISSING_PARENTS_SQL),
     (operations.rule_completeness_job, rules.COMPLETENESS_SQL),
+    (operations.profile_columns_job, profile.PROFILE_COLUMNS_SQL),
 ]
 
 
