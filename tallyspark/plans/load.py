@@ -154,6 +154,15 @@ def _merge_history(previous: DataFrame | None, appearances: DataFrame, key: str)
     return prev.unionByName(new_versions.drop("closed_batch_ts"), allowMissingColumns=True), counts
 
 
+def _version_counts(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch of the run: versions it opened and versions it closed, read from the written history."""
+    times = batches.select("batch_ts", stamp_time("batch_ts").alias("_t"))
+    opened = history.groupBy(F.col("opened_batch_ts").alias("batch_ts")).agg(F.count(F.lit(1)).alias("inserted"))
+    closed = history.join(times, history["expiration_date"] == times["_t"], "inner").groupBy(
+        times["batch_ts"]).agg(F.count(F.lit(1)).alias("updated"))
+    return times.select("batch_ts").join(opened, "batch_ts", "left").join(closed, "batch_ts", "left")
+
+
 def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: list[str]) -> DataFrame:
     """Surrogate keys for rows that lack one: previous maximum + rank in ``order``.
 
@@ -249,16 +258,16 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     started = time.perf_counter()
     prev_c = latest_snapshot(spark, store, "customer_history")
     prev_p = latest_snapshot(spark, store, "product_history")
-    ch, c_counts = _merge_history(prev_c, W.customer_appearances(staged["customers"]), "customer_id")
-    ph, p_counts = _merge_history(prev_p, W.product_appearances(staged["products"]), "product_id")
+    ch, _ = _merge_history(prev_c, W.customer_appearances(staged["customers"]), "customer_id")
+    ph, _ = _merge_history(prev_p, W.product_appearances(staged["products"]), "product_id")
     ch = W.customer_history_derived(ch)
     ph = W.product_history_derived(ph)
     ch = _with_keys(ch, prev_c, "customer_key", ["batch_order", "customer_id", "version"])
     ph = _with_keys(ph, prev_p, "product_key", ["batch_order", "product_id", "version"])
     ch = _write_read(spark, ch, store.path("customer_history", run_id))
     ph = _write_read(spark, ph, store.path("product_history", run_id))
-    c_counts = cut(c_counts)
-    p_counts = cut(p_counts)
+    c_counts = _version_counts(ch, order)
+    p_counts = _version_counts(ph, order)
     log.step("dimensions", started)
 
     checkpoint("fact")
