@@ -193,6 +193,7 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     """Load the next pending complete batches; returns how many batches were committed (0 when none)."""
     run_id = uuid.uuid4().hex
     log = RunLog(run_id)
+    loaded_at = F.expr(f"TIMESTAMP_NTZ '{dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=' ')}'")
 
     def checkpoint(step: str) -> None:
         if stop_before == step:
@@ -231,7 +232,7 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
         g.where(~F.col("is_valid")).select(
             F.lit(entity).alias("entity"), "batch_ts", "source_file", "line_no",
             F.to_json(raw, {"ignoreNullFields": "false"}).alias("source_data"), "rejection_reasons",
-            "violated_rules", F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)).alias("rejected_at"),
+            "violated_rules", loaded_at.alias("rejected_at"),
         ).write.mode("append").partitionBy("entity").parquet(store.path("rejections", run_id))
     decision.write.mode("append").parquet(store.path("validation_runs", run_id))
     decision.groupBy("batch_ts").agg(F.first("batch_status").alias("batch_status"), F.collect_list(F.struct(
@@ -243,7 +244,6 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
 
     checkpoint("staging")
     started = time.perf_counter()
-    loaded_at = F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz")
     staged = {}
     for entity in ENTITIES:
         key = contract.KEY_COLUMN[entity]
@@ -319,7 +319,8 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
                           "records_inserted long, records_updated long, records_rejected long, "
                           "execution_time_seconds double, created_at timestamp_ntz").write.mode("append").parquet(
         store.path("run_log", run_id))
-    ledger_rows.withColumn("committed_at", F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None))).drop(
+    committed_at = dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ")
+    ledger_rows.withColumn("committed_at", F.expr(f"TIMESTAMP_NTZ '{committed_at}'")).drop(
         "run_id").write.mode("append").parquet(store.path("ledger", run_id))
     return len(chosen)
 

@@ -30,7 +30,7 @@ def msum(name: str) -> Column:
 
 def pct(numer: Column, denom: Column, scale: int = 2, type_: str = "decimal(10,2)") -> Column:
     """round(100 x numer / denom) half up, multiplying before dividing so the quotient keeps its places."""
-    return F.round(numer * F.lit(100) / denom, scale).cast(type_)
+    return F.round(numer * F.lit(100) / denom, scale).try_cast(type_)
 
 
 def mean_double(name: str) -> Column:
@@ -159,7 +159,7 @@ def monthly_trends(wh: Warehouse) -> DataFrame:
     growth = F.when(
         F.col("prev_month_sales") > 0,
         F.round((F.col("net_sales") - F.col("prev_month_sales")) * 100 / F.col("prev_month_sales"), 2),
-    ).cast("decimal(10,2)")
+    ).try_cast("decimal(10,2)")
     return m.select(
         "year", "month", month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
         "total_orders", "unique_customers", "net_sales", "units_sold", "avg_order_value", "prev_month_sales",
