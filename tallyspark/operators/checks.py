@@ -42,7 +42,7 @@ def fact_links(fact: DataFrame, customer_history: DataFrame, product_history: Da
 
 def freshness(fact: DataFrame, customer_history: DataFrame, as_of: dt.datetime = AS_OF,
               max_hours: float = 48) -> DataFrame:
-    """Newest load time of the fact and the customer dimension against the reference time."""
+    """Newest load time of the fact and the customer dimension against the as-of time."""
     as_of_lit = F.expr(f"TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}'")
     f = fact.agg(F.max(stamp_time("batch_ts")).alias("newest")).select(F.lit("fact_sales").alias("table_name"),
                                                                        "newest")

@@ -128,7 +128,7 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF, cut=_same) -> DataFr
              "_dob_text IS NOT NULL AND date_of_birth IS NULL"),
         Rule("type_registration_date", "registration_date is not an ISO date-time",
              "_reg_text IS NOT NULL AND registration_date IS NULL"),
-        Rule("not_future_registration_date", "registration_date is after the reference time",
+        Rule("not_future_registration_date", "registration_date is after the as-of time",
              f"registration_date > {_ts(as_of)}"),
         Rule("registration_after_birth", "registration_date is not after date_of_birth",
              "registration_date <= CAST(date_of_birth AS timestamp_ntz)"),
@@ -265,7 +265,7 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
         Rule("total_matches_price_x_quantity", "total_amount differs from unit_price x quantity by 0.02 or more",
              "abs(_total - _price * _qty) >= 0.02"),
         Rule("type_sale_date", "sale_date is missing or not an ISO date or date-time", "sale_date IS NULL"),
-        Rule("not_future_sale_date", "sale_date is after the reference time", f"sale_date > {_ts(as_of)}"),
+        Rule("not_future_sale_date", "sale_date is after the as-of time", f"sale_date > {_ts(as_of)}"),
         Rule("not_null_payment_method", "payment_method is required", "payment_method IS NULL"),
         Rule("unique_sale_id", "sale_id repeats an earlier line of the file", "_dup_id"),
     ]
