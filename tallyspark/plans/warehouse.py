@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,12 @@ def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame
     return link(first, products, "product_id", "product_version")
 
 
+def _together(*stages: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent stages as concurrent Spark jobs (the scheduler interleaves their tasks)."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        return [f.result() for f in [pool.submit(stage) for stage in stages]]
+
+
 def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order: DataFrame | None = None,
           cut: Callable[[DataFrame], DataFrame] | None = None) -> Warehouse:
     """Gate every line and derive the loaded star schema.
@@ -122,8 +129,8 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     """
     if cut is None:
         cut = written(feeds["sales"].sparkSession)
-    c = cut(contract.customers(feeds["customers"], as_of, cut=cut))
-    p = cut(contract.products(feeds["products"], cut=cut))
+    c, p = _together(lambda: cut(contract.customers(feeds["customers"], as_of, cut=cut)),
+                     lambda: cut(contract.products(feeds["products"], cut=cut)))
     s = cut(contract.sales(feeds["sales"], c.select("batch_ts", "customer_id"), p.select("batch_ts", "product_id"),
                            as_of, cut=cut))
     gated = {"customers": c, "products": p, "sales": s}
@@ -137,8 +144,8 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     def valid(entity: str) -> DataFrame:
         return gated[entity].where("is_valid").join(loaded, "batch_ts")
 
-    customers = cut(customer_history(customer_appearances(valid("customers"))))
-    products = cut(product_history(product_appearances(valid("products"))))
+    customers, products = _together(lambda: cut(customer_history(customer_appearances(valid("customers")))),
+                                    lambda: cut(product_history(product_appearances(valid("products")))))
     fact = cut(fact_sales(valid("sales"), customers, products))
     return Warehouse(gated, decision, loaded, customers, products, fact)
 

@@ -9,6 +9,7 @@ delivered twice with identical content, so every job reads the feeds through
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,12 @@ def all_feed_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         from tallyspark.session import scratch_root
 
         folder = f"{scratch_root(spark).rstrip('/')}/feed-lines-{uuid.uuid4().hex}"
-        lines = {}
-        for e in ENTITIES:
+        def write(e: str) -> DataFrame:
             feed_lines(spark, root, e).write.parquet(f"{folder}/{e}")
-            lines[e] = spark.read.parquet(f"{folder}/{e}")
-        _LINES_MEMO[key] = lines
+            return spark.read.parquet(f"{folder}/{e}")
+
+        with ThreadPoolExecutor(len(ENTITIES)) as pool:
+            _LINES_MEMO[key] = dict(zip(ENTITIES, pool.map(write, ENTITIES)))
     return _LINES_MEMO[key]
 
 
