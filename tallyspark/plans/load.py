@@ -216,8 +216,8 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
 
     started = time.perf_counter()
     cut = W.written(spark, f"load-{run_id}")
-    gc = cut(contract.customers(batch["customers"], as_of))
-    gp = cut(contract.products(batch["products"]))
+    gc, gp = W.together(lambda: cut(contract.customers(batch["customers"], as_of, cut=cut)),
+                        lambda: cut(contract.products(batch["products"], cut=cut)))
     gs = cut(contract.sales(batch["sales"], gc.select("batch_ts", "customer_id"),
                             gp.select("batch_ts", "product_id"), as_of))
     gated = {"customers": gc, "products": gp, "sales": gs}
@@ -226,32 +226,42 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
 
     checkpoint("audit")
     started = time.perf_counter()
-    for entity in ENTITIES:
-        g = gated[entity]
-        raw = F.struct(*[F.col(f"raw_{c}").alias(c) for c in FEED_COLUMNS[entity]])
-        g.where(~F.col("is_valid")).select(
-            F.lit(entity).alias("entity"), "batch_ts", "source_file", "line_no",
-            F.to_json(raw, {"ignoreNullFields": "false"}).alias("source_data"), "rejection_reasons",
-            "violated_rules", loaded_at.alias("rejected_at"),
-        ).write.mode("append").partitionBy("entity").parquet(store.path("rejections", run_id))
-    decision.write.mode("append").parquet(store.path("validation_runs", run_id))
-    decision.groupBy("batch_ts").agg(F.first("batch_status").alias("batch_status"), F.collect_list(F.struct(
-        "entity", "total_lines", "valid_lines", "rejected_lines", "rejection_pct", "entity_halted")).alias(
-        "entities")).write.mode("append").json(store.path("reports", run_id))
+    def rejections(entity: str):
+        def write() -> None:
+            raw = F.struct(*[F.col(f"raw_{c}").alias(c) for c in FEED_COLUMNS[entity]])
+            # One folder per entity, so the concurrent writes never share a commit directory.
+            gated[entity].where(~F.col("is_valid")).select(
+                "batch_ts", "source_file", "line_no",
+                F.to_json(raw, {"ignoreNullFields": "false"}).alias("source_data"), "rejection_reasons",
+                "violated_rules", loaded_at.alias("rejected_at"),
+            ).write.mode("append").parquet(f"{store.path('rejections', run_id)}/entity={entity}")
+        return write
+
+    W.together(
+        *[rejections(e) for e in ENTITIES],
+        lambda: decision.write.mode("append").parquet(store.path("validation_runs", run_id)),
+        lambda: decision.groupBy("batch_ts").agg(F.first("batch_status").alias("batch_status"), F.collect_list(
+            F.struct("entity", "total_lines", "valid_lines", "rejected_lines", "rejection_pct",
+                     "entity_halted")).alias("entities")).write.mode("append").json(store.path("reports", run_id)),
+    )
     log.step("audit", started)
 
     loaded = decision.where("batch_status != 'HALT'").select("batch_ts").distinct().join(order, "batch_ts")
 
     checkpoint("staging")
     started = time.perf_counter()
-    staged = {}
-    for entity in ENTITIES:
-        key = contract.KEY_COLUMN[entity]
-        s = gated[entity].where("is_valid").join(loaded, "batch_ts")
-        staged[entity] = s
-        s.drop(*[c for c in s.columns if c.startswith("raw_")], "violated_rules", "rejection_reasons",
-               "is_valid").withColumnRenamed(key, "source_id").withColumn("loaded_at", loaded_at).write.mode(
-            "append").partitionBy("batch_ts").parquet(store.path(f"staging_{entity}", run_id))
+    staged = {e: gated[e].where("is_valid").join(loaded, "batch_ts") for e in ENTITIES}
+
+    def stage(entity: str):
+        def write() -> None:
+            s = staged[entity]
+            s.drop(*[c for c in s.columns if c.startswith("raw_")], "violated_rules", "rejection_reasons",
+                   "is_valid").withColumnRenamed(contract.KEY_COLUMN[entity], "source_id").withColumn(
+                "loaded_at", loaded_at).write.mode("append").partitionBy("batch_ts").parquet(
+                store.path(f"staging_{entity}", run_id))
+        return write
+
+    W.together(*[stage(e) for e in ENTITIES])
     log.step("staging", started)
 
     checkpoint("dimensions")
@@ -264,8 +274,8 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     ph = W.product_history_derived(ph)
     ch = _with_keys(ch, prev_c, "customer_key", ["batch_order", "customer_id", "version"])
     ph = _with_keys(ph, prev_p, "product_key", ["batch_order", "product_id", "version"])
-    ch = _write_read(spark, ch, store.path("customer_history", run_id))
-    ph = _write_read(spark, ph, store.path("product_history", run_id))
+    ch, ph = W.together(lambda: _write_read(spark, ch, store.path("customer_history", run_id)),
+                        lambda: _write_read(spark, ph, store.path("product_history", run_id)))
     c_counts = _version_counts(ch, order)
     p_counts = _version_counts(ph, order)
     log.step("dimensions", started)

@@ -113,7 +113,7 @@ def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame
     return link(first, products, "product_id", "product_version")
 
 
-def _together(*stages: Callable[[], DataFrame]) -> list[DataFrame]:
+def together(*stages: Callable[[], object]) -> list:
     """Run independent stages as concurrent Spark jobs (the scheduler interleaves their tasks)."""
     with ThreadPoolExecutor(len(stages)) as pool:
         return [f.result() for f in [pool.submit(stage) for stage in stages]]
@@ -129,7 +129,7 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     """
     if cut is None:
         cut = written(feeds["sales"].sparkSession)
-    c, p = _together(lambda: cut(contract.customers(feeds["customers"], as_of, cut=cut)),
+    c, p = together(lambda: cut(contract.customers(feeds["customers"], as_of, cut=cut)),
                      lambda: cut(contract.products(feeds["products"], cut=cut)))
     s = cut(contract.sales(feeds["sales"], c.select("batch_ts", "customer_id"), p.select("batch_ts", "product_id"),
                            as_of, cut=cut))
@@ -144,7 +144,7 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     def valid(entity: str) -> DataFrame:
         return gated[entity].where("is_valid").join(loaded, "batch_ts")
 
-    customers, products = _together(lambda: cut(customer_history(customer_appearances(valid("customers")))),
+    customers, products = together(lambda: cut(customer_history(customer_appearances(valid("customers")))),
                                     lambda: cut(product_history(product_appearances(valid("products")))))
     fact = cut(fact_sales(valid("sales"), customers, products))
     return Warehouse(gated, decision, loaded, customers, products, fact)
