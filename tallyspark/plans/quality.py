@@ -13,7 +13,7 @@ from tallyspark.functions.text import UUID_ANY_PATTERN
 from tallyspark.operators import rules_gate
 from tallyspark.plans import views
 from tallyspark.plans.operations import latest_reviews
-from tallyspark.plans.warehouse import Warehouse, warehouse
+from tallyspark.plans.warehouse import Warehouse, calendar_for, warehouse
 from tallyspark.session import AS_OF, scratch_root
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, landing_objects, row_reviews
 
@@ -178,7 +178,22 @@ def warehouse_checks(wh: Warehouse, as_of: dt.datetime = AS_OF) -> DataFrame:
                F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)),
                F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)) == 0),
     ]
+    bad_uuid = F.count_if(~F.col("sale_id").rlike(UUID_ANY_PATTERN))
+    fact_checks.append(_check("warehouse", "fact_sales_sale_id_uuid", "fact_sales", "uuid_check", bad_uuid,
+                              bad_uuid == 0))
     parts.append(f.agg(F.array(*fact_checks).alias("c")).select(F.inline("c")))
+    calendar = calendar_for(wh)
+    parts.append(calendar.agg(F.array(_check("warehouse", "dim_date_covers_a_year", "dim_date", "row_count",
+                                             F.count(F.lit(1)), F.count(F.lit(1)) >= 365)).alias("c")).select(
+        F.inline("c")))
+    orphan_days = f.select("date_key").join(calendar.select("date_key"), "date_key", "left_anti")
+    parts.append(orphan_days.agg(F.array(_check("warehouse", "fact_orphan_date", "fact_sales", "referential_integrity",
+                                                F.count(F.lit(1)), F.count(F.lit(1)) == 0)).alias("c")).select(
+        F.inline("c")))
+    dup_versions = wh.customer_history.groupBy("customer_id", "version").count().where("count > 1")
+    parts.append(dup_versions.agg(F.array(_check("warehouse", "customer_history_version_unique", "customer_history",
+                                                 "unique_check", F.count(F.lit(1)), F.count(F.lit(1)) == 0)).alias(
+        "c")).select(F.inline("c")))
     for name, dim, key in (("customer_history", wh.customer_history, "customer_id"),
                            ("product_history", wh.product_history, "product_id")):
         checks = [
