@@ -92,3 +92,23 @@ def test_referential_skipped_without_parent_file(spark):
     lines = rules_gate.gate(f)
     assert broken(lines, "sales")[2] == []
     assert uid(7)
+
+
+def test_routed_outputs_match_the_verdict(spark):
+    import tempfile
+
+    from tallyspark.plans import quality
+
+    rows = [customer(i) for i in range(1, 21)]
+    rows[0] = customer(1, email="bad")
+    f = {"customers": feed(spark, "customers", rows), "products": feed(spark, "products", [product(1)]),
+         "sales": feed(spark, "sales", [sale(1, 1, 1), sale(2, 2, 1)])}
+    out = tempfile.mkdtemp(prefix="gate-out-")
+    verdict = {r["entity"]: r for r in quality.ingestion_gate(spark, f, out).collect()}
+    assert verdict["customers"]["entity_status"] == "WARN" and verdict["customers"]["overall_status"] == "WARN"
+    clean = spark.read.option("header", True).csv(f"{out}/raw/customers")
+    held = spark.read.option("header", True).csv(f"{out}/quarantine/customers")
+    assert clean.count() == verdict["customers"]["clean_rows"] == 19
+    assert held.count() == verdict["customers"]["quarantined_rows"] == 1
+    assert "email_format" in held.first()["_quarantine_reasons"]
+    assert spark.read.json(f"{out}/reports").count() == 1
