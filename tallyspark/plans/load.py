@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.dates import stamp_time
-from tallyspark.operators import checks, contract, facts, scd2
+from tallyspark.operators import checks, contract, scd2
 from tallyspark.plans import warehouse as W
 from tallyspark.session import AS_OF, scratch_root
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines

@@ -12,8 +12,7 @@ from tallyspark.functions.text import canonical_uuid
 from tallyspark.operators import checks, contract, facts, profile, rules
 from tallyspark.plans.warehouse import Warehouse, warehouse
 from tallyspark.session import AS_OF
-from tallyspark.sources.feeds import (ENTITIES, FEED_COLUMNS, all_feed_lines, complete_batches, row_reviews,
-                                      run_log)
+from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, row_reviews, run_log
 
 # ---------------------------------------------------------------- identifiers
 
@@ -303,7 +302,7 @@ def check_freshness_job(spark: SparkSession, root: str) -> DataFrame:
     return checks.freshness(wh.fact_sales, wh.customer_history)
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["complete_batches"]
+__all__ = [name for name in dir() if name.endswith("_job")]
 
 
 # DuckDB statements stating the same results over the given tables, used to test the jobs above.

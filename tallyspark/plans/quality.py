@@ -101,7 +101,6 @@ def _check(suite: str, name: str, table: str, kind: str, observed, passed) -> F.
 def staging_checks(wh: Warehouse) -> DataFrame:
     """Checks over the staged valid lines of loaded batches, one aggregate per table."""
     rows = []
-    uuid_ok = F.lit(UUID_ANY_PATTERN)
     for entity, key, extra in (
         ("customers", "customer_id", []), ("products", "product_id", ["unit_price", "cost_price"]),
         ("sales", "sale_id", ["quantity", "unit_price", "total_amount"]),
@@ -140,7 +139,6 @@ def staging_checks(wh: Warehouse) -> DataFrame:
         checks.append(_check("staging", f"{table}_hash_completeness", table, "completeness",
                              F.round(hashes * 100, 2), F.coalesce(hashes >= 0, F.lit(False))))
         rows.append(s.agg(F.array(*checks).alias("c")).select(F.inline("c")))
-    del uuid_ok
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

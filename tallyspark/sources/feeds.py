@@ -12,7 +12,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LINEAGE_COLUMNS = ["batch_ts", "source_file", "line_no", "landed_at"]
 

@@ -1,6 +1,4 @@
-import datetime as dt
-
-from helpers import customer, feed, product, sale, uid
+from helpers import customer, feed, product, sale
 
 from tallyspark.operators import contract
 

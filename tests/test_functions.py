@@ -1,8 +1,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
-
 from tallyspark.functions.dates import parse_iso_date_or_datetime, parse_iso_datetime, parse_ymd, stamp_time
 from tallyspark.functions.numbers import is_number, parse_decimal, parse_truncated_int
 from tallyspark.functions.text import canonical_uuid, clean_text, title_case, trim_ws
