@@ -178,6 +178,10 @@ def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: l
     return df.where(F.col(key_col).isNotNull()).unionByName(ranked)
 
 
+# Most sale keys a run broadcasts when it probes the loaded fact (36-character ids, about 100 MB).
+BROADCAST_KEYS = 2_000_000
+
+
 def _write_read(spark: SparkSession, df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Append ``df`` under ``path`` and read it back with its own schema (an empty result stays readable)."""
     writer = df.write.mode("append")
@@ -285,9 +289,14 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     known = committed(spark, store, "fact_sales")
     new_lines = staged["sales"]
     if known is not None:
-        # Probe the loaded keys with the run's keys (bounded by the run's lines, so broadcast): the fact
-        # is scanned for one column and never shuffled; only the few keys seen before come back.
-        run_keys = F.broadcast(new_lines.select("sale_id").distinct())
+        # Probe the loaded keys with the run's keys: the fact is scanned for one column and only the few
+        # keys seen before come back. The run's valid sale lines bound its keys; below the bound the keys
+        # are broadcast and the fact is never shuffled, above it both sides shuffle on the key.
+        run_lines = decision.where("entity = 'sales' AND batch_status != 'HALT'").agg(
+            F.sum("valid_lines")).first()[0] or 0
+        run_keys = new_lines.select("sale_id").distinct()
+        if run_lines <= BROADCAST_KEYS:
+            run_keys = F.broadcast(run_keys)
         seen = known.select("sale_id").join(run_keys, "sale_id", "left_semi")
         new_lines = new_lines.join(seen, "sale_id", "left_anti")
     fact = W.fact_sales(new_lines, ch, ph)
