@@ -18,13 +18,14 @@ import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass, field
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.dates import stamp_time
-from tallyspark.operators import checks, contract, scd2
+from tallyspark.operators import checks, contract, keys, scd2
 from tallyspark.plans import warehouse as W
 from tallyspark.session import AS_OF, scratch_root
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines
@@ -163,18 +164,16 @@ def _version_counts(history: DataFrame, batches: DataFrame) -> DataFrame:
     return times.select("batch_ts").join(opened, "batch_ts", "left").join(closed, "batch_ts", "left")
 
 
-def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: list[str]) -> DataFrame:
-    """Surrogate keys for rows that lack one: previous maximum + rank in ``order``.
-
-    The ranked rows are the run's new versions or facts, bounded by ``max_batches``.
-    """
+def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: list[str],
+               cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Surrogate keys for rows that lack one: previous maximum + position in ``order``."""
     start = 0
     if previous is not None and key_col in previous.columns:
         start = previous.agg(F.max(key_col)).first()[0] or 0
     if key_col not in df.columns:
         df = df.withColumn(key_col, F.lit(None).cast("bigint"))
     fresh = df.where(F.col(key_col).isNull())
-    ranked = fresh.withColumn(key_col, F.lit(start) + F.row_number().over(Window.orderBy(*order)))
+    ranked = keys.sequence_keys(fresh, order, key_col, start, cut)
     return df.where(F.col(key_col).isNotNull()).unionByName(ranked)
 
 
@@ -276,8 +275,8 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     ph, _ = _merge_history(prev_p, W.product_appearances(staged["products"]), "product_id")
     ch = W.customer_history_derived(ch)
     ph = W.product_history_derived(ph)
-    ch = _with_keys(ch, prev_c, "customer_key", ["batch_order", "customer_id", "version"])
-    ph = _with_keys(ph, prev_p, "product_key", ["batch_order", "product_id", "version"])
+    ch = _with_keys(ch, prev_c, "customer_key", ["batch_order", "customer_id", "version"], cut)
+    ph = _with_keys(ph, prev_p, "product_key", ["batch_order", "product_id", "version"], cut)
     ch, ph = W.together(lambda: _write_read(spark, ch, store.path("customer_history", run_id)),
                         lambda: _write_read(spark, ph, store.path("product_history", run_id)))
     c_counts = _version_counts(ch, order)
@@ -300,7 +299,7 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
         seen = known.select("sale_id").join(run_keys, "sale_id", "left_semi")
         new_lines = new_lines.join(seen, "sale_id", "left_anti")
     fact = W.fact_sales(new_lines, ch, ph)
-    fact = _with_keys(fact, known, "sale_key", ["batch_order", "line_no"])
+    fact = _with_keys(fact, known, "sale_key", ["batch_order", "line_no"], cut)
     fact = _write_read(spark, fact, store.path("fact_sales", run_id), "batch_ts")
     log.step("fact", started)
 
