@@ -112,8 +112,10 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([doc_id, n_chars, head, as_text(digests(text))],
                                   names=["doc_id", "n_chars", "head", "next_fingerprint"])
 
-    nexts = docs.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id").select(
-        "doc_id", "n_chars", F.coalesce(F.substring("text", F.lit(1), cut.cast("int")), F.lit("")).alias("head"), "text").mapInArrow(
+    # Both joins take ``docs`` unchanged, so Spark shuffles the texts once for the two of them.
+    receivers = pairs.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("receiver"), "n_chars")
+    nexts = docs.join(receivers, "doc_id").select(
+        F.col("receiver").alias("doc_id"), "n_chars", F.coalesce(F.substring("text", F.lit(1), cut.cast("int")), F.lit("")).alias("head"), "text").mapInArrow(
         heads, "doc_id bigint, n_chars bigint, head string, next_fingerprint string")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,10 @@ class Scheme:
 
 @dataclass
 class Runs:
-    """The windows of some texts: consecutive ones with one anchor form a run, and a run's codes its span."""
+    """The windows of some texts: consecutive ones with one anchor form a run, and a run's codes its span.
+
+    Text that repeats itself could share one anchor for long, so a run has no more windows than can hold one gram.
+    """
 
     starts: np.ndarray  # first code of each window
     anchor: np.ndarray
@@ -53,6 +56,8 @@ class Runs:
 def runs(codes: np.ndarray, bounds: np.ndarray, scheme: Scheme) -> Runs:
     size = np.diff(bounds)
     starts, anchor, new = anchors(codes, np.repeat(bounds[1:], size), scheme.window, scheme.gram)
+    place = np.arange(len(starts)) - np.maximum.accumulate(np.where(new, np.arange(len(starts)), 0))
+    new |= place % (scheme.window - scheme.gram + 1) == 0
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts))[: len(first)] - 1
     up, down = powers(len(codes) + 1)

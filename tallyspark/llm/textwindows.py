@@ -146,6 +146,11 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit code for each byte, for hashing runs of bytes."""
+    return _BYTE_CODES[data]
+
+
 def words(block: Block, separators: np.ndarray = BLANKS, lower: bool = False) -> Words:
     """Find and hash the words of a block: maximal runs of bytes that are no separators."""
     data = lowered(block.data) if lower else block.data
