@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def _heads(bounds: np.ndarray) -> np.ndarray:
     return np.where(size > 0, size - -(-LIKENESS * size // 100) + 1, 0)
 
 
-def _sets(table: pa.Table, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _sets(table: pa.Table | pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, shingles and their bounds, for each block of a shard's texts."""
     ids = table["doc_id"].to_numpy()
     for block in R.blocks(table["text"]):
@@ -83,42 +84,71 @@ def _notes(shard=NONE, kind=0, a=NONE, b=None, c=None, tokens=None) -> pa.Table:
                     names=["_shard", "kind", "a", "b", "c", "tokens"])
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text compressed, as every step below moves whole texts to their shard."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3)
+        for ids, texts, shard in (b.columns for b in batches):
+            yield pa.record_batch([ids, pa.array([press.compress((t or "").encode()) for t in texts.to_pylist()], pa.binary()), shard],
+                                  names=["doc_id", "packed", "_shard"])
+
+    return docs.select("doc_id", "text", "_shard").mapInArrow(pack, "doc_id bigint, packed binary, _shard bigint")
+
+
+def _opened(table: pa.Table) -> pa.Table:
+    press = zstandard.ZstdDecompressor()
+    return pa.table({"doc_id": table["doc_id"], "_shard": table["_shard"],
+                     "text": pa.array([press.decompress(p) for p in table["packed"].to_pylist()], pa.binary()).cast(pa.large_string())})
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """The ``FREQUENT`` most frequent shingles among those that a shard has in three documents or more."""
+    """The ``FREQUENT`` most frequent shingles among those that a batch of texts has three times or more."""
 
-    def count(table: pa.Table) -> pa.Table:
-        parts = [np.zeros(0, np.uint64), *(tokens for _, tokens, _ in _sets(table, np.zeros(0, np.uint64)))]
-        token, times = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.table({"key": token[times > 2].view(np.int64), "times": times[times > 2]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.zeros(0, np.uint64), *(tokens for _, tokens, _ in _sets(batch, np.zeros(0, np.uint64)))]
+            token, times = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.record_batch({"key": token[times > 2].view(np.int64), "times": times[times > 2]})
 
-    found = docs.groupBy("_shard").applyInArrow(count, "key bigint, times bigint").groupBy("key").agg(F.sum("times").alias("times"))
+    found = docs.select("doc_id", "text").mapInArrow(count, "key bigint, times bigint").groupBy("key").agg(
+        F.sum("times").alias("times"))
     rows = found.where("times >= 10").orderBy(F.desc("times"), "key").limit(FREQUENT).select("key").toPandas()
     return np.sort(rows["key"].to_numpy(np.int64).view(np.uint64))
 
 
-def meeting_shingles(docs: DataFrame, frequent) -> DataFrame:
-    """For each shard its first shingles that other documents have among theirs (kind 0: a shingle, b earliest document)."""
+def meeting_shingles(docs: DataFrame, frequent, groups: DataFrame | None = None) -> DataFrame:
+    """For each shard its first shingles that other documents have among theirs (kind 0: a shingle, b earliest document).
+
+    Given ``groups``, only the shingles by which different groups meet.
+    """
 
-    def collect(table: pa.Table) -> pa.Table:
+    def collect(table: pa.Table, notes: pa.Table | None = None) -> pa.Table:
         key, doc = [np.zeros(0, np.uint64)], [NONE]
         for ids, tokens, bounds in _sets(table, frequent.value):
             heads = _heads(bounds)
             key.append(tokens[ragged(bounds[:-1], heads)])
             doc.append(np.repeat(ids, heads))
         key, doc = np.concatenate(key), np.concatenate(doc)
+        if notes is not None:
+            doc = _group_of(notes, doc)
         order, start, first, last = R._merged(key, doc)
-        return R._table(R.WINDOWS, np.full(len(start), table["_shard"][0].as_py()), key[order][start], first, last)
+        shard = table["_shard"][0].as_py() if len(table) else 0
+        return R._table(schema, np.full(len(start), shard), key[order][start], first, last - first)
 
+    schema = "_shard bigint, key bigint, first bigint, spread bigint"  # the spread is mostly 0 and so takes no room
+    found = _with_notes(docs, groups, collect, schema) if groups is not None else docs.groupBy("_shard").applyInArrow(
+        lambda table: collect(_opened(table)), schema)
     same_key = Window.partitionBy("key")
-    return docs.groupBy("_shard").applyInArrow(collect, R.WINDOWS).select(
-        "_shard", F.col("key").alias("a"), F.min("first").over(same_key).alias("b"), F.max("last").over(same_key).alias("latest")).where(
+    return found.select(
+        "_shard", F.col("key").alias("a"), F.min("first").over(same_key).alias("b"), F.max(F.col("first") + F.col("spread")).over(same_key).alias("latest")).where(
         "b < latest").select("_shard", F.lit(0).alias("kind"), "a", "b", F.lit(None).cast("bigint").alias("c"),
                              F.lit(None).cast("binary").alias("tokens"))
 
 
 def _with_notes(docs: DataFrame, notes: DataFrame, function, schema: str) -> DataFrame:
     return docs.groupBy("_shard").cogroup(notes.groupBy("_shard")).applyInArrow(
-        lambda table, right: function(table, right) if len(table) else function(table.slice(0, 0), right), schema)
+        lambda table, right: function(_opened(table), right), schema)
 
 
 def _kind(notes: pa.Table, kind: int, *columns: str) -> list[np.ndarray]:
@@ -151,14 +181,12 @@ def nodes(docs: DataFrame, notes: DataFrame, frequent) -> DataFrame:
 
     def collect(table: pa.Table, notes: pa.Table) -> pa.Table:
         known = np.sort(_kind(notes, 0, "a")[0].view(np.uint64))
-        groups = _groups(notes)
         keys, of, summary = [np.zeros(0, np.uint64)], [NONE], {}
         for ids, tokens, bounds in _sets(table, frequent.value):
             heads = _heads(bounds)
             token, text = tokens[ragged(bounds[:-1], heads)], np.repeat(np.arange(len(ids)), heads)
             meets = R.lookup(known, np.ones(len(known), np.int64), token, 0) == 1
-            group = R.lookup(*groups, ids.view(np.uint64), R.NEVER)
-            group = np.where(group == R.NEVER, ids, group)
+            group = _group_of(notes, ids)
             keys.append(token[meets])
             of.append(group[text[meets]])
             for i in np.unique(text[meets]).tolist():
@@ -244,11 +272,10 @@ def open_pairs(found: DataFrame, groups: int) -> DataFrame:
         search, "a_shard bigint, a bigint, b_shard bigint, b bigint").distinct()
 
 
-def _groups(notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted ids and the group of each, from the notes of kind 1."""
-    doc, group = _kind(notes, 1, "a", "b")
-    order = np.argsort(doc.view(np.uint64))
-    return doc[order].view(np.uint64), group[order]
+def _group_of(notes: pa.Table, ids: np.ndarray) -> np.ndarray:
+    """The group of each document by the notes of kind 1, else the document itself."""
+    group = R.lookup(*R.sorted_pairs(notes.filter(pa.array(notes["kind"].to_numpy() == 1)), "a", "b"), ids.view(np.uint64), R.NEVER)
+    return np.where(group == R.NEVER, ids, group)
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -264,10 +291,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> Dat
     wanted = pairs.select(F.col("b_shard").alias("_shard"), F.lit(3).alias("kind"), "a", "b", F.col("a_shard").alias("c"), empty)
 
     def members(table: pa.Table, notes: pa.Table, nodes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        known, nodes = _groups(notes), np.unique(nodes)
-        ids = table["doc_id"].to_numpy()
-        group = R.lookup(*known, ids.view(np.uint64), R.NEVER)
-        group = np.where(group == R.NEVER, ids, group)
+        group = _group_of(notes, table["doc_id"].to_numpy())
         use = np.isin(group, nodes)
         table, group = table.filter(pa.array(use)), group[use]
         at = 0
@@ -313,23 +337,24 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> Dat
 
 def similar_groups(docs: DataFrame, shard_bytes: int = R.SHARD_BYTES) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    docs = R.deal(docs.select("doc_id", "text"), shard_bytes)
+    texts = docs.select("doc_id", "text")
+    docs = R.deal(texts, shard_bytes)
     spark = docs.sparkSession
     scratch_root(spark)
     shards = max(1, int(docs.agg(F.max("_shard")).first()[0] or 0) + 1)
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs))
+    frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
+    docs = packed(docs)
     shard_of = lambda c: F.pmod(F.xxhash64(c), F.lit(shards))
     meetings = meeting_shingles(docs, frequent)
-    null = F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("binary").alias("tokens")
 
     likely = likely_links(docs, meetings, frequent).select(shard_of("a").alias("a_shard"), "a", shard_of("b").alias("b_shard"), "b")
-    alone = meetings.limit(0)
-    links = confirmed_links(docs, likely, alone).checkpoint()
-    first = connected_components(links)
-    groups = first.select(shard_of("doc_id").alias("_shard"), F.lit(1).alias("kind"), F.col("doc_id").alias("a"),
-                          F.col("label").alias("b"), *null)
-    pairs = open_pairs(nodes(docs, meetings.unionByName(groups), frequent), 4 * shards).checkpoint()
-    more = confirmed_links(docs, pairs, groups)
+    links = confirmed_links(docs, likely, spark.createDataFrame([], NOTES)).checkpoint()
+    groups = connected_components(links).select(
+        shard_of("doc_id").alias("_shard"), F.lit(1).alias("kind"), F.col("doc_id").alias("a"), F.col("label").alias("b"),
+        F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("binary").alias("tokens"))
+    still_open = meeting_shingles(docs, frequent, groups)
+    pairs = open_pairs(nodes(docs, still_open.unionByName(groups), frequent), 4 * shards)
+    more = confirmed_links(docs, pairs, groups).checkpoint()
     labels = connected_components(links.union(more))
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -337,7 +362,7 @@ def similar_groups(docs: DataFrame, shard_bytes: int = R.SHARD_BYTES) -> DataFra
             counts = [np.diff(bounds) for _, _, bounds in _sets(batch, np.zeros(0, np.uint64))]
             yield pa.record_batch([batch.column(0), pa.array(np.concatenate([NONE, *counts]))], names=["doc_id", "n_shingles"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(sizes, "doc_id bigint, n_shingles bigint")
+    counted = texts.mapInArrow(sizes, "doc_id bigint, n_shingles bigint")
     return counted.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
 

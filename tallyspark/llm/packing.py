@@ -189,12 +189,14 @@ def pack(pieces: DataFrame, documents: int, length: int = 4096, seed: int = 17)
         place, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def packed_documents(spark, root: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Packing of the whole ``documents`` table under ``root``; each piece's ids as a checksum.
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    The tokenizer defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
-    """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+def packed_documents(spark, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Packing of the whole ``documents`` table under ``root``; each piece's ids as a checksum."""
+    tokenizer_file = tokenizer_file or default_tokenizer()
     docs = spark.read.parquet(f"{root}/documents.parquet")
     pieces = token_pieces(docs, tokenizer_file).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")

@@ -169,7 +169,8 @@ def first_documents(r: Runs, codes: np.ndarray, scheme: Scheme, settled: tuple[n
     """First document of each window, from the answers for its anchor or for itself; NEVER if it has none."""
     first = lookup(*settled, r.anchor, NEVER)
     open_ = np.flatnonzero(first == NEVER)
-    first[open_] = lookup(*single, window_hashes(codes, scheme.window)[r.starts[open_]], NEVER) if len(open_) else first[open_]
+    if len(open_) and len(single[0]):
+        first[open_] = lookup(*single, window_hashes(codes, scheme.window)[r.starts[open_]], NEVER)
     return first
 
 

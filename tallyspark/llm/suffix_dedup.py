@@ -30,7 +30,7 @@ from tallyspark.llm.textwindows import byte_codes, ragged, window_hashes
 
 WIDTH = 100
 BYTES = R.Scheme(WIDTH, 32, lambda block: (byte_codes(block.data), block.offsets))
-BLOCK_STRETCHES = 8192  # stretches whose suffixes are sorted together
+BLOCK_STRETCHES = 2048  # stretches whose suffixes are sorted together; few enough for a processor's cache
 MANY_SHARDS = 20_000  # shards holding an anchor from which its windows are compared one by one
 STRETCHES = "_shard bigint, key bigint, span bigint, first bigint, last bigint, bytes binary"
 ANSWERS = "_shard bigint, span bigint, at bigint, first bigint"
