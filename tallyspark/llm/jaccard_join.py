@@ -22,6 +22,7 @@ rows with one id count as one document; an empty table gives an empty result; fu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -335,8 +336,35 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> Dat
     return _with_notes(docs, groups.unionByName(wanted).unionByName(sets), compare, "a bigint, b bigint")
 
 
+@contextmanager
+def _shuffles_dropped(spark) -> Iterator[None]:
+    """Let Spark delete each finished query's shuffle files, as its checkpoint takes their place."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def similar_groups(docs: DataFrame, shard_bytes: int = R.SHARD_BYTES) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+    with _shuffles_dropped(docs.sparkSession):
+        labels = _labels(docs, shard_bytes)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [np.diff(bounds) for _, _, bounds in _sets(batch, np.zeros(0, np.uint64))]
+            yield pa.record_batch([batch.column(0), pa.array(np.concatenate([NONE, *counts]))], names=["doc_id", "n_shingles"])
+
+    counted = docs.select("doc_id", "text").mapInArrow(sizes, "doc_id bigint, n_shingles bigint")
+    return counted.join(labels, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
+
+
+def _labels(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """``doc_id`` and ``label``, the smallest id of its group, of every document that links with another."""
     texts = docs.select("doc_id", "text")
     docs = R.deal(texts, shard_bytes)
     spark = docs.sparkSession
@@ -355,16 +383,7 @@ def similar_groups(docs: DataFrame, shard_bytes: int = R.SHARD_BYTES) -> DataFra
     still_open = meeting_shingles(docs, frequent, groups)
     pairs = open_pairs(nodes(docs, still_open.unionByName(groups), frequent), 4 * shards)
     more = confirmed_links(docs, pairs, groups).checkpoint()
-    labels = connected_components(links.union(more))
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [np.diff(bounds) for _, _, bounds in _sets(batch, np.zeros(0, np.uint64))]
-            yield pa.record_batch([batch.column(0), pa.array(np.concatenate([NONE, *counts]))], names=["doc_id", "n_shingles"])
-
-    counted = texts.mapInArrow(sizes, "doc_id bigint, n_shingles bigint")
-    return counted.join(labels, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
+    return connected_components(links.union(more))
 
 
 def near_copies(spark, root: str) -> DataFrame:
