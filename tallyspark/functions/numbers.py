@@ -15,6 +15,7 @@ from tallyspark.functions.text import lit_sql, trim_ws_sql
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _WIDE = "decimal(38,10)"
+_SIGNED_DIGITS = r"^([+-]?[0-9]*\.?[0-9]{0,10})[0-9]*$"
 
 
 def is_number_sql(x: str) -> str:
@@ -23,12 +24,14 @@ def is_number_sql(x: str) -> str:
 
 
 def parse_decimal_sql(x: str, scale: int | None = None, precision: int = 38) -> str:
-    """Exact value of numeric text, NULL when it is not a number or does not fit.
+    """Value of numeric text, NULL when it is not a number or does not fit.
 
-    With ``scale`` the value is rounded half up to that many places.
+    Digits beyond the tenth decimal are cut, never rounded, so a later truncation or rounding
+    to fewer places gives what the full text would. With ``scale`` the value is rounded half up.
     """
     t = trim_ws_sql(x)
-    wide = f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({t} AS {_WIDE}) END"
+    cut = f"regexp_replace({t}, {lit_sql(_SIGNED_DIGITS)}, '$1')"
+    wide = f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({cut} AS {_WIDE}) END"
     if scale is None:
         return wide
     return f"try_cast(round({wide}, {scale}) AS decimal({precision},{scale}))"

@@ -263,7 +263,7 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
         Rule("range_discount_percent", "discount_percent is not a number in 0..100",
              "_disc_text IS NOT NULL AND (_disc IS NULL OR _disc < 0 OR _disc > 100)"),
         Rule("total_matches_price_x_quantity", "total_amount differs from unit_price x quantity by 0.02 or more",
-             "abs(_total - _price * _qty) >= 0.02"),
+             "abs(try_subtract(_total, try_multiply(_price, _qty))) >= 0.02"),
         Rule("type_sale_date", "sale_date is missing or not an ISO date or date-time", "sale_date IS NULL"),
         Rule("not_future_sale_date", "sale_date is after the as-of time", f"sale_date > {_ts(as_of)}"),
         Rule("not_null_payment_method", "payment_method is required", "payment_method IS NULL"),

@@ -101,7 +101,10 @@ def latest_snapshot(spark: SparkSession, store: Store, table: str) -> DataFrame
     df = _read(spark, store.table(table))
     if df is None:
         return None
-    runs = ledger(spark, store).groupBy("run_id").agg(F.max("batch_order").alias("_last"))
+    commits = _read(spark, store.table("ledger"))
+    if commits is None:
+        return None
+    runs = commits.groupBy("run_id").agg(F.max("committed_at").alias("_last"))
     with_snap = df.select("run_id").distinct().join(runs, "run_id")
     last = with_snap.orderBy(F.col("_last").desc()).limit(1)
     return df.join(last.select("run_id"), "run_id", "left_semi").drop("run_id")
@@ -110,14 +113,15 @@ def latest_snapshot(spark: SparkSession, store: Store, table: str) -> DataFrame
 def _merge_history(previous: DataFrame | None, appearances: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Apply new appearances to a dimension history; returns (history, per-batch opened/closed counts).
 
-    Open versions of the previous history take part as the first appearance of their key,
-    so a new line with the same hash changes nothing and a different hash closes the open
-    version at the batch time and opens the next version number.
+    All versions of the previous history take part as appearances of their key. A new line with
+    the hash of the version valid at its batch changes nothing; a different hash closes that version
+    at the batch time and opens the next version number. A late batch's version ends where the
+    version that follows it begins, so no other version is lost, reopened or overlapped.
     """
     attrs = [c for c in appearances.columns if c not in (key, "batch_ts", "batch_order", "row_hash")]
     new = appearances.withColumn("_old", F.lit(0)).withColumn("version", F.lit(None).cast("int"))
     if previous is not None:
-        cur = previous.where("is_current").select(
+        cur = previous.select(
             key, F.col("opened_batch_ts").alias("batch_ts"), "batch_order", "row_hash", *attrs,
             F.lit(1).alias("_old"), "version")
         union = cur.unionByName(new)

@@ -81,7 +81,7 @@ def quarantine_summary(spark: SparkSession, feeds: dict[str, DataFrame], reviews
     j = held.join(latest_reviews(reviews), ["entity", "source_file", "line_no"], "left")
     g = j.groupBy("entity").agg(
         F.count(F.lit(1)).alias("total_quarantined"),
-        F.count_if(state.isNull() | ~state.isin("fixed", "discarded")).alias("pending_review"),
+        F.count_if(state.isNull()).alias("pending_review"),
         F.count_if(state == "fixed").alias("fixed"),
         F.count_if(state == "discarded").alias("discarded"),
         F.min("quarantined_at").alias("earliest"), F.max("quarantined_at").alias("latest"))

@@ -52,3 +52,10 @@ def test_dates(spark):
     assert one(spark, parse_ymd("v"), ["1990-2-5", "1990-13-01", "02/05/1990", "1990-02-05"]) == [
         dt.date(1990, 2, 5), None, None, dt.date(1990, 2, 5)]
     assert one(spark, stamp_time("v"), ["20250101_063000", "bad"]) == [dt.datetime(2025, 1, 1, 6, 30), None]
+
+
+def test_digits_beyond_the_tenth_decimal_never_round_up(spark):
+    from tallyspark.functions.numbers import parse_decimal, parse_truncated_int
+    df = spark.createDataFrame([("0.99999999999",), ("0.00499999999999",), ("-1.99999999999",), ("1e2",)], "x string")
+    got = df.select(parse_truncated_int("x").alias("i"), parse_decimal("x", 2).alias("d")).collect()
+    assert [(r.i, float(r.d)) for r in got] == [(0, 1.0), (0, 0.0), (-1, -2.0), (100, 100.0)]

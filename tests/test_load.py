@@ -50,3 +50,21 @@ def test_stopped_run_resumes_from_batch_start(spark):
     L.load_all(spark, f, store)
     assert L.ledger(spark, store).count() == 3
     tables_equal_build(spark, f, store)
+
+
+def test_late_batch_keeps_every_version_and_link(spark):
+    f = feeds(spark)
+    store = L.Store(tempfile.mkdtemp(prefix="late-"))
+    late = "20250102_000000"
+    L.load_all(spark, {k: df.where(df.batch_ts != late) for k, df in f.items()}, store)
+    before = {t: set(map(tuple, L.latest_snapshot(spark, store, t).select(key, "version", "effective_date").collect()))
+              for t, key in (("customer_history", "customer_id"), ("product_history", "product_id"))}
+    L.load_all(spark, f, store)
+    tables = L.warehouse_tables(spark, store)
+    for table, key in (("customer_history", "customer_id"), ("product_history", "product_id")):
+        rows = sorted(map(tuple, tables[table].select(key, "effective_date", "expiration_date", "is_current", "version").collect()))
+        assert before[table] <= {(r[0], r[4], r[1]) for r in rows}
+        for a, b in zip(rows, rows[1:]):
+            assert a[3] if a[0] != b[0] else (a[2] == b[1] and not a[3])
+        assert rows[-1][3]
+    assert {r["batch_ts"] for r in L.ledger(spark, store).collect()} == {"20250101_000000", late, "20250103_000000"}
