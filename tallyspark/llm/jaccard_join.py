@@ -282,7 +282,7 @@ def _group_of(notes: pa.Table, ids: np.ndarray) -> np.ndarray:
 def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Documents a and b of the given pairs of nodes that are truly alike.
 
-    The sets of node a travel to the shard of node b, once for each shard that asks for them.
+    The texts of node a travel compressed to the shard of node b, once for each shard that asks for them.
     """
     none = np.zeros(0, np.uint64)
     null = F.lit(None).cast("bigint")
@@ -306,16 +306,26 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> Dat
         targets: dict[int, list[int]] = {}
         for n, t in zip(node.tolist(), to.tolist()):
             targets.setdefault(n, []).append(t)
-        here = table["_shard"][0].as_py() if len(table) else 0
-        rows = [(t, n, doc, here, own.tobytes()) for n, doc, own in members(table, notes, node) for t in targets[n]]
-        shard, a, b, c, tokens = zip(*rows) if rows else [()] * 5
-        return _notes(shard, 4, a, b, c, tokens)
+        group = _group_of(notes, table["doc_id"].to_numpy())
+        use = np.isin(group, node)
+        table, press = table.filter(pa.array(use)), zstandard.ZstdCompressor(level=3)
+        rows = []
+        for n, doc, here, text in zip(group[use].tolist(), *(table[c].to_pylist() for c in ("doc_id", "_shard", "text"))):
+            small = press.compress(text.encode())
+            rows += [(t, n, doc, here, small) for t in targets[n]]
+        shard, a, b, c, texts = zip(*rows) if rows else [()] * 5
+        return _notes(shard, 4, a, b, c, texts)
 
     def compare(table: pa.Table, notes: pa.Table) -> pa.Table:
         visitors: dict[tuple[int, int], list] = {}
-        for node, doc, shard, tokens in zip(*_kind(notes, 4, "a", "b", "c"), notes.filter(
-                pa.array(notes["kind"].to_numpy() == 4))["tokens"].to_pylist()):
-            visitors.setdefault((int(shard), int(node)), []).append((int(doc), np.frombuffer(tokens, np.uint64)))
+        sent = notes.filter(pa.array(notes["kind"].to_numpy() == 4))
+        sides = list(zip(sent["c"].to_pylist(), sent["a"].to_pylist()))
+        at = 0
+        for ids, tokens, bounds in _sets(_opened(sent.select(["b", "_shard", "tokens"]).rename_columns(
+                ["doc_id", "_shard", "packed"])), none):
+            for i, doc in enumerate(ids.tolist()):
+                visitors.setdefault(sides[at], []).append((doc, tokens[bounds[i]: bounds[i + 1]]))
+                at += 1
         partners: dict[int, list] = {}
         a, b, shard = _kind(notes, 3, "a", "b", "c")
         for x, y, s in zip(a.tolist(), b.tolist(), shard.tolist()):
