@@ -33,6 +33,7 @@ from tallyspark.llm.textwindows import NOT_ALPHANUMERIC, Words, blocks, window_h
 PAIR_DISCOUNT = 1.0  # pairs seen once are left to the single words
 WORST = 3  # distinct words whose evidence counts on its own
 SAMPLE_BYTES = 12 << 20  # text of each class that the models are fitted to
+ROW_BYTES = 16  # what a text adds to the sample besides its own bytes
 
 
 def _place(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -149,20 +150,27 @@ def _logistic(x: np.ndarray, target: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(examples: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Models | float:
-    """Fit to about ``sample_bytes`` of text a class. ``examples`` has doc_id, text and toxic (0 or 1).
+def fit(docs: DataFrame, labels: DataFrame | None = None, sample_bytes: int = SAMPLE_BYTES) -> Models | float:
+    """Fit to about ``sample_bytes`` of text a class; each text counts ``ROW_BYTES`` besides, which bounds their number.
 
+    ``labels`` has doc_id and toxic (0 or 1); without it ``docs`` has toxic itself. Only ids and sizes
+    meet the labels, and the few ids drawn are then sent to the texts, which stay where they are.
     Returns the models, or the only class there is.
     """
-    examples = examples.where("text is not null and toxic in (0, 1)")
-    sizes = {r.toxic: r.size for r in examples.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    if len(sizes) < 2 or not all(sizes.values()):
-        return float(next((k for k, v in sizes.items() if v), 0))
+    texts = docs.where("text != ''")
+    sized = texts.withColumn("size", F.octet_length("text") + ROW_BYTES).drop("text")
+    if labels is not None:
+        sized = sized.select("doc_id", "size").join(labels.select("doc_id", "toxic"), "doc_id")
+    sized = sized.where("toxic in (0, 1)")
+    sizes = {r.toxic: r.size for r in sized.groupBy("toxic").agg(F.sum("size").alias("size")).collect()}
+    if len(sizes) < 2:
+        return float(next(iter(sizes), 0))
     share = F.when(F.col("toxic") == 1, min(1.0, sample_bytes / sizes[1])).otherwise(min(1.0, sample_bytes / sizes[0]))
-    sample = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    drawn = sized.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share).select("doc_id", "toxic").distinct()
+    sample = texts.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     rows = sorted((r.doc_id, r.toxic, r.text) for r in sample.select("doc_id", "toxic", "text").toLocalIterator())
-    texts = [[r[2] for r in rows if r[1] == c] for c in (0, 1)]
-    return fit_models(*texts) if all(texts) else float(bool(texts[1]))
+    classes = [[r[2] for r in rows if r[1] == c] for c in (0, 1)]
+    return fit_models(*classes) if all(classes) else float(bool(classes[1]))
 
 
 def toxicity_scores(docs: DataFrame, models: Models | float) -> DataFrame:
@@ -189,6 +197,6 @@ def scored_documents(spark, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    scores = toxicity_scores(docs, fit(docs.join(labels, "doc_id")))
+    scores = toxicity_scores(docs, fit(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
