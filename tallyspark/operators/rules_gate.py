@@ -228,15 +228,30 @@ def evaluate(feeds: dict[str, DataFrame], entity: str, as_of: dt.datetime = AS_O
     )
 
 
-def batch_rule_results(feeds: dict[str, DataFrame], entity: str) -> DataFrame:
-    """Per batch: row count and completeness outcomes of the entity's batch rules."""
-    columns, threshold = COMPLETENESS[entity]
+def batch_rule_verdicts(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Outcome of the batch rules for each batch found in any feed, always one row per entity.
+
+    ``halted`` marks an entity without lines; ``incomplete_columns`` names the columns filled below the
+    entity's threshold in one of its files, which is reported but does not halt.
+    """
+    stamps = feeds[ENTITIES[0]].select("batch_ts")
+    for entity in ENTITIES[1:]:
+        stamps = stamps.union(feeds[entity].select("batch_ts"))
+    stamps = stamps.distinct()
     empty = ", ".join(lit_sql(v) for v in EMPTY_TEXTS)
-    filled = [F.count_if(F.expr(f"{c} IS NOT NULL AND NOT {c} IN ({empty})")).alias(f"_f_{c}") for c in columns]
-    g = feeds[entity].groupBy("batch_ts").agg(F.count(F.lit(1)).alias("rows"), *filled)
-    worst = F.least(*[F.round(F.col(f"_f_{c}") * 100.0 / F.col("rows"), 2) for c in columns])
-    return g.select("batch_ts", "rows", worst.alias("min_completeness_pct"),
-                    (worst < threshold).alias("completeness_failed"), (F.col("rows") < 1).alias("row_count_failed"))
+    out = None
+    for entity in ENTITIES:
+        columns, threshold = COMPLETENESS[entity]
+        filled = [F.count_if(F.expr(f"{c} IS NOT NULL AND NOT {c} IN ({empty})")).alias(c) for c in columns]
+        files = feeds[entity].groupBy("batch_ts", "source_file").agg(F.count(F.lit(1)).alias("lines"), *filled)
+        low = [F.bool_or(F.round(F.col(c) * F.lit(100) / F.col("lines"), 2) < threshold).alias(c) for c in columns]
+        batches = files.groupBy("batch_ts").agg(F.sum("lines").alias("lines"), *low)
+        lines = F.coalesce("lines", F.lit(0).cast("bigint"))
+        v = stamps.join(batches, "batch_ts", "left").select(
+            "batch_ts", F.lit(entity).alias("entity"), lines.alias("lines"), (lines == 0).alias("halted"),
+            F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in columns])).alias("incomplete_columns"))
+        out = v if out is None else out.unionByName(v)
+    return out
 
 
 def gate(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
@@ -247,6 +262,7 @@ def gate(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF) -> dict[str, D
 def summary(feeds: dict[str, DataFrame], lines: dict[str, DataFrame], halt_on_critical: bool = True) -> DataFrame:
     """Per (batch, entity): counts, rates, the halt decision and its first cause, and the batch verdict."""
     out = None
+    batch_rules = batch_rule_verdicts(feeds)
     for entity in ENTITIES:
         ev = lines[entity]
         first_critical = F.min(F.when(F.col("critical"), F.struct(
@@ -259,12 +275,14 @@ def summary(feeds: dict[str, DataFrame], lines: dict[str, DataFrame], halt_on_cr
             first_critical.alias("_first"),
             F.sum(F.size("violations")).alias("violations"),
         )
-        b = batch_rule_results(feeds, entity)
-        g = g.join(b.drop("rows"), "batch_ts", "left")
+        b = batch_rules.where(F.col("entity") == entity).select("batch_ts", F.col("halted").alias("no_lines"), "incomplete_columns")
+        g = b.join(g, "batch_ts", "left").fillna(
+            0, ["total_rows", "quarantined_rows", "warnings_count", "critical_rows", "violations"])
         n_rules = len(ROW_RULES[entity])
-        q_pct = F.round(F.col("quarantined_rows") * 100.0 / F.col("total_rows"), 2)
+        share = lambda part: F.when(F.col("total_rows") > 0, F.round(part * 100.0 / F.col("total_rows"), 2)).otherwise(0.0)
+        q_pct = share(F.col("quarantined_rows"))
         reason = (
-            F.when(F.col("row_count_failed") & F.lit(halt_on_critical), F.lit("critical batch rule: row count"))
+            F.when(F.col("no_lines") & F.lit(halt_on_critical), F.lit("critical batch rule: row count"))
             .when(F.col("critical_rows") > 0, F.concat(F.lit("critical rule "), F.col("_first.rule"),
                                                          F.lit(" at line "), F.col("_first.line_no").cast("string")))
             .when(q_pct > MAX_QUARANTINE_PCT, F.concat(F.lit("quarantine rate "), q_pct.cast("string"),
@@ -278,9 +296,11 @@ def summary(feeds: dict[str, DataFrame], lines: dict[str, DataFrame], halt_on_cr
             F.when(halted, F.col("total_rows")).otherwise(F.col("quarantined_rows")).cast("bigint").alias(
                 "quarantined_rows"),
             F.col("warnings_count").cast("bigint").alias("warnings_count"),
-            F.round(clean * 100.0 / F.col("total_rows"), 2).alias("pass_rate"),
+            share(clean).alias("pass_rate"),
             (F.lit(BATCH_RULE_COUNT) + F.col("total_rows") * n_rules).cast("bigint").alias("rules_evaluated"),
-            F.col("violations").cast("bigint").alias("violations"),
+            (F.col("violations") + F.size("incomplete_columns") + F.col("no_lines").cast("int")).cast("bigint").alias(
+                "violations"),
+            "incomplete_columns",
             halted.alias("batch_halted"), reason.alias("halt_reason"),
             F.when(halted, "FAIL").when(F.col("quarantined_rows") > 0, "WARN").otherwise("PASS").alias(
                 "entity_status"),
@@ -293,23 +313,36 @@ def summary(feeds: dict[str, DataFrame], lines: dict[str, DataFrame], halt_on_cr
     return out.join(verdict, "batch_ts")
 
 
-def violation_rollup(lines: dict[str, DataFrame]) -> DataFrame:
-    """Per (batch, entity, rule): type, severity, count and the first sample value (200 characters)."""
-    out = None
+def violation_rollup(feeds: dict[str, DataFrame], lines: dict[str, DataFrame]) -> DataFrame:
+    """Per (batch, entity, rule): type, severity, count and the first sample value (200 characters).
+
+    An absent file counts once; for completeness the incomplete columns are counted and named.
+    """
+    found = F.array_compact(F.array(*[
+        F.when(failed, F.struct(F.lit(kind).alias("rule_name"), F.lit(kind).alias("rule_type"), F.lit(severity).alias("severity"),
+                                count.cast("bigint").alias("violation_count"), value.alias("sample_value")))
+        for kind, severity, failed, count, value in (
+            ("row_count", "CRITICAL", F.col("halted"), F.lit(1), F.lit("0")),
+            ("completeness", "HIGH", F.size("incomplete_columns") > 0, F.size("incomplete_columns"),
+             F.concat_ws(", ", "incomplete_columns")))]))
+    out = batch_rule_verdicts(feeds).select("batch_ts", "entity", F.inline(found))
     for entity in ENTITIES:
         v = lines[entity].select("batch_ts", "line_no", F.explode("violations").alias("v"))
         g = v.groupBy("batch_ts", F.col("v.rule").alias("rule_name")).agg(
             F.first("v.rule_type").alias("rule_type"), F.first("v.severity").alias("severity"),
             F.count(F.lit(1)).alias("violation_count"),
             F.min_by("v.value", "line_no").alias("sample_value"))
-        g = g.withColumn("entity", F.lit(entity))
-        out = g if out is None else out.unionByName(g)
+        out = out.unionByName(g.withColumn("entity", F.lit(entity)))
     return out
 
 
-def route(lines: DataFrame, decision: DataFrame, entity: str) -> DataFrame:
-    """Add ``route``: 'clean' for published lines, 'quarantine' for held ones (all lines of a halted entity)."""
-    d = decision.where(F.col("entity") == entity).select("batch_ts", "batch_halted")
+def route(lines: DataFrame, decision: DataFrame, entity: str, all_or_nothing: bool = False) -> DataFrame:
+    """Add ``route``: 'clean' for published lines, 'quarantine' for held ones (all lines of a halted entity).
+
+    With ``all_or_nothing`` one halted entity holds the lines of all three.
+    """
+    halted = F.col("overall_status") == "FAIL" if all_or_nothing else F.col("batch_halted")
+    d = decision.where(F.col("entity") == entity).select("batch_ts", halted.alias("batch_halted"))
     j = lines.join(d, "batch_ts", "left")
     return j.withColumn("route", F.when(F.col("batch_halted") | F.col("quarantined"), "quarantine").otherwise(
         "clean"))

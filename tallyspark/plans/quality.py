@@ -19,10 +19,11 @@ from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, lan
 
 
 def ingestion_gate(spark: SparkSession, feeds: dict[str, DataFrame], out: str | None = None,
-                   as_of: dt.datetime = AS_OF) -> DataFrame:
+                   as_of: dt.datetime = AS_OF, all_or_nothing: bool = False) -> DataFrame:
     """Run the rules gate on every batch; write clean CSV files, quarantine rows and a JSON report under ``out``.
 
-    Returns one row per (batch, entity) with counts, pass rate, halt decision and the batch verdict.
+    Returns one row per (batch, entity) with counts, pass rate, halt decision and the batch verdict. With
+    ``all_or_nothing`` a batch's clean lines are released only if none of its entities halts.
     """
     lines = rules_gate.gate(feeds, as_of)
     if out:
@@ -31,11 +32,13 @@ def ingestion_gate(spark: SparkSession, feeds: dict[str, DataFrame], out: str |
             lines[entity].write.parquet(f"{out}/evaluated/{entity}")
         lines = {e: spark.read.parquet(f"{out}/evaluated/{e}") for e in ENTITIES}
     decision = rules_gate.summary(feeds, lines)
+    if all_or_nothing:
+        decision = decision.withColumn("clean_rows", F.when(F.col("overall_status") == "FAIL", 0).otherwise(F.col("clean_rows")))
     if out:
         decision.write.parquet(f"{out}/verdicts")
         decision = spark.read.parquet(f"{out}/verdicts")
         for entity in ENTITIES:
-            routed = rules_gate.route(lines[entity], decision, entity)
+            routed = rules_gate.route(lines[entity], decision, entity, all_or_nothing)
             clean = routed.where("route = 'clean'").select("batch_ts", *FEED_COLUMNS[entity])
             clean.write.mode("append").partitionBy("batch_ts").option("header", True).option("escape", '"').csv(
                 f"{out}/raw/{entity}")
@@ -44,7 +47,7 @@ def ingestion_gate(spark: SparkSession, feeds: dict[str, DataFrame], out: str |
                 F.to_json(F.transform("violations", lambda v: v["rule"])).alias("_quarantine_reasons"))
             held.write.mode("append").partitionBy("batch_ts").option("header", True).option("escape", '"').csv(
                 f"{out}/quarantine/{entity}")
-        rollup = rules_gate.violation_rollup(lines)
+        rollup = rules_gate.violation_rollup(feeds, lines)
         report = decision.join(
             rollup.groupBy("batch_ts", "entity").agg(F.collect_list(F.struct(
                 "rule_name", "rule_type", "severity", "violation_count", "sample_value")).alias("violations_by_rule")),
@@ -281,6 +284,17 @@ def ingestion_gate_job(spark: SparkSession, root: str) -> DataFrame:
     return ingestion_gate(spark, all_feed_lines(spark, root), out)
 
 
+def all_or_nothing_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`ingestion_gate_job`, but a batch's clean files are released only if none of its entities halts."""
+    out = f"{scratch_root(spark).rstrip('/')}/publish-{uuid.uuid4().hex}"
+    return ingestion_gate(spark, all_feed_lines(spark, root), out, all_or_nothing=True)
+
+
+def batch_rule_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and entity: number of lines, whether their absence halts, and columns filled too sparsely."""
+    return rules_gate.batch_rule_verdicts(all_feed_lines(spark, root))
+
+
 def dq_trends_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily rules-gate trend per entity."""
     feeds = all_feed_lines(spark, root)
@@ -310,4 +324,4 @@ def flow_validation_job(spark: SparkSession, root: str) -> DataFrame:
 def rule_violation_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, entity and rule of the rules gate: type, severity, count and first sample value."""
     feeds = all_feed_lines(spark, root)
-    return rules_gate.violation_rollup(rules_gate.gate(feeds))
+    return rules_gate.violation_rollup(feeds, rules_gate.gate(feeds))

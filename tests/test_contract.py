@@ -77,8 +77,8 @@ def test_sale_rules_and_parents(spark):
     rows = [
         sale(1, 1, 1),
         sale(2, 9, 1),
-        sale(3, 1, 1, quantity="three", total_amount="89.97"),
-        sale(4, 1, 1, quantity="2.0", total_amount="59.98"),
+        sale(3, 1, 1, quantity="three"),
+        sale(4, 1, 1, quantity="2.0", total_amount="14.70"),
         sale(5, 1, 1, total_amount="999.99"),
         sale(6, 1, 1, discount_percent="150"),
         sale(7, 1, 1, discount_percent=""),

@@ -112,3 +112,28 @@ def test_routed_outputs_match_the_verdict(spark):
     assert held.count() == verdict["customers"]["quarantined_rows"] == 1
     assert "email_format" in held.first()["_quarantine_reasons"]
     assert spark.read.json(f"{out}/reports").count() == 1
+
+
+def test_absent_files_halt_and_sparse_columns_are_named(spark):
+    later = "20250102_000000"
+    rows = [customer(i) for i in range(1, 11)]
+    rows[0] = customer(1, first_name="")
+    f = {"customers": feed(spark, "customers", rows), "sales": feed(spark, "sales", [sale(1, 2, 1)]),
+         "products": feed(spark, "products", [product(1), product(2, batch_ts=later)])}
+    verdicts = {(r.batch_ts, r.entity): tuple(r)[2:] for r in rules_gate.batch_rule_verdicts(f).collect()}
+    first = "20250101_000000"
+    assert verdicts == {
+        (first, "customers"): (10, False, ["first_name"]), (first, "products"): (1, False, []), (first, "sales"): (1, False, []),
+        (later, "customers"): (0, True, []), (later, "products"): (1, False, []), (later, "sales"): (0, True, [])}
+    lines = rules_gate.gate(f)
+    decision = rules_gate.summary(f, lines)
+    summary = {(r.batch_ts, r.entity): r for r in decision.collect()}
+    assert summary[first, "customers"].incomplete_columns == ["first_name"] and summary[first, "customers"].overall_status == "WARN"
+    absent = summary[later, "sales"]
+    assert (absent.total_rows, absent.pass_rate, absent.batch_halted, absent.overall_status) == (0, 0.0, True, "FAIL")
+    found = {(r.batch_ts, r.entity, r.rule_name): r.sample_value for r in rules_gate.violation_rollup(f, lines).collect()}
+    assert found[first, "customers", "completeness"] == "first_name" and found[later, "sales", "row_count"] == "0"
+    # The later batch's product line is clean; all-or-nothing publishing holds it back with its batch.
+    routes = [{r.batch_ts: r.route for r in rules_gate.route(lines["products"], decision, "products", strict).collect()}
+              for strict in (False, True)]
+    assert routes == [{first: "clean", later: "clean"}, {first: "clean", later: "quarantine"}]

@@ -17,7 +17,7 @@ def feeds(spark):
         customer(2, batch_ts=B2, city="Shelbyville"),                   # changed, fallback hash
         customer(3, batch_ts=B2),                                       # new
         customer(1, batch_ts=B3, row_hash="h1b"),                       # changed supplied hash
-        customer(2, batch_ts=B3, city="Springfield"),                   # changed back
+        customer(2, batch_ts=B3, city=customer(2)["city"]),              # changed back
     ]
     prods = [
         product(1, batch_ts=B1),
@@ -27,11 +27,11 @@ def feeds(spark):
     ]
     sales = [
         sale(1, 1, 1, batch_ts=B1),
-        sale(2, 2, 1, batch_ts=B1, discount_percent="12.5", total_amount="89.97"),
-        sale(1, 1, 1, batch_ts=B2, quantity="4", total_amount="119.96"),  # correction, ignored
+        sale(2, 2, 1, batch_ts=B1, discount_percent="12.5"),
+        sale(1, 1, 1, batch_ts=B2, quantity="4", total_amount="29.40"),  # correction, ignored
         sale(4, 2, 1, batch_ts=B2),
         sale(5, 3, 1, batch_ts=B2, line_no=3),
-        sale(6, 1, 2, batch_ts=B3, unit_price="29.99"),
+        sale(6, 1, 2, batch_ts=B3),
         sale(7, 2, 1, batch_ts=B3, unit_price="31.99", total_amount="95.97"),
     ]
     return {"customers": feed(spark, "customers", custs), "products": feed(spark, "products", prods),
@@ -51,15 +51,15 @@ def test_history_and_fact(spark):
     ])
     ph = sorted((r["product_id"], r["version"], r["is_current"], r["stock_quantity"])
                 for r in wh.product_history.collect())
-    assert ph == sorted([(uid(1001), 1, False, 250), (uid(1001), 2, True, 250), (uid(1002), 1, True, 250)])
+    assert ph == sorted([(uid(1001), 1, False, 60), (uid(1001), 2, True, 60), (uid(1002), 1, True, 60)])
     fact = {r["sale_id"]: r for r in wh.fact_sales.collect()}
     assert sorted(fact) == sorted(uid(5000 + n) for n in (1, 2, 4, 5, 6, 7))
     assert fact[uid(5001)]["quantity"] == 3 and fact[uid(5001)]["batch_ts"] == B1
     assert (fact[uid(5004)]["customer_id"], fact[uid(5004)]["customer_version"]) == (uid(2), 2)
     assert (fact[uid(5007)]["customer_version"], fact[uid(5007)]["product_version"]) == (3, 2)
     assert (fact[uid(5006)]["customer_version"], fact[uid(5006)]["product_id"]) == (2, uid(1002))
-    assert str(fact[uid(5002)]["discount_amount"]) == "11.25"
-    assert str(fact[uid(5002)]["net_amount"]) == "78.72"
+    assert str(fact[uid(5002)]["discount_amount"]) == "2.76"
+    assert str(fact[uid(5002)]["net_amount"]) == "19.29"
 
 
 def test_halted_batch_changes_nothing(spark):
