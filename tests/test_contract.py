@@ -15,8 +15,8 @@ def test_customer_rules_one_change_each(spark):
         customer(4, first_name="x" * 101),
         customer(5, date_of_birth="05/15/1990"),
         customer(6, registration_date="2027-01-01T00:00:00"),
-        customer(7, registration_date="1980-01-01 00:00:00"),
-        customer(8, email=" USER1@EXAMPLE.TEST "),
+        customer(7, registration_date="1970-01-01 00:00:00"),
+        customer(8, email=" C1@SHOP.EXAMPLE "),
         customer(1, email="other@example.test"),
         customer(9, country=None),
         customer(10, date_of_birth=None, country=" us "),
@@ -38,7 +38,7 @@ def test_customer_rules_one_change_each(spark):
     assert v[13] == (False, ["type_registration_date"])
     norm = {r["line_no"]: r for r in out.collect()}
     assert norm[12]["country"] == "US"
-    assert norm[9]["email"] == "user1@example.test"
+    assert norm[9]["email"] == "c1@shop.example"
 
 
 def test_customer_names_are_title_cased(spark):
