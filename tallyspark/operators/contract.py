@@ -88,6 +88,51 @@ def _same(df: DataFrame) -> DataFrame:
     return df
 
 
+def _one_of(column: str, values: list[str]) -> str:
+    return f"{column} IN ({', '.join(lit_sql(v) for v in values)})"
+
+
+# Shop categories, countries served and payment methods taken.
+PRODUCT_CATEGORIES = ["Electronics", "Clothing", "Home & Garden", "Books & Media", "Health & Beauty"]
+COUNTRIES = ["US", "CA", "GB", "DE", "FR", "AU", "JP", "BR", "IN", "MX"]
+PAYMENT_METHODS = ["Credit Card", "Debit Card", "PayPal", "Bank Transfer", "Cash", "Crypto"]
+EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+$"
+ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+
+# What a sound value meets, by entity: column, kind of rule and condition. A line that breaks one still loads.
+EXPECTED_VALUES = {
+    "customers": [
+        ("email", "regex", f"email RLIKE {lit_sql(EMAIL_PATTERN)}"),
+        ("zip_code", "regex", f"zip_code RLIKE {lit_sql(ZIP_PATTERN)}"),
+        ("country", "enum", _one_of("country", COUNTRIES)),
+        ("date_of_birth", "date_range", "date_of_birth BETWEEN DATE '1920-01-01' AND DATE '2008-12-31'"),
+    ],
+    "products": [
+        ("category", "enum", _one_of("category", PRODUCT_CATEGORIES)),
+        ("product_name", "min_length", "length(product_name) >= 3"),
+    ],
+    "sales": [
+        ("payment_method", "enum", _one_of("payment_method", PAYMENT_METHODS)),
+        ("sale_date", "date_range", "sale_date >= TIMESTAMP_NTZ '2020-01-01 00:00:00'"),
+    ],
+}
+
+
+def _warning_rules(entity: str) -> list[Rule]:
+    return [Rule(f"{kind}_{column}", f"{column} has a doubtful value", f"NOT ({sound})", rejects=False)
+            for column, kind, sound in EXPECTED_VALUES[entity]]
+
+
+def doubtful_values(gated: DataFrame, entity: str) -> DataFrame:
+    """One row per value of a valid line that breaks a pattern, list, length or date-range rule."""
+    found = ", ".join(
+        f"CASE WHEN NOT ({sound}) THEN named_struct('column_name', {lit_sql(column)}, 'rule', {lit_sql(kind)}, "
+        f"'value', {f'date_format({column}, {lit_sql("yyyy-MM-dd")})' if kind == 'date_range' else column}) END"
+        for column, kind, sound in EXPECTED_VALUES[entity])
+    return gated.where("is_valid").selectExpr(
+        f"{lit_sql(entity)} AS entity", "batch_ts", "source_file", "line_no", f"inline(array_compact(array({found})))")
+
+
 def customers(lines: DataFrame, as_of: dt.datetime = AS_OF, cut=_same) -> DataFrame:
     """Contract gate over customer lines: trim, title-case names, lower-case email, upper-case country."""
     typed = _typed(lines, "customers", {
@@ -134,14 +179,11 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF, cut=_same) -> DataFr
              "registration_date <= CAST(date_of_birth AS timestamp_ntz)"),
         Rule("unique_customer_id", "customer_id repeats an earlier line of the file", "_dup_id"),
         Rule("unique_email", "email repeats an earlier line of the file", "_dup_email"),
+        *_warning_rules("customers"),
     ]
     return _annotate(typed, rules).drop("_dob_text", "_reg_text", "_dup_id", "_dup_email")
 
 
-# Shop categories a product may carry; others only warn.
-PRODUCT_CATEGORIES = ["Electronics", "Clothing", "Home & Garden", "Books & Media", "Health & Beauty"]
-
-
 def products(lines: DataFrame, cut=_same) -> DataFrame:
     """Contract gate over product lines: trim names, round prices to cents, truncate stock."""
     typed = _typed(lines, "products", {
@@ -161,7 +203,6 @@ def products(lines: DataFrame, cut=_same) -> DataFrame:
     typed = cut(typed)
     typed = _first_line_flag(typed, "product_id", "_dup_id")
     num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_price_text", "_cost_text", "_stock_text")}
-    categories = ", ".join(lit_sql(c) for c in PRODUCT_CATEGORIES)
     rules = [
         Rule("type_uuid", "product_id is missing or not a canonical v4 UUID", "product_id IS NULL"),
         Rule("not_null_product_name", "product_name is required", "product_name IS NULL"),
@@ -186,10 +227,7 @@ def products(lines: DataFrame, cut=_same) -> DataFrame:
              f"{num['_stock_text']} AND (_stock IS NULL OR _stock < 0 OR _stock > 100000)"),
         Rule("cost_not_above_price", "cost_price is above unit_price", "_cost > _price"),
         Rule("unique_product_id", "product_id repeats an earlier line of the file", "_dup_id"),
-        Rule("enum_category", "category is not a shop category",
-             f"category IS NOT NULL AND NOT category IN ({categories})", rejects=False),
-        Rule("min_length_product_name", "product_name shorter than 3 characters", "length(product_name) < 3",
-             rejects=False),
+        *_warning_rules("products"),
     ]
     out = _annotate(typed, rules)
     return (
@@ -268,6 +306,7 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
         Rule("not_future_sale_date", "sale_date is after the as-of time", f"sale_date > {_ts(as_of)}"),
         Rule("not_null_payment_method", "payment_method is required", "payment_method IS NULL"),
         Rule("unique_sale_id", "sale_id repeats an earlier line of the file", "_dup_id"),
+        *_warning_rules("sales"),
     ]
     out = _annotate(typed, rules)
     return (

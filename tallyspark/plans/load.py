@@ -110,23 +110,23 @@ def latest_snapshot(spark: SparkSession, store: Store, table: str) -> DataFrame
     return df.join(last.select("run_id"), "run_id", "left_semi").drop("run_id")
 
 
-def _merge_history(previous: DataFrame | None, appearances: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Apply new appearances to a dimension history; returns (history, per-batch opened/closed counts).
+def merge_history(previous: DataFrame | None, appearances: DataFrame, key: str) -> DataFrame:
+    """Apply new appearances to a dimension history.
 
     All versions of the previous history take part as appearances of their key. A new line with
     the hash of the version valid at its batch changes nothing; a different hash closes that version
-    at the batch time and opens the next version number. A late batch's version ends where the
-    version that follows it begins, so no other version is lost, reopened or overlapped.
+    and opens the next version number. A late batch's version ends where the version that follows
+    it begins, so no other version is lost, reopened or overlapped. Versions open at ``opens_at``
+    if the appearances carry it, else at the time of their batch stamp.
     """
-    attrs = [c for c in appearances.columns if c not in (key, "batch_ts", "batch_order", "row_hash")]
-    new = appearances.withColumn("_old", F.lit(0)).withColumn("version", F.lit(None).cast("int"))
+    if "opens_at" not in appearances.columns:
+        appearances = appearances.withColumn("opens_at", stamp_time("batch_ts"))
+    attrs = [c for c in appearances.columns if c not in (key, "batch_ts", "batch_order", "row_hash", "opens_at")]
+    union = appearances.withColumn("_old", F.lit(0)).withColumn("version", F.lit(None).cast("int"))
     if previous is not None:
-        cur = previous.select(
+        union = previous.select(
             key, F.col("opened_batch_ts").alias("batch_ts"), "batch_order", "row_hash", *attrs,
-            F.lit(1).alias("_old"), "version")
-        union = cur.unionByName(new)
-    else:
-        union = new
+            F.col("effective_date").alias("opens_at"), F.lit(1).alias("_old"), "version").unionByName(union)
     by_key = Window.partitionBy(key).orderBy("batch_order", F.col("_old").desc())
     kept = union.withColumn("_prev", F.lag("row_hash").over(by_key)).where(
         (F.col("_old") == 1) | F.col("_prev").isNull() | (F.col("_prev") != F.col("row_hash"))).drop("_prev")
@@ -135,28 +135,20 @@ def _merge_history(previous: DataFrame | None, appearances: DataFrame, key: str)
         .withColumn("_rank", F.sum(1 - F.col("_old")).over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("version", F.when(F.col("_old") == 1, F.col("version"))
                     .otherwise(F.col("_base") + F.col("_rank")).cast("int"))
-        .withColumn("_next", F.lead(stamp_time("batch_ts")).over(by_key))
-        .withColumn("_next_batch", F.lead("batch_ts").over(by_key))
+        .withColumn("_next", F.lead("opens_at").over(by_key))
     )
     new_versions = kept.where("_old = 0").select(
-        key, "version", stamp_time("batch_ts").alias("effective_date"),
+        key, "version", F.col("opens_at").alias("effective_date"),
         F.coalesce("_next", F.lit(scd2.OPEN_END).cast("timestamp_ntz")).alias("expiration_date"),
         F.col("_next").isNull().alias("is_current"), "row_hash", *attrs,
-        F.col("batch_ts").alias("opened_batch_ts"), "batch_order", F.col("_next_batch").alias("closed_batch_ts"))
-    closed_old = kept.where("_old = 1 AND _next IS NOT NULL").select(
-        key, "version", F.col("_next").alias("_new_exp"), F.col("_next_batch").alias("closed_batch_ts"))
-    counts = new_versions.groupBy(F.col("opened_batch_ts").alias("batch_ts")).agg(
-        F.count(F.lit(1)).alias("inserted")).join(
-        new_versions.where(F.col("closed_batch_ts").isNotNull()).select("closed_batch_ts")
-        .unionByName(closed_old.select("closed_batch_ts"))
-        .groupBy(F.col("closed_batch_ts").alias("batch_ts")).agg(F.count(F.lit(1)).alias("updated")),
-        "batch_ts", "full")
+        F.col("batch_ts").alias("opened_batch_ts"), "batch_order")
     if previous is None:
-        return new_versions.drop("closed_batch_ts"), counts
-    prev = previous.join(closed_old.drop("closed_batch_ts"), [key, "version"], "left").withColumn(
-        "expiration_date", F.coalesce("_new_exp", "expiration_date")).withColumn(
-        "is_current", F.col("is_current") & F.col("_new_exp").isNull()).drop("_new_exp")
-    return prev.unionByName(new_versions.drop("closed_batch_ts"), allowMissingColumns=True), counts
+        return new_versions
+    closed = kept.where("_old = 1 AND _next IS NOT NULL").select(key, "version", F.col("_next").alias("_end"))
+    return previous.join(closed, [key, "version"], "left").withColumn(
+        "expiration_date", F.coalesce("_end", "expiration_date")).withColumn(
+        "is_current", F.col("is_current") & F.col("_end").isNull()).drop("_end").unionByName(
+        new_versions, allowMissingColumns=True)
 
 
 def _version_counts(history: DataFrame, batches: DataFrame) -> DataFrame:
@@ -181,10 +173,6 @@ def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: l
     return df.where(F.col(key_col).isNotNull()).unionByName(ranked)
 
 
-# Most sale keys a run broadcasts when it probes the loaded fact (36-character ids, about 100 MB).
-BROADCAST_KEYS = 2_000_000
-
-
 def _write_read(spark: SparkSession, df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Append ``df`` under ``path`` and read it back with its own schema (an empty result stays readable)."""
     writer = df.write.mode("append")
@@ -275,8 +263,8 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     started = time.perf_counter()
     prev_c = latest_snapshot(spark, store, "customer_history")
     prev_p = latest_snapshot(spark, store, "product_history")
-    ch, _ = _merge_history(prev_c, W.customer_appearances(staged["customers"]), "customer_id")
-    ph, _ = _merge_history(prev_p, W.product_appearances(staged["products"]), "product_id")
+    ch = merge_history(prev_c, W.customer_appearances(staged["customers"]), "customer_id")
+    ph = merge_history(prev_p, W.product_appearances(staged["products"]), "product_id")
     ch = W.customer_history_derived(ch)
     ph = W.product_history_derived(ph)
     ch = _with_keys(ch, prev_c, "customer_key", ["batch_order", "customer_id", "version"], cut)
@@ -293,14 +281,8 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
     new_lines = staged["sales"]
     if known is not None:
         # Probe the loaded keys with the run's keys: the fact is scanned for one column and only the few
-        # keys seen before come back. The run's valid sale lines bound its keys; below the bound the keys
-        # are broadcast and the fact is never shuffled, above it both sides shuffle on the key.
-        run_lines = decision.where("entity = 'sales' AND batch_status != 'HALT'").agg(
-            F.sum("valid_lines")).first()[0] or 0
-        run_keys = new_lines.select("sale_id").distinct()
-        if run_lines <= BROADCAST_KEYS:
-            run_keys = F.broadcast(run_keys)
-        seen = known.select("sale_id").join(run_keys, "sale_id", "left_semi")
+        # keys seen before come back.
+        seen = known.select("sale_id").join(new_lines.select("sale_id").distinct(), "sale_id", "left_semi")
         new_lines = new_lines.join(seen, "sale_id", "left_anti")
     fact = W.fact_sales(new_lines, ch, ph)
     fact = _with_keys(fact, known, "sale_key", ["batch_order", "line_no"], cut)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,13 @@ def contract_violations(wh: Warehouse) -> DataFrame:
     return out
 
 
+def contract_warnings(wh: Warehouse) -> DataFrame:
+    """Doubtful values of lines that the contract gate accepts, in complete batches."""
+    complete = wh.decision.select("batch_ts").distinct()
+    return reduce(DataFrame.unionByName, [contract.doubtful_values(wh.gated[e], e) for e in ENTITIES]).join(
+        complete, "batch_ts", "left_semi").select("entity", "batch_ts", "source_file", "line_no", "column_name", "rule", "value")
+
+
 # ---------------------------------------------------------------- run history
 
 RUN_COLUMNS = ["run_id", "job_name", "dag_id", "run_date", "status", "records_processed", "records_inserted",
@@ -244,6 +252,11 @@ def contract_violations_job(spark: SparkSession, root: str) -> DataFrame:
     return contract_violations(warehouse(spark, root))
 
 
+def contract_warnings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted values that break a pattern, list, length or date-range rule."""
+    return contract_warnings(warehouse(spark, root))
+
+
 def run_health_job(spark: SparkSession, root: str) -> DataFrame:
     """Every logged run, newest first."""
     return run_health(run_log(spark, root))

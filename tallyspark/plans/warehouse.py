@@ -103,12 +103,16 @@ def link(fact: DataFrame, versions: DataFrame, key: str, version_col: str) -> Da
 
 
 def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """First loaded copy per sale_id (by batch order, then line), linked to the open dimension versions."""
+    """First loaded copy per sale_id (by batch order, then line), linked to the open dimension versions.
+
+    ``sold_customer_id`` and ``sold_product_id`` keep the line's own ids, also where there is no version to link.
+    """
     cols = ["sale_id", "batch_ts", "batch_order", "source_file", "line_no", "customer_id", "product_id",
             "sale_date", "quantity", "unit_price", "total_amount", "discount_percent", "payment_method",
             "store_location", "row_hash"]
     first = facts.first_copies(valid_sales.select(*cols), "sale_id", ["batch_order", "line_no"])
-    first = facts.measures(first)
+    first = facts.measures(first).withColumns(
+        {"sold_customer_id": F.col("customer_id"), "sold_product_id": F.col("product_id")})
     first = link(first, customers, "customer_id", "customer_version")
     return link(first, products, "product_id", "product_version")
 

@@ -1,9 +1,7 @@
 """Structured Streaming over the landing area: batch completion and continuous fact loading.
 
-Both streams are built from built-in stateful operators only: de-duplication of
-entity files per stamp and a running count per stamp. A stamp's count reaches
-three exactly once, so in update mode it is emitted complete exactly once; the
-``foreachBatch`` sinks are idempotent (readers keep the first epoch that wrote a
+Both streams are built from built-in stateful operators only, which keep per stamp
+what has arrived of it. The ``foreachBatch`` sinks are idempotent (readers keep the first epoch that wrote a
 stamp, and the loader skips batches already in its ledger), so a restart from
 the checkpoint neither loses nor repeats a stamp or a sale.
 """
@@ -11,13 +9,18 @@ the checkpoint neither loses nor repeats a stamp or a sale.
 from __future__ import annotations
 
 import datetime as dt
+import operator
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.plans import load as L
-from tallyspark.session import AS_OF
+from tallyspark.plans.warehouse import FACT_COLUMNS
+from tallyspark.session import AS_OF, scratch_root
+from tallyspark.sources.feeds import FEED_TABLES, landing_objects
 from tallyspark.sources.landing import batch_objects
 
 ENTITY_FILES = 3
@@ -50,12 +53,11 @@ def fired_stamps(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _arrivals(streams: dict[str, DataFrame]) -> DataFrame:
-    parts = [s.select(F.lit(e).alias("entity"), "batch_ts", "landed_at") for e, s in streams.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.dropDuplicates(["batch_ts", "entity"]).groupBy("batch_ts").agg(
-        F.count(F.lit(1)).alias("entities"), F.max("landed_at").alias("ready_at"))
+    """Per batch: how many of the three feeds have landed so far, and the latest landing time."""
+    lines = reduce(DataFrame.unionByName, [s.select(F.lit(e).alias("entity"), "batch_ts", "landed_at") for e, s in streams.items()])
+    landed = lines.groupBy("batch_ts").agg(
+        *[F.max((F.col("entity") == e).cast("int")).alias(e) for e in streams], F.max("landed_at").alias("ready_at"))
+    return landed.select("batch_ts", reduce(operator.add, [F.col(e) for e in streams]).alias("entities"), "ready_at")
 
 
 def start_fact_stream(spark: SparkSession, folders: dict[str, str], store: L.Store, checkpoint: str,
@@ -81,9 +83,32 @@ def start_fact_stream(spark: SparkSession, folders: dict[str, str], store: L.Sto
         order = ready.withColumn("_n", F.row_number().over(first)).where("_n = 1").select(
             "batch_ts", F.concat(F.date_format("ready_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"),
                                  F.col("batch_ts")).alias("batch_order"))
-        feeds = {e: spark.read.schema(schemas[e]).parquet(p).dropDuplicates(["source_file", "line_no"])
+        # The stamp is among the keys so that the loader's choice of batches is filtered in the scan.
+        feeds = {e: spark.read.schema(schemas[e]).parquet(p).dropDuplicates(["batch_ts", "source_file", "line_no"])
                  for e, p in folders.items()}
         L.load_all(spark, feeds, store, as_of, batch_order=order)
 
     return (_arrivals(streams).writeStream.outputMode("update").foreachBatch(load_ready)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def streaming_batch_trigger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the landing listing under ``root`` as a stream; each stamp once, when its third file has arrived."""
+    base = _run_folder(spark, "batch-trigger")
+    listing = spark.readStream.schema(landing_objects(spark, root).schema).parquet(
+        f"{root.rstrip('/')}/landing_objects.parquet")
+    start_batch_trigger(listing, f"{base}/fired", f"{base}/checkpoint").awaitTermination()
+    return fired_stamps(spark, f"{base}/fired")
+
+
+def streaming_fact_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the three feeds under ``root`` as streams and load each batch in the order it became ready; the fact."""
+    base = _run_folder(spark, "fact-stream")
+    folders = {e: f"{root.rstrip('/')}/{table}.parquet" for e, table in FEED_TABLES.items()}
+    store = L.Store(f"{base}/warehouse")
+    start_fact_stream(spark, folders, store, f"{base}/checkpoint").awaitTermination()
+    return L.warehouse_tables(spark, store)["fact_sales"].select(*FACT_COLUMNS)
