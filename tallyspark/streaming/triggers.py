@@ -96,11 +96,15 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _table_pattern(root: str, table: str) -> str:
+    """A table's path as a pattern: a stream takes a single file only by a pattern, which fits a folder too."""
+    return f"{root.rstrip('/')}/{{{table}}}.parquet"
+
+
 def streaming_batch_trigger_job(spark: SparkSession, root: str) -> DataFrame:
     """Read the landing listing under ``root`` as a stream; each stamp once, when its third file has arrived."""
     base = _run_folder(spark, "batch-trigger")
-    listing = spark.readStream.schema(landing_objects(spark, root).schema).parquet(
-        f"{root.rstrip('/')}/landing_objects.parquet")
+    listing = spark.readStream.schema(landing_objects(spark, root).schema).parquet(_table_pattern(root, "landing_objects"))
     start_batch_trigger(listing, f"{base}/fired", f"{base}/checkpoint").awaitTermination()
     return fired_stamps(spark, f"{base}/fired")
 
@@ -108,7 +112,7 @@ def streaming_batch_trigger_job(spark: SparkSession, root: str) -> DataFrame:
 def streaming_fact_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Read the three feeds under ``root`` as streams and load each batch in the order it became ready; the fact."""
     base = _run_folder(spark, "fact-stream")
-    folders = {e: f"{root.rstrip('/')}/{table}.parquet" for e, table in FEED_TABLES.items()}
+    folders = {e: _table_pattern(root, table) for e, table in FEED_TABLES.items()}
     store = L.Store(f"{base}/warehouse")
     start_fact_stream(spark, folders, store, f"{base}/checkpoint").awaitTermination()
     return L.warehouse_tables(spark, store)["fact_sales"].select(*FACT_COLUMNS)
