@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm import recurrence as R
-from tallyspark.llm.components import connected_components
 from tallyspark.llm.textwindows import Block, mix, powers, ragged, window_hashes, words
+from tallyspark.operators.components import connected_components
 from tallyspark.session import scratch_root
 
 WORDS = 5
@@ -388,12 +388,12 @@ def _labels(docs: DataFrame, shard_bytes: int) -> DataFrame:
     likely = likely_links(docs, meetings, frequent).select(shard_of("a").alias("a_shard"), "a", shard_of("b").alias("b_shard"), "b")
     links = confirmed_links(docs, likely, spark.createDataFrame([], NOTES)).checkpoint()
     groups = connected_components(links).select(
-        shard_of("doc_id").alias("_shard"), F.lit(1).alias("kind"), F.col("doc_id").alias("a"), F.col("label").alias("b"),
+        shard_of("id").alias("_shard"), F.lit(1).alias("kind"), F.col("id").alias("a"), F.col("label").alias("b"),
         F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("binary").alias("tokens"))
     still_open = meeting_shingles(docs, frequent, groups)
     pairs = open_pairs(nodes(docs, still_open.unionByName(groups), frequent), 4 * shards)
     more = confirmed_links(docs, pairs, groups).checkpoint()
-    return connected_components(links.union(more))
+    return connected_components(links.union(more)).withColumnRenamed("id", "doc_id")
 
 
 def near_copies(spark, root: str) -> DataFrame:
