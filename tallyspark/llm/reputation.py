@@ -123,8 +123,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, limit: float
 
 
 def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """Outcome of each page whose url ends in the number of a labelled document: bad if low in quality or toxic."""
-    number = F.regexp_extract(url_parts(F.col("url"))[1], r"/(\d{1,18})$", 1)
+    """Outcome of each page whose path ends in the number of a labelled document: bad if low in quality or toxic.
+
+    The number may be followed by ``.html`` or a slash.
+    """
+    number = F.regexp_extract(url_parts(F.col("url"))[1], r"/(\d{1,18})(?:\.html|/)?$", 1)
     return pages.select("url", F.when(number != "", number).cast("bigint").alias("doc_id")).join(
         labels.select("doc_id", F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0).alias("bad")),
         "doc_id").select("url", "bad")

@@ -32,6 +32,13 @@ def test_evidence_decides_and_is_shrunk_to_the_parent(spark):
     assert [found[i].verdict for i in range(5)] == ["block", "block", "allow", "allow", "allow"]
 
 
+def test_outcomes_of_every_form_of_numbered_path(spark):
+    urls = ["http://a.com/en/1", "http://a.com/en/2.html?x=9", "http://a.com/en/3/#top", "http://a.com/en/x3", "http://a.com/4/en"]
+    labels = spark.createDataFrame([(1, 0, 0), (2, 1, 1), (3, 1, 0), (4, 0, 0)], "doc_id bigint, quality int, toxic int")
+    found = R.page_outcomes(spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], PAGES), labels).collect()
+    assert sorted(map(tuple, found)) == list(zip(urls[:3], [1, 1, 0]))
+
+
 def test_registered_domain(spark):
     hosts = spark.createDataFrame([("a.b.co.uk",), ("a.b.com",), ("com",), ("",), ("u@x.y.de:80",)], "host string")
     assert [(r.suffix, r.domain) for r in R.with_site(hosts).collect()] == [
