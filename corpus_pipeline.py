@@ -19,12 +19,24 @@ from pyspark.sql import functions as F
 from tallyspark.llm import decontamination, jaccard_join, language_id, packing, phrase_dedup
 from tallyspark.session import scratch_root
 
+JUDGED_CHARS = 100  # shorter texts can be unclear in any language
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    net = language_id.fit(docs.where("lang is not null and text is not null"))
-    found = language_id.predict(docs, net).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    """Drop documents without letters, and those that are less clearly in a language than any labelled one.
+
+    Texts too short to judge stay, and without labels to learn from so does every text with letters.
+    """
+    lettered = docs.where(language_id.has_letter(F.col("text")))
+    judged = lettered.where(F.length("text") >= JUDGED_CHARS)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = lettered.where("lang is not null")
+    net = language_id.fit(labelled.where(~held_out))
+    limit = language_id.least_clarity(judged.where("lang is not null").where(held_out), net) if net else 0.0
+    if limit == 0:
+        return lettered
+    unclear = language_id.predict(judged, net).where(F.col("clarity") < limit)
+    return lettered.join(unclear.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

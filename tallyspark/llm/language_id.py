@@ -130,16 +130,19 @@ def has_letter(text: Column) -> Column:
 
 
 def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
-    """Predicted language of every whole text and its mean probability over the text's windows."""
-    schema = "doc_id bigint, lang_pred string, score double"
+    """Predicted language of every whole text and its mean probability over the text's windows.
+
+    ``clarity`` is the mean probability of each window's own likeliest language, so it is high for a text in several languages.
+    """
+    schema = "doc_id bigint, lang_pred string, score double, clarity double"
     if net is None:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("clarity"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = net.responses()
         names = np.array([*net.languages, UNKNOWN], object)
         for batch in batches:
-            best, score = [], []
+            best, score, clarity = [], [], []
             for block in blocks(batch.column(1), 1 << 16):
                 size = np.diff(block.offsets)
                 windows = np.maximum(1, -(-size // WINDOW))
@@ -156,18 +159,31 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
                     pooled.append(np.maximum.reduceat(response, start, axis=0))
                 chance = net.probabilities(np.concatenate(pooled, axis=1))
                 first = np.cumsum(windows) - windows
+                clarity.append(np.add.reduceat(chance.max(axis=1), first) / windows)
                 chance = np.add.reduceat(chance, first, axis=0) / windows[:, None]
                 best.append(chance.argmax(axis=1))
                 score.append(chance.max(axis=1))
             letters = batch.column(2).to_numpy(zero_copy_only=False)
             best = np.where(letters, np.concatenate(best), len(names) - 1)
             yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()),
-                                   pa.array(np.where(letters, np.clip(np.concatenate(score), 0, 1), 0.0))],
-                                  names=["doc_id", "lang_pred", "score"])
+                                   *[pa.array(np.where(letters, np.clip(np.concatenate(x), 0, 1), 0.0)) for x in (score, clarity)]],
+                                  names=["doc_id", "lang_pred", "score", "clarity"])
 
     return docs.select("doc_id", "text", has_letter(F.col("text")).alias("letters")).mapInArrow(run, schema)
 
 
+def least_clarity(examples: DataFrame, net: ByteNet, least: int = 1000) -> float:
+    """The clarity below which a text is in none of the network's languages.
+
+    It lies half-way between pure chance and the least clear of the labelled ``examples`` that the network gets right,
+    so none of these falls below it. Fewer than ``least`` of them say too little, and the limit is 0. The examples
+    must not be among those that the network was trained on.
+    """
+    right = predict(examples, net).join(examples.select("doc_id", F.col("lang").alias("lang_pred")), ["doc_id", "lang_pred"])
+    row = right.agg(F.min("clarity"), F.count("*")).first()
+    return (row[0] + 1 / len(net.languages)) / 2 if row[1] >= max(1, least) else 0.0
+
+
 def predicted_languages(spark, root: str) -> DataFrame:
     """Language of every document under ``root``, learned from three quarters of the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

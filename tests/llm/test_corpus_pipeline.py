@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline as C
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -22,6 +24,24 @@ def test_each_step_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert {r.doc_id for r in C.run(spark, str(tmp_path)).collect()} == {0, 2, 3, 7}
 
 
+def test_without_labels_all_texts_with_letters_stay(spark, tmp_path):
+    rows = [(1, "A clean text in plain words.", None, "s", 28), (2, "12 34 !", None, "s", 7), (3, None, None, "s", 0), (4, "été", None, "s", 3)]
+    kept = C.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_network_rejects_unclear_texts_and_keeps_clean_ones(spark, tmp_path):
+    # Languages made up for this test, told apart by their letters; one text is in none of them, and one in two.
+    rnd = random.Random(3)
+    text = lambda letters, n=30: " ".join("".join(rnd.choice(letters) for _ in range(5)) for _ in range(n))
+    kinds = ["abcdef", "ghijkl", "mnopqr", "stuvwx"]
+    rows = [(i, text(kinds[i % 4]), "pqrs"[i % 4]) for i in range(5000)]
+    rows += [(5000, text("yz"), None), (5001, text(kinds[0], 200) + text(kinds[1], 200), None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t, lang in rows], SCHEMA)
+    kept = {r.doc_id for r in C.keep_known_languages(spark, docs, str(tmp_path)).collect()}
+    assert set(range(5002)) - kept == {5000}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
