@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm import decontamination, jaccard_join, language_id, packing, phrase_dedup
 from tallyspark.session import scratch_root
 
+SEQUENCE = 4096  # tokens of a training sequence
 JUDGED_CHARS = 100  # shorter texts can be unclear in any language
 
 
@@ -59,9 +60,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    pieces = packing.token_pieces(docs, packing.default_tokenizer())
-    return packing.pack(pieces.drop("ids"), docs.count())
+    """Place every document's tokens in training sequences.
+
+    The ids stay with their places, as the edited texts are not kept. A task holds them for a whole group of
+    pieces, so the groups follow from the amount of text as well as from the number of documents.
+    """
+    size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    pieces = packing.token_pieces(docs, packing.default_tokenizer(), SEQUENCE)
+    return packing.pack(pieces, size[0] + (size[1] or 0) // SEQUENCE, SEQUENCE)
 
 
 STAGES = [

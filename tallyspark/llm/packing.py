@@ -4,7 +4,8 @@
 sequence. ``pack`` places the pieces by first-fit decreasing, run independently in
 randomised groups of documents: a tournament tree over the open sequences' free
 room finds the first one that a piece fits in a number of steps logarithmic in the
-group's sequences. Only the pieces' lengths are shuffled, never text or ids.
+group's sequences. The pieces' lengths decide; ids are shuffled only if they are among the
+columns given to ``pack``.
 
 Defined cases: a null or empty text is one piece that holds the end id alone;
 repeated rows are packed each on its own; an empty table gives an empty result;

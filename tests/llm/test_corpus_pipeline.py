@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline as C
+from tallyspark.llm import packing
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -42,6 +46,20 @@ def test_network_rejects_unclear_texts_and_keeps_clean_ones(spark, tmp_path):
     assert set(range(5002)) - kept == {5000}
 
 
+def test_sequences_hold_the_ids_of_every_text(spark, tmp_path):
+    texts = ["one two three", "word " * 5000, "", "another text", "one more"]
+    docs = spark.createDataFrame([(min(i, 3), t, "en", "s", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    rows = C.pack_sequences(spark, docs, str(tmp_path)).collect()
+    found = {i: [] for i in range(4)}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        assert len(r.ids) == 4 * r.length
+        found[r.doc_id].append(np.frombuffer(r.ids, "<u4").tolist())
+    ids = [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert [sum(found[i], []) for i in range(3)] == ids[:3]
+    assert sorted(found[3]) == sorted(ids[3:])  # two rows with one id
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
