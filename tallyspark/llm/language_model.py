@@ -33,7 +33,6 @@ TOP = 192  # words that are classes of their own
 ENDINGS = 63  # classes of other words
 DIMENSIONS = 16
 NOISE = 8
-EVERY = 16  # training uses every so many tokens of each batch
 END = np.uint64(0x1F3D5B79)  # code of the mark that closes each text
 
 
@@ -86,23 +85,23 @@ def train(model: Model, two: np.ndarray, one: np.ndarray, target: np.ndarray, ra
     """One pass of noise-contrastive estimation: tell each true class from ``NOISE`` classes drawn by frequency."""
     rng = np.random.default_rng(2)
     share = model.totals / model.totals.sum()
+    sums, n, column = np.cumsum(share), len(share), np.arange(DIMENSIONS)
     log_noise = np.log(NOISE * np.maximum(share, 1e-12))
+    by_class = lambda kind, x: np.bincount(
+        (kind[:, None] * DIMENSIONS + column).ravel(), x.ravel(), minlength=n * DIMENSIONS).reshape(n, DIMENSIONS)
     steps = [np.full_like(p, 1e-4) for p in (model.context, model.target, model.bias)]
     for at in range(0, len(target), batch):
         a, b, true = two[at: at + batch], one[at: at + batch], target[at: at + batch]
-        wrong = np.minimum(np.searchsorted(np.cumsum(share), rng.random((len(true), NOISE))), len(share) - 1)
+        wrong = np.minimum(np.searchsorted(sums, rng.random((len(true), NOISE))), n - 1)
         seen = np.column_stack([true, wrong])
-        mixed, vectors = model.context[0][a] + model.context[1][b], model.target[seen]
-        score = np.einsum("nd,nkd->nk", mixed, vectors) + model.bias[seen] - log_noise[seen]
+        mixed, place = model.context[0][a] + model.context[1][b], seen + n * np.arange(len(true))[:, None]
+        score = (mixed @ model.target.T).ravel()[place] + (model.bias - log_noise)[seen]
         error = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
         error[:, 0] += 1
         error /= len(true)
-        back = np.einsum("nk,nkd->nd", error, vectors)
-        gradients = [np.zeros_like(p) for p in (model.context, model.target, model.bias)]
-        np.add.at(gradients[0][0], a, back)
-        np.add.at(gradients[0][1], b, back)
-        np.add.at(gradients[1], seen, error[:, :, None] * mixed[:, None])
-        np.add.at(gradients[2], seen, error)
+        errors = np.bincount(place.ravel(), error.ravel(), minlength=n * len(true)).reshape(-1, n)
+        back = errors @ model.target
+        gradients = [np.stack([by_class(a, back), by_class(b, back)]), errors.T @ mixed, errors.sum(axis=0)]
         for p, g, s in zip((model.context, model.target, model.bias), gradients, steps):
             s += g * g
             p += rate * g / np.sqrt(s)
@@ -141,17 +140,17 @@ def initial_model(examples: DataFrame) -> tuple[Model, int, int]:
 
 
 def trained(examples: DataFrame, model: Model) -> Model:
-    """Train on every batch of texts and average the parameters, weighted by tokens."""
+    """Train on every token of every batch of texts and average the parameters, weighted by tokens."""
     sent = examples.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, parts = sent.value, [np.zeros((3, 0), np.int64)]
+            start, parts = sent.value, [np.zeros((3, 0), np.int16)]
             own = Model(start.top, start.totals, start.context.copy(), start.target.copy(), start.bias.copy())
             for block in R.blocks(batch.column(0)):
                 codes, ending, bounds = tokens(block)
                 kind = own.classes(codes, ending)
-                parts.append(np.stack([*contexts(kind, bounds), kind])[:, ::EVERY])
+                parts.append(np.stack([*contexts(kind, bounds), kind]).astype(np.int16))
             examples = np.concatenate(parts, axis=1)
             n = examples.shape[1]
             train(own, *examples[:, np.random.default_rng(1).permutation(n)])

@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tallyspark.llm import language_model as M
+from tallyspark.llm import recurrence as R
 
 
 def test_counts_and_base_score_equal_a_plain_count(spark):
@@ -31,6 +33,16 @@ def test_next_word_probabilities_sum_to_one(spark):
     assert np.allclose(np.exp(model.log_chances).sum(axis=1), 1, atol=1e-4)
 
 
+def test_training_sees_every_token(spark):
+    words = "a b c d e f g h i j k l m n o".split()  # with the end mark 16 tokens, each sure after the two before it
+    docs = spark.createDataFrame([(" ".join(words),)] * 20_000, "text string")
+    model = M.trained(docs, M.initial_model(docs)[0])
+    codes, ending, bounds = M.tokens(next(iter(R.blocks(pa.array([" ".join(words)])))))
+    kind = model.classes(codes, ending)
+    two, one = M.contexts(kind, bounds)
+    assert np.exp(model.log_chances[two * len(model.bias) + one, kind]).min() > 0.5
+
+
 def test_held_out_texts_score_above_single_words(spark, data_dir):
     rows = [r for r in M.scored_texts(spark, os.path.join(data_dir, "sf0.1")).collect() if r.held_out]
     own, base, n = (sum(r[c] for r in rows) for c in ("score", "base_score", "n_tokens"))
