@@ -35,6 +35,7 @@ VECTOR = ["word_length", "symbols", "dup_lines", "repeats"]
 SPREAD = [0.15, 0.1, 0.1, 0.1]  # deviation of each part of the vector that is tolerated everywhere
 KEPT_SHARE = 0.75
 STEPS = 4
+SALTS = 64  # tasks that share the texts of one source when they meet its estimate
 FAR = 25.0  # squared distance beyond which a text is rejected: five standard deviations
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -135,6 +136,11 @@ def _quantile(value: str | Column, share: float) -> Column:
     return F.percentile(F.round(value, 2), share)
 
 
+def _beside(rows: DataFrame, groups: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Put each group's row beside all its texts; salted, so that no task has to take a large source alone."""
+    return rows.join(groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [*key, "salt"], how)
+
+
 def robust_estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     """Centre and inverse scatter of the most compact three quarters of each language and source."""
     group = ["lang", "source"]
@@ -143,17 +149,18 @@ def robust_estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     found = _estimates(middle.select(*group, F.lit(0).alias("start"), "centre", none.alias("scatter")).unionByName(
         _moments(vectors.withColumn("start", F.lit(1)))))
     for _ in range(steps):
-        near = vectors.join(found, group).withColumn("distance", F.log2(1 + _distance()))
+        near = _beside(vectors, found, group).withColumn("distance", F.log2(1 + _distance()))
         limit = near.groupBy(*group, "start").agg(_quantile("distance", KEPT_SHARE).alias("limit"))
-        found = _estimates(_moments(near.join(limit, [*group, "start"]).where(F.round("distance", 2) <= F.col("limit"))))
+        found = _estimates(_moments(_beside(near, limit, [*group, "start"]).where(F.round("distance", 2) <= F.col("limit"))))
     return found.groupBy(*group).agg(F.min_by(F.struct("centre", "inverse"), F.struct("size", "start")).alias("best")).select(
         *group, "best.*")
 
 
 def judge_quality(docs: DataFrame, far: float = FAR) -> DataFrame:
     """Every text with its counts, ``base_failed``, its squared ``distance`` from others like it, and ``kept``."""
-    rows = _with_vectors(statistics(docs)).checkpoint()
-    judged = rows.join(robust_estimates(rows.where(~base_failed())), ["lang", "source"], "left")
+    salt = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(SALTS)).cast("int")
+    rows = _with_vectors(statistics(docs)).withColumn("salt", salt).checkpoint()
+    judged = _beside(rows, robust_estimates(rows.where(~base_failed())), ["lang", "source"], "left")
     distance = F.coalesce(_distance(), F.lit(0.0))
     return judged.select("doc_id", "lang", "source", *COUNTS, base_failed().alias("base_failed"), distance.alias("distance"),
                          (~base_failed() & (distance <= far)).alias("kept"))
