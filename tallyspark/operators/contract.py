@@ -328,37 +328,6 @@ REQUIRED_COLUMNS = {
 }
 
 
-def schema_drift(columns: list[str], entity: str, strict: bool = True) -> list[tuple[str, str, str]]:
-    """Structure findings of a file's header: (column, finding, severity).
-
-    A missing required column is CRITICAL (the file halts); a missing optional one and,
-    in strict mode, an extra column are LOW.
-    """
-    expected = FEED_COLUMNS[entity]
-    found = []
-    for c in expected:
-        if c not in columns:
-            severe = c in REQUIRED_COLUMNS[entity]
-            found.append((c, "missing_required" if severe else "missing_optional", "CRITICAL" if severe else "LOW"))
-    if strict:
-        found += [(c, "extra_column", "LOW") for c in columns if c not in expected and c not in LINEAGE_COLUMNS]
-    return found
-
-
-def conform(lines: DataFrame, entity: str) -> DataFrame:
-    """Lineage and the feed's data columns in file order; missing ones as NULL text, extra ones dropped."""
-    return lines.select(*LINEAGE_COLUMNS, *[
-        F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in FEED_COLUMNS[entity]])
-
-
-def gate_all(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF) -> dict[str, DataFrame]:
-    """Gate all three feeds; sales are checked against the gated parent lines of their batch."""
-    c = customers(feeds["customers"], as_of)
-    p = products(feeds["products"])
-    s = sales(feeds["sales"], c.select("batch_ts", "customer_id"), p.select("batch_ts", "product_id"), as_of)
-    return {"customers": c, "products": p, "sales": s}
-
-
 def split(gated: DataFrame, entity: str) -> DataFrame:
     """Per line: lineage, canonical key and validity."""
     key = KEY_COLUMN[entity]

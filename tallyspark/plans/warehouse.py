@@ -12,7 +12,6 @@ copy of each sale and links it to the versions open after its batch.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.bands import age_group, stock_status
 from tallyspark.functions.text import md5_pipe
 from tallyspark.operators import contract, facts, scd2
-from tallyspark.session import AS_OF, scratch_root
+from tallyspark.session import AS_OF, written
 from tallyspark.sources.feeds import all_feed_lines
 
 CUSTOMER_ATTRS = ["first_name", "last_name", "email", "phone", "address", "city", "state", "country", "zip_code",
@@ -198,23 +197,6 @@ def _session_key(spark: SparkSession, root: str) -> tuple:
     return (spark.sparkContext.applicationId, id(spark), root.rstrip("/"))
 
 
-def written(spark: SparkSession, name: str = "warehouse") -> Callable[[DataFrame], DataFrame]:
-    """A stage cut that writes each stage as Parquet under a fresh folder of the shared scratch root.
-
-    One job per stage; the read-back gets Parquet statistics and column pruning, and
-    a lost executor only costs the tasks of the stage being written.
-    """
-    folder = f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    counter = iter(range(1_000_000))
-
-    def cut(df: DataFrame) -> DataFrame:
-        path = f"{folder}/stage{next(counter):02d}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    return cut
-
-
 def warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> Warehouse:
     """The warehouse built from the feeds under ``root``, materialised once per session."""
     key = _session_key(spark, root) + (as_of,)

@@ -106,15 +106,10 @@ def test_calendar(spark):
         0, True, 2026, 1, "Sunday")
 
 
-def test_schema_drift_and_hash_columns(spark):
+def test_hash_columns(spark):
     from pyspark.sql import functions as F
 
     from tallyspark.functions.text import hash_columns
-    from tallyspark.operators import contract
-
-    found = contract.schema_drift(["customer_id", "first_name", "email", "nickname"], "customers")
-    assert ("last_name", "missing_required", "CRITICAL") in found and ("phone", "missing_optional", "LOW") in found
-    assert ("nickname", "extra_column", "LOW") in found
     df = spark.createDataFrame([("a", None)], "x string, y string")
     got = df.select(hash_columns(["y", "x"]).alias("h")).first()["h"]
     import hashlib
