@@ -23,6 +23,17 @@ def is_number_sql(x: str) -> str:
     return f"({trim_ws_sql(x)} RLIKE {lit_sql(NUMBER_PATTERN)})"
 
 
+def _without_exponent(t: str) -> str:
+    """Number text with its digits moved by the exponent, if it has one. Beyond 80 places it is 0 or fits nowhere."""
+    part = lambda pattern: f"regexp_extract({t}, {lit_sql(pattern)}, 1)"
+    whole, fraction = part(r"^[+-]?([0-9]*)"), part(r"^[+-]?[0-9]*\.?([0-9]*)")
+    moved = f"greatest(-80, least(80, try_cast({part('[eE]([+-]?[0-9]+)$')} AS decimal(38,0))))"
+    point, digits = f"CAST(length({whole}) + {moved} AS int)", f"concat({whole}, {fraction})"
+    return (f"CASE WHEN {t} RLIKE '[eE]' THEN concat({part('^([+-]?)')}, CASE WHEN {point} <= 0 THEN "
+            f"concat('0.', repeat('0', -({point})), {digits}) ELSE concat(rpad(substring({digits}, 1, {point}), {point}, '0'), "
+            f"'.', substring({digits}, {point} + 1)) END) ELSE {t} END")
+
+
 def parse_decimal_sql(x: str, scale: int | None = None, precision: int = 38) -> str:
     """Value of numeric text, NULL when it is not a number or does not fit.
 
@@ -30,7 +41,7 @@ def parse_decimal_sql(x: str, scale: int | None = None, precision: int = 38) ->
     to fewer places gives what the full text would. With ``scale`` the value is rounded half up.
     """
     t = trim_ws_sql(x)
-    cut = f"regexp_replace({t}, {lit_sql(_SIGNED_DIGITS)}, '$1')"
+    cut = f"regexp_replace({_without_exponent(t)}, {lit_sql(_SIGNED_DIGITS)}, '$1')"
     wide = f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({cut} AS {_WIDE}) END"
     if scale is None:
         return wide

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import (parse_iso_date_or_datetime_sql, parse_iso_datetime_sql, parse_ymd_sql)
@@ -370,3 +371,49 @@ def gate_decision(gated: dict[str, DataFrame], feeds: dict[str, DataFrame]) -> D
 def loaded_batches(decision: DataFrame) -> DataFrame:
     """Complete batches whose verdict lets the load proceed (one row per batch_ts)."""
     return decision.where(F.col("batch_status") != "HALT").select("batch_ts").distinct()
+
+
+# Rules that compare columns, or whose name does not end with the column they blame.
+_BLAMED = {"type_uuid": {"customers": "customer_id", "products": "product_id"}, "registration_after_birth": "registration_date",
+           "cost_not_above_price": "cost_price", "total_matches_price_x_quantity": "total_amount"}
+REPORTED = 50  # violations that a report lists
+
+
+def violations(gated: DataFrame, entity: str) -> DataFrame:
+    """One row per line and column with a broken rule: HIGH if the line was rejected for it, else MEDIUM."""
+    columns = FEED_COLUMNS[entity]
+    named = {rule: c[entity] if isinstance(c, dict) else c for rule, c in _BLAMED.items() if isinstance(c, str) or entity in c}
+    other = f"regexp_extract(r, '_({'|'.join(columns)})$')"
+    column = "CASE " + " ".join(f"WHEN r = '{rule}' THEN '{c}'" for rule, c in named.items()) + f" ELSE {other} END"
+    doubtful = ", ".join(lit_sql(r.name) for r in _warning_rules(entity))
+    pick = lambda no: f"transform(filter(violated_rules, r -> r {no} IN ({doubtful})), r -> {column})"
+    place = "array_position(array(" + ", ".join(map(lit_sql, columns)) + "), column_name)"
+    lines = gated.where(F.size("violated_rules") > 0).selectExpr(
+        "batch_ts", "line_no", f"array_distinct({pick('NOT')}) AS high", f"array_distinct({pick('')}) AS medium")
+    return lines.selectExpr(
+        "batch_ts", "line_no", "inline(concat(transform(high, c -> struct(c AS column_name, 'HIGH' AS severity)), "
+        "transform(array_except(medium, high), c -> struct(c AS column_name, 'MEDIUM' AS severity))))").selectExpr(
+        f"{lit_sql(entity)} AS entity", "*", f"{place} AS place")
+
+
+def report(gated: dict[str, DataFrame], decision: DataFrame, reported: int = REPORTED) -> DataFrame:
+    """Per batch and entity: totals, and the first violations by line and column order."""
+    found = reduce(DataFrame.unionByName, [violations(gated[e], e) for e in ENTITIES])
+    first = Window.partitionBy("batch_ts", "entity").orderBy("line_no", "place")
+    details = found.withColumn("n", F.row_number().over(first)).where(F.col("n") <= reported).groupBy("batch_ts", "entity").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "place", "column_name", "severity"))).alias("details"))
+    totals = found.groupBy("batch_ts", "entity").agg(F.count("*").alias("total_violations"))
+    listed = F.transform("details", lambda d: F.struct(d["line_no"].alias("line_no"), d["column_name"].alias("column_name"),
+                                                       d["severity"].alias("severity")))
+    return decision.join(totals, ["batch_ts", "entity"], "left").join(details, ["batch_ts", "entity"], "left").select(
+        "batch_ts", "batch_status", "entity", F.col("total_lines").alias("total_rows"), F.col("valid_lines").alias("valid_rows"),
+        F.col("rejected_lines").alias("rejected_rows"), F.coalesce("total_violations", F.lit(0)).cast("bigint").alias("total_violations"),
+        F.coalesce(listed, F.array().cast("array<struct<line_no:bigint,column_name:string,severity:string>>")).alias("details"))
+
+
+def broken_rules(gated: dict[str, DataFrame]) -> DataFrame:
+    """Per batch, entity and rule: lines that broke it and how many of them were rejected."""
+    rows = [gated[e].select("batch_ts", F.lit(e).alias("entity"), "is_valid", F.explode("violated_rules").alias("rule_name"))
+            for e in ENTITIES]
+    return reduce(DataFrame.unionByName, rows).groupBy("batch_ts", "entity", "rule_name").agg(
+        F.count("*").alias("lines"), F.count_if(~F.col("is_valid")).alias("rejected_lines"))

@@ -127,24 +127,34 @@ ROW_RULES = {
 BATCH_RULE_COUNT = 2
 
 
+def held_back(decision: DataFrame) -> DataFrame:
+    """Verdicts under all-or-nothing publishing: an entity that halts sends all lines of its batch to quarantine."""
+    held = F.col("overall_status") == "FAIL"
+    instead = lambda column, value: F.when(held, value).otherwise(F.col(column))
+    return decision.withColumns({
+        "clean_rows": instead("clean_rows", F.lit(0)), "quarantined_rows": instead("quarantined_rows", F.col("total_rows")),
+        "pass_rate": instead("pass_rate", F.lit(0.0)), "entity_status": instead("entity_status", F.lit("FAIL")),
+        "halt_reason": F.when(held & ~F.col("batch_halted"), "another entity of the batch halted").otherwise(F.col("halt_reason")),
+        "batch_halted": held})
+
+
 def _num(c: str) -> str:
     t = trim_ws_sql(c)
     return f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({t} AS double) END"
 
 
 def _ts(c: str) -> str:
-    """Timestamp of ISO text with 'T' or a space, or of a bare date."""
+    """Timestamp of ISO text with 'T' or a space, or of a bare date; whatever follows the seconds or the date is ignored."""
     t = trim_ws_sql(c)
-    return (f"coalesce(try_to_timestamp(replace({t}, ' ', 'T'), \"yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]\"), "
-            f"CAST(try_to_date({t}, 'yyyy-M-d') AS timestamp))")
+    return (f"coalesce(try_to_timestamp(substring(replace({t}, ' ', 'T'), 1, 19), \"yyyy-M-d'T'H:m:s\"), "
+            f"CAST(try_to_date(substring({t}, 1, 10), 'yyyy-M-d') AS timestamp))")
 
 
 def _date(c: str) -> str:
-    """Date of text in any accepted shape: Y-m-d, ISO date-time, m/d/Y, d-m-Y or Y/m/d."""
-    t = trim_ws_sql(c)
+    """Date at the start of text in any accepted shape: Y-m-d, m/d/Y, d-m-Y or Y/m/d."""
+    t = f"substring({trim_ws_sql(c)}, 1, 10)"
     return (f"coalesce(CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$' THEN try_to_date({t}, 'yyyy-M-d') END, "
-            f"to_date(try_to_timestamp(replace({t}, ' ', 'T'), \"yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]\")), "
-            f"try_to_date({t}, 'M/d/yyyy'), try_to_date({t}, 'd-M-yyyy'), try_to_date({t}, 'yyyy/M/d'))")
+            f"to_date({_ts(c)}), try_to_date({t}, 'M/d/yyyy'), try_to_date({t}, 'd-M-yyyy'), try_to_date({t}, 'yyyy/M/d'))")
 
 
 def _expand(template: str) -> str:

@@ -17,25 +17,28 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from dataclasses import dataclass, field
-from typing import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.dates import stamp_time
-from tallyspark.operators import checks, contract, keys, scd2
+from tallyspark.functions.text import lit_sql
+from tallyspark.operators import contract, facts, keys, load_checks, scd2
 from tallyspark.plans import warehouse as W
 from tallyspark.session import AS_OF, scratch_root
-from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines
+from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, complete_batches
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_ts", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("customers_inserted", T.LongType()), T.StructField("customers_updated", T.LongType()),
     T.StructField("products_inserted", T.LongType()), T.StructField("products_updated", T.LongType()),
     T.StructField("sales_loaded", T.LongType()), T.StructField("sales_rejected", T.LongType()),
-    T.StructField("batch_order", T.StringType()), T.StructField("run_id", T.StringType()),
+    T.StructField("batch_order", T.StringType()), T.StructField("run_id", T.LongType()),
 ])
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 
@@ -50,28 +53,51 @@ class Store:
 
     root: str
 
-    def path(self, table: str, run_id: str) -> str:
+    def path(self, table: str, run_id: int) -> str:
         return f"{self.root.rstrip('/')}/{table}/run_id={run_id}"
 
     def table(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
 
-@dataclass
 class RunLog:
-    run_id: str
-    rows: list = field(default_factory=list)
+    """Steps of one run: when each began, how long it took, and how many records each batch had in it.
+
+    The log is written with the run's tables. If a step fails, it is written at once, with the error's text.
+    """
+
+    SCHEMA = ("batch_ts string, step string, status string, records bigint, started_at timestamp_ntz, "
+              "seconds decimal(10,2), error_message string")
+
+    def __init__(self, spark: SparkSession, path: str, batches: list[str]):
+        self.spark, self.path, self.batches, self.rows = spark, path, batches, []
+
+    @contextmanager
+    def step(self, name: str) -> Iterator[dict[str, int]]:
+        """Time a step; the caller puts the records of each batch that takes part into the dictionary."""
+        records, began, clock = {}, utc_now(), time.perf_counter()
+        seconds = lambda: Decimal(f"{time.perf_counter() - clock:.2f}")
+        try:
+            yield records
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+            self.rows += [(b, name, "failed", None, began, seconds(), error) for b in self.batches]
+            self.write()
+            raise
+        self.rows += [(b, name, "success", n, began, seconds(), None) for b, n in records.items()]
+
+    def write(self) -> None:
+        self.spark.createDataFrame(self.rows, self.SCHEMA).write.mode("append").parquet(self.path)
 
-    def step(self, name: str, started: float, processed: int | None = None, inserted: int | None = None,
-             updated: int | None = None, rejected: int | None = None, status: str = "success") -> None:
-        self.rows.append((self.run_id, name, status, processed, inserted, updated, rejected,
-                          round(time.perf_counter() - started, 2), dt.datetime.now(dt.UTC).replace(tzinfo=None)))
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+
+def _read(spark: SparkSession, path: str, schema: str | None = None, kind: str = "parquet") -> DataFrame | None:
     try:
         reader = spark.read.option("basePath", path)
-        return reader.schema(schema).parquet(path) if schema else reader.parquet(path)
+        return (reader.schema(schema) if schema else reader).format(kind).load(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -89,20 +115,16 @@ def ledger(spark: SparkSession, store: Store) -> DataFrame:
 
 def committed(spark: SparkSession, store: Store, table: str) -> DataFrame | None:
     """Rows of ``table`` written by runs that committed at least one ledger row."""
-    df = _read(spark, store.table(table))
-    if df is None:
-        return None
-    runs = ledger(spark, store).select("run_id").distinct()
-    return df.join(runs, "run_id", "left_semi")
+    commits = _read(spark, store.table("ledger"))
+    df = None if commits is None else _read(spark, store.table(table))
+    return None if df is None else df.join(commits.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def latest_snapshot(spark: SparkSession, store: Store, table: str) -> DataFrame | None:
     """The dimension snapshot of the last committed run that wrote one."""
-    df = _read(spark, store.table(table))
-    if df is None:
-        return None
     commits = _read(spark, store.table("ledger"))
-    if commits is None:
+    df = None if commits is None else _read(spark, store.table(table))
+    if df is None:
         return None
     runs = commits.groupBy("run_id").agg(F.max("committed_at").alias("_last"))
     with_snap = df.select("run_id").distinct().join(runs, "run_id")
@@ -151,15 +173,6 @@ def merge_history(previous: DataFrame | None, appearances: DataFrame, key: str)
         new_versions, allowMissingColumns=True)
 
 
-def _version_counts(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per batch of the run: versions it opened and versions it closed, read from the written history."""
-    times = batches.select("batch_ts", stamp_time("batch_ts").alias("_t"))
-    opened = history.groupBy(F.col("opened_batch_ts").alias("batch_ts")).agg(F.count(F.lit(1)).alias("inserted"))
-    closed = history.join(times, history["expiration_date"] == times["_t"], "inner").groupBy(
-        times["batch_ts"]).agg(F.count(F.lit(1)).alias("updated"))
-    return times.select("batch_ts").join(opened, "batch_ts", "left").join(closed, "batch_ts", "left")
-
-
 def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: list[str],
                cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Surrogate keys for rows that lack one: previous maximum + position in ``order``."""
@@ -173,160 +186,166 @@ def _with_keys(df: DataFrame, previous: DataFrame | None, key_col: str, order: l
     return df.where(F.col(key_col).isNotNull()).unionByName(ranked)
 
 
-def _write_read(spark: SparkSession, df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Append ``df`` under ``path`` and read it back with its own schema (an empty result stays readable)."""
-    writer = df.write.mode("append")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def time_lit(time: dt.datetime) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(sep=' ')}'")
+
+
+def _write(df: DataFrame, path: str, counts: dict[str, str], partition: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Append ``df`` under ``path``; the table as written, and for each name in ``counts`` the rows that met its condition.
+
+    Rows are counted while they are written.
+    """
+    seen = Observation()
+    observed = df.observe(seen, F.count("*").alias("rows"), *[F.count_if(F.expr(condition)).alias(f"c{i}") for i, condition in enumerate(counts.values())])
+    writer = observed.write.mode("append")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    found = seen.get
+    # An empty result stays readable with its own schema.
+    return df.sparkSession.read.schema(df.schema).parquet(path), {name: found.get(f"c{i}") or 0 for i, name in enumerate(counts)}
+
+
+def _per_batch(batches: list[str], column: str = "batch_ts") -> dict[str, str]:
+    return {b: f"{column} = {lit_sql(b)}" for b in batches}
 
 
 def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_of: dt.datetime = AS_OF,
              max_batches: int = 50, batch_order: DataFrame | None = None,
              stop_before: str | None = None) -> int:
     """Load the next pending complete batches; returns how many batches were committed (0 when none)."""
-    run_id = uuid.uuid4().hex
-    log = RunLog(run_id)
-    loaded_at = F.expr(f"TIMESTAMP_NTZ '{dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=' ')}'")
+    run_id, loaded_at = time.time_ns(), utc_now()
 
     def checkpoint(step: str) -> None:
         if stop_before == step:
             raise LoadInterrupted(step)
 
     done = ledger(spark, store).select("batch_ts")
-    complete = feeds["customers"].select("batch_ts").distinct().join(
-        feeds["products"].select("batch_ts").distinct(), "batch_ts").join(
-        feeds["sales"].select("batch_ts").distinct(), "batch_ts")
-    pending = complete.join(done, "batch_ts", "left_anti")
+    pending = complete_batches(feeds).join(done, "batch_ts", "left_anti")
     if batch_order is None:
         pending = pending.withColumn("batch_order", F.col("batch_ts"))
     else:
         pending = pending.join(batch_order, "batch_ts")
-    chosen = [r["batch_ts"] for r in pending.orderBy("batch_order", "batch_ts").limit(max_batches).collect()]
+    chosen = [tuple(r) for r in pending.select("batch_ts", "batch_order").orderBy("batch_order", "batch_ts").limit(max_batches).collect()]
     if not chosen:
         return 0
-    order = pending.where(F.col("batch_ts").isin(chosen)).select("batch_ts", "batch_order")
-    batch = {e: feeds[e].where(F.col("batch_ts").isin(chosen)) for e in ENTITIES}
+    stamps = [b for b, _ in chosen]
+    order = spark.createDataFrame(chosen, "batch_ts string, batch_order string")
+    batch = {e: feeds[e].where(F.col("batch_ts").isin(stamps)) for e in ENTITIES}
+    log = RunLog(spark, store.path("run_log", run_id), stamps)
 
-    started = time.perf_counter()
     cut = W.written(spark, f"load-{run_id}")
-    gc, gp = W.together(lambda: cut(contract.customers(batch["customers"], as_of, cut=cut)),
-                        lambda: cut(contract.products(batch["products"], cut=cut)))
-    gs = cut(contract.sales(batch["sales"], gc.select("batch_ts", "customer_id"),
-                            gp.select("batch_ts", "product_id"), as_of))
-    gated = {"customers": gc, "products": gp, "sales": gs}
-    decision = cut(contract.gate_decision(gated, batch))
-    log.step("contract_gate", started, processed=sum(g.count() for g in gated.values()))
-
-    checkpoint("audit")
-    started = time.perf_counter()
-    def rejections(entity: str):
-        def write() -> None:
-            raw = F.struct(*[F.col(f"raw_{c}").alias(c) for c in FEED_COLUMNS[entity]])
-            # One folder per entity, so the concurrent writes never share a commit directory.
-            gated[entity].where(~F.col("is_valid")).select(
-                "batch_ts", "source_file", "line_no",
-                F.to_json(raw, {"ignoreNullFields": "false"}).alias("source_data"), "rejection_reasons",
-                "violated_rules", loaded_at.alias("rejected_at"),
-            ).write.mode("append").parquet(f"{store.path('rejections', run_id)}/entity={entity}")
-        return write
-
-    W.together(
-        *[rejections(e) for e in ENTITIES],
-        lambda: decision.write.mode("append").parquet(store.path("validation_runs", run_id)),
-        lambda: decision.groupBy("batch_ts").agg(F.first("batch_status").alias("batch_status"), F.collect_list(
-            F.struct("entity", "total_lines", "valid_lines", "rejected_lines", "rejection_pct",
-                     "entity_halted")).alias("entities")).write.mode("append").json(store.path("reports", run_id)),
-    )
-    log.step("audit", started)
+    with log.step("validate_before_load") as records:
+        gc, gp = W.together(lambda: cut(contract.customers(batch["customers"], as_of, cut=cut)),
+                            lambda: cut(contract.products(batch["products"], cut=cut)))
+        gs = cut(contract.sales(batch["sales"], gc.select("batch_ts", "customer_id"),
+                                gp.select("batch_ts", "product_id"), as_of))
+        gated = {"customers": gc, "products": gp, "sales": gs}
+        decision = cut(contract.gate_decision(gated, batch))
+        verdicts = decision.collect()  # three rows a batch
+        for row in verdicts:
+            records[row.batch_ts] = records.get(row.batch_ts, 0) + row.total_lines
+        checkpoint("audit")
+        W.together(*_audit_writes(gated, decision, store, run_id, loaded_at))
+    loaded = sorted({r.batch_ts for r in verdicts if r.batch_status != "HALT"})
+    in_run = order.where(F.col("batch_ts").isin(loaded))
+    counts = _load(spark, store, run_id, log, {e: gated[e].where("is_valid").join(in_run, "batch_ts") for e in ENTITIES},
+                   in_run, loaded, loaded_at, cut, checkpoint) if loaded else [{}] * 5
 
-    loaded = decision.where("batch_status != 'HALT'").select("batch_ts").distinct().join(order, "batch_ts")
+    checkpoint("ledger")
+    log.write()
+    rejected = {r.batch_ts: r.rejected_lines for r in verdicts if r.entity == "sales"}
+    rows = [(b, "LOADED" if b in loaded else "HALTED", *[c.get(b, 0) for c in (*counts, rejected)], o, utc_now()) for b, o in chosen]
+    spark.createDataFrame(rows, T.StructType([*LEDGER_SCHEMA.fields[:-1], T.StructField("committed_at", T.TimestampNTZType())])
+                          ).coalesce(1).write.mode("append").parquet(store.path("ledger", run_id))
+    return len(chosen)
 
-    checkpoint("staging")
-    started = time.perf_counter()
-    staged = {e: gated[e].where("is_valid").join(loaded, "batch_ts") for e in ENTITIES}
 
-    def stage(entity: str):
-        def write() -> None:
-            s = staged[entity]
-            s.drop(*[c for c in s.columns if c.startswith("raw_")], "violated_rules", "rejection_reasons",
-                   "is_valid").withColumnRenamed(contract.KEY_COLUMN[entity], "source_id").withColumn(
-                "loaded_at", loaded_at).write.mode("append").partitionBy("batch_ts").parquet(
-                store.path(f"staging_{entity}", run_id))
-        return write
+def _load(spark: SparkSession, store: Store, run_id: int, log: RunLog, valid: dict[str, DataFrame], in_run: DataFrame,
+          loaded: list[str], loaded_at: dt.datetime, cut: Callable, checkpoint: Callable[[str], None]) -> list[dict[str, int]]:
+    """Stage the valid lines of the batches ``loaded``, update both dimensions and the fact, and check the result.
 
-    W.together(*[stage(e) for e in ENTITIES])
-    log.step("staging", started)
+    Returns for each batch the customer versions opened and closed, the product versions opened and closed, and new sales.
+    """
+    checkpoint("staging")
+    with log.step("load_to_staging") as records:
+        written = W.together(*[
+            lambda e=e: _write(_staging_lines(valid[e], e, loaded_at), store.path(f"staging_{e}", run_id), _per_batch(loaded), "batch_ts")
+            for e in ENTITIES])
+        staged = {e: lines for e, (lines, _) in zip(ENTITIES, written)}
+        records.update({b: sum(counts[b] for _, counts in written) for b in loaded})
 
     checkpoint("dimensions")
-    started = time.perf_counter()
-    prev_c = latest_snapshot(spark, store, "customer_history")
-    prev_p = latest_snapshot(spark, store, "product_history")
-    ch = merge_history(prev_c, W.customer_appearances(staged["customers"]), "customer_id")
-    ph = merge_history(prev_p, W.product_appearances(staged["products"]), "product_id")
-    ch = W.customer_history_derived(ch)
-    ph = W.product_history_derived(ph)
-    ch = _with_keys(ch, prev_c, "customer_key", ["batch_order", "customer_id", "version"], cut)
-    ph = _with_keys(ph, prev_p, "product_key", ["batch_order", "product_id", "version"], cut)
-    ch, ph = W.together(lambda: _write_read(spark, ch, store.path("customer_history", run_id)),
-                        lambda: _write_read(spark, ph, store.path("product_history", run_id)))
-    c_counts = _version_counts(ch, order)
-    p_counts = _version_counts(ph, order)
-    log.step("dimensions", started)
+
+    def transform(table: str, key: str, surrogate: str, appearances: DataFrame, derived: Callable) -> tuple[DataFrame, dict, dict]:
+        with log.step(f"transform_{table.split('_')[0]}s") as records:
+            previous = latest_snapshot(spark, store, table)
+            history = derived(merge_history(previous, appearances, key))
+            history = _with_keys(history, previous, surrogate, ["batch_order", key, "version"], cut)
+            closed = {f"closed {b}": f"expiration_date = to_timestamp_ntz({lit_sql(b)}, 'yyyyMMdd_HHmmss')" for b in loaded}
+            history, counts = _write(history, store.path(table, run_id), _per_batch(loaded, "opened_batch_ts") | closed)
+            records.update({b: counts[b] for b in loaded})
+            return history, dict(records), {b: counts[f"closed {b}"] for b in loaded}
+
+    (ch, c_new, c_closed), (ph, p_new, p_closed) = W.together(
+        lambda: transform("customer_history", "customer_id", "customer_key", W.customer_appearances(valid["customers"]),
+                          W.customer_history_derived),
+        lambda: transform("product_history", "product_id", "product_key", W.product_appearances(valid["products"]),
+                          W.product_history_derived))
 
     checkpoint("fact")
-    started = time.perf_counter()
-    known = committed(spark, store, "fact_sales")
-    new_lines = staged["sales"]
-    if known is not None:
-        # Probe the loaded keys with the run's keys: the fact is scanned for one column and only the few
-        # keys seen before come back.
-        seen = known.select("sale_id").join(new_lines.select("sale_id").distinct(), "sale_id", "left_semi")
-        new_lines = new_lines.join(seen, "sale_id", "left_anti")
-    fact = W.fact_sales(new_lines, ch, ph)
-    fact = _with_keys(fact, known, "sale_key", ["batch_order", "line_no"], cut)
-    fact = _write_read(spark, fact, store.path("fact_sales", run_id), "batch_ts")
-    log.step("fact", started)
+    with log.step("transform_sales") as records:
+        known = committed(spark, store, "fact_sales")
+        new_lines = valid["sales"]
+        if known is not None:
+            # Probe the loaded keys with the run's keys: the fact is scanned for one column and only the few
+            # keys seen before come back.
+            seen = known.select("sale_id").join(new_lines.select("sale_id").distinct(), "sale_id", "left_semi")
+            new_lines = new_lines.join(seen, "sale_id", "left_anti")
+        fact = _with_keys(W.fact_sales(new_lines, ch, ph), known, "sale_key", ["batch_order", "line_no"], cut)
+        fact, sales_loaded = _write(fact, store.path("fact_sales", run_id), _per_batch(loaded), "batch_ts")
+        records.update(sales_loaded)
+        days = fact.agg(F.min(F.to_date("sale_date")).alias("first"), F.max(F.to_date("sale_date")).alias("last"))
+        calendar, _ = _write(W.widened_calendar(spark, days, latest_snapshot(spark, store, "dim_date")), store.path("dim_date", run_id), {})
 
     checkpoint("checks")
-    started = time.perf_counter()
-    all_fact = fact if known is None else known.drop("run_id").unionByName(fact, allowMissingColumns=True)
-    results = checks.scd2_current_rows(ch, ph).select(
-        F.concat(F.lit("scd2_"), "dimension").alias("check_name"), "passed").unionByName(
-        checks.fact_links(all_fact, ch, ph).select(F.concat(F.lit("links_"), "link").alias("check_name"), "passed"))
-    results.withColumn("checked_at", loaded_at).write.mode("append").parquet(store.path("checks", run_id))
-    log.step("checks", started)
-
-    checkpoint("ledger")
-    per_batch = fact.groupBy("batch_ts").agg(F.count(F.lit(1)).alias("sales_loaded"))
-    rejected = decision.where("entity = 'sales'").select("batch_ts", F.col("rejected_lines").alias(
-        "sales_rejected"))
-    statuses = decision.select("batch_ts", "batch_status").distinct()
-    rows = (
-        statuses.join(order, "batch_ts")
-        .join(c_counts.select("batch_ts", F.col("inserted").alias("customers_inserted"),
-                              F.col("updated").alias("customers_updated")), "batch_ts", "left")
-        .join(p_counts.select("batch_ts", F.col("inserted").alias("products_inserted"),
-                              F.col("updated").alias("products_updated")), "batch_ts", "left")
-        .join(per_batch, "batch_ts", "left").join(rejected, "batch_ts", "left")
-    )
-    halted = F.col("batch_status") == "HALT"
-    ledger_rows = rows.select(
-        "batch_ts", F.when(halted, "HALTED").otherwise("LOADED").alias("status"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in (
-            "customers_inserted", "customers_updated", "products_inserted", "products_updated", "sales_loaded",
-            "sales_rejected")],
-        "batch_order", F.lit(run_id).alias("run_id"),
-    )
-    spark.createDataFrame(log.rows, "run_id string, step string, status string, records_processed long, "
-                          "records_inserted long, records_updated long, records_rejected long, "
-                          "execution_time_seconds double, created_at timestamp_ntz").write.mode("append").parquet(
-        store.path("run_log", run_id))
-    committed_at = dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(sep=" ")
-    ledger_rows.withColumn("committed_at", F.expr(f"TIMESTAMP_NTZ '{committed_at}'")).drop(
-        "run_id").write.mode("append").parquet(store.path("ledger", run_id))
-    return len(chosen)
+    with log.step("run_quality_checks") as records:
+        sale_ids = fact.select("sale_id") if known is None else known.select("sale_id").unionByName(fact.select("sale_id"))
+        results = cut(load_checks.run(in_run, staged, fact, sale_ids, ch, ph, calendar, loaded_at, utc_now(),
+                                      committed(spark, store, "checks")))
+        results.write.mode("append").parquet(store.path("checks", run_id))
+        load_checks.pass_rates(results).write.mode("append").parquet(store.path("check_rates", run_id))
+        records.update({r.batch_ts: r["count"] for r in results.groupBy("batch_ts").count().collect()})
+    return [c_new, c_closed, p_new, p_closed, sales_loaded]
+
+
+def _audit_writes(gated: dict[str, DataFrame], decision: DataFrame, store: Store, run_id: int, loaded_at: dt.datetime) -> list[Callable]:
+    """Writers of the rejected lines, verdicts, broken rules and reports; each entity has a folder, so none shares a commit."""
+
+    def rejections(entity: str) -> None:
+        raw = F.struct(*[F.col(f"raw_{c}").alias(c) for c in FEED_COLUMNS[entity]])
+        gated[entity].where(~F.col("is_valid")).select(
+            "batch_ts", "source_file", "line_no",
+            F.to_json(raw, {"ignoreNullFields": "false"}).alias("source_data"), "rejection_reasons",
+            "violated_rules", time_lit(loaded_at).alias("rejected_at"),
+        ).write.mode("append").parquet(f"{store.path('rejections', run_id)}/entity={entity}")
+
+    def reports() -> None:
+        report = contract.report(gated, decision)
+        report.groupBy("batch_ts", "batch_status").agg(F.collect_list(F.struct(
+            *[c for c in report.columns if c not in ("batch_ts", "batch_status")])).alias("entities")).write.mode(
+            "append").json(store.path("reports", run_id))
+
+    return [*[lambda e=e: rejections(e) for e in ENTITIES], reports,
+            lambda: decision.write.mode("append").parquet(store.path("validation_runs", run_id)),
+            lambda: contract.broken_rules(gated).write.mode("append").parquet(store.path("broken_rules", run_id))]
+
+
+def _staging_lines(valid: DataFrame, entity: str, loaded_at: dt.datetime) -> DataFrame:
+    """Typed values of valid lines with their source, change hash (worked out where none was supplied) and load time."""
+    hashed = {"customers": W.customer_hash, "products": W.product_hash, "sales": facts.sale_row_hash}[entity]()
+    dropped = [c for c in valid.columns if c.startswith("raw_")] + ["violated_rules", "rejection_reasons", "is_valid"]
+    lines = valid.withColumn("row_hash", hashed).drop(*dropped)
+    return lines.withColumnRenamed(contract.KEY_COLUMN[entity], "source_id").withColumn(
+        "loaded_at", time_lit(loaded_at))
 
 
 def load_all(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_of: dt.datetime = AS_OF,
@@ -344,9 +363,45 @@ def warehouse_tables(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
         "customer_history": latest_snapshot(spark, store, "customer_history"),
         "product_history": latest_snapshot(spark, store, "product_history"),
         "fact_sales": fact.drop("run_id") if fact is not None else None,
+        "dim_date": latest_snapshot(spark, store, "dim_date"),
     }
 
 
+def staged_lines(spark: SparkSession, store: Store, entity: str) -> DataFrame | None:
+    """Staged lines of loaded batches, one copy of each batch however often it was started."""
+    return committed(spark, store, f"staging_{entity}")
+
+
+def run_history(spark: SparkSession, store: Store) -> DataFrame:
+    """Every step of every run with its times; ``outcome`` is the batch's, and null for a run that did not end."""
+    outcome = ledger(spark, store).select("run_id", "batch_ts", F.col("status").alias("outcome"))
+    return _read(spark, store.table("run_log")).join(outcome, ["run_id", "batch_ts"], "left")
+
+
+REPORT_SCHEMA = ("batch_ts string, batch_status string, entities array<struct<entity string, total_rows bigint, valid_rows bigint, "
+                 "rejected_rows bigint, total_violations bigint, details array<struct<line_no bigint, column_name string, severity string>>>>, run_id bigint")
+
+
+def stored_reports(spark: SparkSession, store: Store) -> DataFrame:
+    """The contract gate's reports as stored, one row per batch and entity."""
+    reports = _read(spark, store.table("reports"), REPORT_SCHEMA, "json")
+    runs = ledger(spark, store).select("run_id", "batch_ts")
+    return reports.join(runs, ["run_id", "batch_ts"], "left_semi").select("batch_ts", F.inline("entities"))
+
+
+_STORES: dict[tuple, Store] = {}
+
+
+def loaded(spark: SparkSession, root: str) -> Store:
+    """The warehouse into which the feeds under ``root`` are loaded, on its first use in a session."""
+    key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"))
+    if key not in _STORES:
+        store = Store(f"{scratch_root(spark).rstrip('/')}/loaded-{uuid.uuid4().hex}")
+        load_all(spark, all_feed_lines(spark, root), store)
+        _STORES[key] = store
+    return _STORES[key]
+
+
 def batch_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Load every complete batch of the feeds under ``root`` into a fresh warehouse folder; the batch ledger."""
     store = Store(f"{scratch_root(spark).rstrip('/')}/batch-load-{uuid.uuid4().hex}")
@@ -366,3 +421,36 @@ def load_restart_job(spark: SparkSession, root: str) -> DataFrame:
     except LoadInterrupted:
         pass
     return load_all(spark, feeds, store).select("batch_ts", "status")
+
+
+def load_ledger_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Steps of the load of the feeds under ``root``: batch, run, records, start and duration, from the loader's own log."""
+    return run_history(spark, loaded(spark, root)).where("outcome IS NOT NULL").select(
+        "batch_ts", "step", "run_id", "outcome", "records", "started_at", "seconds")
+
+
+def load_check_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded batch: how many checks ran and failed, and what the checks that lines can fail have found."""
+    found = lambda name: F.max(F.when(F.col("check_name") == name, F.col("actual_result"))).cast("bigint")
+    return committed(spark, loaded(spark, root), "checks").groupBy("batch_ts").agg(
+        F.count("*").cast("int").alias("checks_run"), F.count_if(~F.col("is_passed")).cast("int").alias("checks_failed"),
+        found("staged_customer_email_form").alias("invalid_emails"), found("staged_sale_customer_known").alias("sales_without_customer"),
+        found("staged_sale_product_known").alias("sales_without_product"))
+
+
+def quality_check_suite_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every check of every loaded batch with its results, then the pass rate of each suite and of both (``all``)."""
+    store = loaded(spark, root)
+    checks = committed(spark, store, "checks").select(
+        "batch_ts", "suite", "check_name", "table_name", "check_type", "expected_result",
+        F.col("actual_result").cast("string").alias("actual_result"), "is_passed")
+    rates = committed(spark, store, "check_rates").select(
+        "batch_ts", "suite", F.lit("pass_rate").alias("check_name"), F.lit(None).cast("string").alias("table_name"),
+        F.lit("summary").alias("check_type"), F.lit("= 100").alias("expected_result"),
+        F.col("pass_rate").cast("string").alias("actual_result"), (F.col("checks_run") == F.col("checks_passed")).alias("is_passed"))
+    return checks.unionByName(rates)
+
+
+def contract_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored report of the contract gate: totals and the first violations per batch and entity."""
+    return stored_reports(spark, loaded(spark, root))

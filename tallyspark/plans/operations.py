@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import hours_between, stamp_date, stamp_time
 from tallyspark.functions.text import canonical_uuid
 from tallyspark.operators import checks, contract, facts, profile, rules
-from tallyspark.plans.warehouse import Warehouse, warehouse
+from tallyspark.plans import load
+from tallyspark.plans.warehouse import (CUSTOMER_HISTORY_COLUMNS, FACT_COLUMNS, PRODUCT_HISTORY_COLUMNS, Warehouse,
+                                        warehouse)
 from tallyspark.session import AS_OF
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, row_reviews, run_log
 
@@ -126,18 +128,6 @@ def late_arrivals(feeds: dict[str, DataFrame], hours: float = 6) -> DataFrame:
     return out
 
 
-def contract_violations(wh: Warehouse) -> DataFrame:
-    """Per batch, entity and rule of the contract gate: lines that broke it and how many of them were rejected."""
-    out = None
-    for entity in ENTITIES:
-        v = wh.gated[entity].select("batch_ts", "is_valid", F.explode("violated_rules").alias("rule_name"))
-        g = v.groupBy("batch_ts", "rule_name").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("is_valid")).alias("rejected_lines"))
-        g = g.select("batch_ts", F.lit(entity).alias("entity"), "rule_name", "lines", "rejected_lines")
-        out = g if out is None else out.unionByName(g)
-    return out
-
-
 def contract_warnings(wh: Warehouse) -> DataFrame:
     """Doubtful values of lines that the contract gate accepts, in complete batches."""
     complete = wh.decision.select("batch_ts").distinct()
@@ -185,31 +175,29 @@ contract_split_sales_job = _split_job("sales")
 
 
 def contract_gate_job(spark: SparkSession, root: str) -> DataFrame:
-    """Gate decision per complete batch and entity."""
-    return warehouse(spark, root).decision
+    """Gate decision per complete batch and entity, as the load recorded it."""
+    return load.committed(spark, load.loaded(spark, root), "validation_runs").drop("run_id")
 
 
 def customer_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 customer dimension after loading every batch."""
-    from tallyspark.plans.warehouse import CUSTOMER_HISTORY_COLUMNS
-    return warehouse(spark, root).customer_history.select(*CUSTOMER_HISTORY_COLUMNS)
+    return load.latest_snapshot(spark, load.loaded(spark, root), "customer_history").select(*CUSTOMER_HISTORY_COLUMNS)
 
 
 def product_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 product dimension after loading every batch."""
-    from tallyspark.plans.warehouse import PRODUCT_HISTORY_COLUMNS
-    return warehouse(spark, root).product_history.select(*PRODUCT_HISTORY_COLUMNS)
+    return load.latest_snapshot(spark, load.loaded(spark, root), "product_history").select(*PRODUCT_HISTORY_COLUMNS)
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Idempotent sales fact after loading every batch."""
-    from tallyspark.plans.warehouse import FACT_COLUMNS
-    return warehouse(spark, root).fact_sales.select(*FACT_COLUMNS)
+    return load.committed(spark, load.loaded(spark, root), "fact_sales").select(*FACT_COLUMNS)
 
 
 def rejection_log_job(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows of the contract gate, one per rejected line."""
-    return rejected_lines(warehouse(spark, root))
+    """Audit rows that the load appended, one per rejected line."""
+    return load.committed(spark, load.loaded(spark, root), "rejections").select(
+        "entity", "batch_ts", "source_file", "line_no", "source_data", "rejection_reasons", "violated_rules")
 
 
 def review_queue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +237,7 @@ def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def contract_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Contract-gate rule counts per batch and entity."""
-    return contract_violations(warehouse(spark, root))
+    return contract.broken_rules(warehouse(spark, root).gated)
 
 
 def contract_warnings_job(spark: SparkSession, root: str) -> DataFrame:

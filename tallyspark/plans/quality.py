@@ -1,4 +1,4 @@
-"""Quality jobs: the rules gate with its outputs, its daily trend, the quarantine, check suites and the flow census."""
+"""Quality jobs: the rules gate with its outputs, its daily trend, the quarantine and the flow census."""
 
 from __future__ import annotations
 
@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import stamp_date
-from tallyspark.functions.text import UUID_ANY_PATTERN
 from tallyspark.operators import rules_gate
 from tallyspark.plans import views
 from tallyspark.plans.operations import latest_reviews
-from tallyspark.plans.warehouse import Warehouse, calendar_for, warehouse
+from tallyspark.plans.warehouse import Warehouse, warehouse
 from tallyspark.session import AS_OF, scratch_root
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, landing_objects, row_reviews
 
@@ -33,7 +32,7 @@ def ingestion_gate(spark: SparkSession, feeds: dict[str, DataFrame], out: str |
         lines = {e: spark.read.parquet(f"{out}/evaluated/{e}") for e in ENTITIES}
     decision = rules_gate.summary(feeds, lines)
     if all_or_nothing:
-        decision = decision.withColumn("clean_rows", F.when(F.col("overall_status") == "FAIL", 0).otherwise(F.col("clean_rows")))
+        decision = rules_gate.held_back(decision)
     if out:
         decision.write.parquet(f"{out}/verdicts")
         decision = spark.read.parquet(f"{out}/verdicts")
@@ -95,145 +94,6 @@ def quarantine_summary(spark: SparkSession, feeds: dict[str, DataFrame], reviews
                                                                    "discarded")], "earliest", "latest")
 
 
-def _check(suite: str, name: str, table: str, kind: str, observed, passed) -> F.Column:
-    return F.struct(F.lit(suite).alias("suite"), F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
-                    F.lit(kind).alias("check_type"), observed.cast("string").alias("actual_result"),
-                    passed.alias("is_passed"))
-
-
-def staging_checks(wh: Warehouse) -> DataFrame:
-    """Checks over the staged valid lines of loaded batches, one aggregate per table."""
-    rows = []
-    for entity, key, extra in (
-        ("customers", "customer_id", []), ("products", "product_id", ["unit_price", "cost_price"]),
-        ("sales", "sale_id", ["quantity", "unit_price", "total_amount"]),
-    ):
-        s = wh.gated[entity].where("is_valid").join(wh.loaded, "batch_ts")
-        table = f"staging_{entity}"
-        checks = [
-            _check("staging", f"{table}_not_empty", table, "row_count", F.count(F.lit(1)), F.count(F.lit(1)) >= 1),
-            _check("staging", f"{table}_{key}_not_null", table, "null_check", F.count_if(F.col(key).isNull()),
-                   F.count_if(F.col(key).isNull()) == 0),
-            _check("staging", f"{table}_{key}_uuid", table, "uuid_check",
-                   F.count_if(F.col(key).isNotNull() & ~F.col(key).rlike(UUID_ANY_PATTERN)),
-                   F.count_if(F.col(key).isNotNull() & ~F.col(key).rlike(UUID_ANY_PATTERN)) == 0),
-            _check("staging", f"{table}_{key}_unique_per_batch", table, "unique_check",
-                   F.count(key) - F.count_distinct("batch_ts", key), F.count(key) == F.count_distinct("batch_ts", key)),
-        ]
-        if entity == "customers":
-            bad_email = F.count_if(~F.col("email").rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+$"))
-            checks.append(_check("staging", "staging_customers_email_format", table, "format_check", bad_email,
-                                 bad_email == 0))
-            long = F.count_if(F.length("email") > 255)
-            checks.append(_check("staging", "staging_customers_email_length", table, "schema_compliance", long,
-                                 long == 0))
-        for c in extra:
-            bad = F.count_if(F.col(c) <= 0)
-            checks.append(_check("staging", f"{table}_{c}_positive", table, "range_check", bad, bad == 0))
-        if entity == "products":
-            big = F.count_if(F.col("unit_price") > 9999999999.99)
-            checks.append(_check("staging", "staging_products_price_compliance", table, "schema_compliance", big,
-                                 big == 0))
-        if entity == "sales":
-            for ref in ("customer_id", "product_id"):
-                uuid_bad = F.count_if(F.col(ref).isNotNull() & ~F.col(ref).rlike(UUID_ANY_PATTERN))
-                checks.append(_check("staging", f"{table}_{ref}_uuid", table, "uuid_check", uuid_bad, uuid_bad == 0))
-        hashes = F.count("row_hash") / F.count(F.lit(1))
-        checks.append(_check("staging", f"{table}_hash_completeness", table, "completeness",
-                             F.round(hashes * 100, 2), F.coalesce(hashes >= 0, F.lit(False))))
-        rows.append(s.agg(F.array(*checks).alias("c")).select(F.inline("c")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def warehouse_checks(wh: Warehouse, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Checks over the loaded dimensions and fact."""
-    from tallyspark.operators import checks as C
-    parts = [
-        C.scd2_current_rows(wh.customer_history, wh.product_history).select(
-            F.lit("warehouse").alias("suite"), F.concat(F.lit("scd2_single_current_"), "dimension").alias(
-                "check_name"), F.col("dimension").alias("table_name"), F.lit("scd2_check").alias("check_type"),
-            F.col("bad_keys").cast("string").alias("actual_result"), F.col("passed").alias("is_passed")),
-        C.fact_links(wh.fact_sales, wh.customer_history, wh.product_history).select(
-            F.lit("warehouse").alias("suite"), F.concat(F.lit("fact_orphan_"), "link").alias("check_name"),
-            F.lit("fact_sales").alias("table_name"), F.lit("referential_integrity").alias("check_type"),
-            F.col("orphan_links").cast("string").alias("actual_result"), F.col("passed").alias("is_passed")),
-        C.freshness(wh.fact_sales, wh.customer_history, as_of).select(
-            F.lit("warehouse").alias("suite"), F.concat(F.lit("freshness_"), "table_name").alias("check_name"),
-            "table_name", F.lit("freshness").alias("check_type"),
-            F.round("age_hours", 2).cast("string").alias("actual_result"), F.col("passed").alias("is_passed")),
-    ]
-    f = wh.fact_sales
-    fact_checks = [
-        _check("warehouse", "fact_sales_not_empty", "fact_sales", "row_count", F.count(F.lit(1)),
-               F.count(F.lit(1)) >= 1),
-        _check("warehouse", "fact_sales_sale_id_not_null", "fact_sales", "null_check",
-               F.count_if(F.col("sale_id").isNull()), F.count_if(F.col("sale_id").isNull()) == 0),
-        _check("warehouse", "fact_sales_sale_id_unique", "fact_sales", "unique_check",
-               F.count(F.lit(1)) - F.count_distinct("sale_id"), F.count(F.lit(1)) == F.count_distinct("sale_id")),
-        _check("warehouse", "fact_sales_net_non_negative", "fact_sales", "range_check",
-               F.count_if(F.col("net_amount") < 0), F.count_if(F.col("net_amount") < 0) == 0),
-        _check("warehouse", "fact_sales_discount_0_100", "fact_sales", "range_check",
-               F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)),
-               F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)) == 0),
-    ]
-    bad_uuid = F.count_if(~F.col("sale_id").rlike(UUID_ANY_PATTERN))
-    fact_checks.append(_check("warehouse", "fact_sales_sale_id_uuid", "fact_sales", "uuid_check", bad_uuid,
-                              bad_uuid == 0))
-    parts.append(f.agg(F.array(*fact_checks).alias("c")).select(F.inline("c")))
-    calendar = calendar_for(wh)
-    parts.append(calendar.agg(F.array(_check("warehouse", "dim_date_covers_a_year", "dim_date", "row_count",
-                                             F.count(F.lit(1)), F.count(F.lit(1)) >= 365)).alias("c")).select(
-        F.inline("c")))
-    orphan_days = f.select("date_key").join(calendar.select("date_key"), "date_key", "left_anti")
-    parts.append(orphan_days.agg(F.array(_check("warehouse", "fact_orphan_date", "fact_sales", "referential_integrity",
-                                                F.count(F.lit(1)), F.count(F.lit(1)) == 0)).alias("c")).select(
-        F.inline("c")))
-    dup_versions = wh.customer_history.groupBy("customer_id", "version").count().where("count > 1")
-    parts.append(dup_versions.agg(F.array(_check("warehouse", "customer_history_version_unique", "customer_history",
-                                                 "unique_check", F.count(F.lit(1)), F.count(F.lit(1)) == 0)).alias(
-        "c")).select(F.inline("c")))
-    for name, dim, key in (("customer_history", wh.customer_history, "customer_id"),
-                           ("product_history", wh.product_history, "product_id")):
-        checks = [
-            _check("warehouse", f"{name}_not_empty", name, "row_count", F.count(F.lit(1)), F.count(F.lit(1)) >= 1),
-            _check("warehouse", f"{name}_{key}_not_null", name, "null_check", F.count_if(F.col(key).isNull()),
-                   F.count_if(F.col(key).isNull()) == 0),
-            _check("warehouse", f"{name}_{key}_uuid", name, "uuid_check",
-                   F.count_if(~F.col(key).rlike(UUID_ANY_PATTERN)), F.count_if(~F.col(key).rlike(UUID_ANY_PATTERN)) == 0),
-        ]
-        if name == "product_history":
-            out_of = F.count_if((F.col("unit_price") < 0) | (F.col("unit_price") > 100000))
-            low = F.count_if(F.col("is_current") & (F.col("profit_margin") < -50))
-            checks += [_check("warehouse", "product_price_0_100000", name, "range_check", out_of, out_of == 0),
-                       _check("warehouse", "product_current_margin_floor", name, "range_check", low, low == 0)]
-        parts.append(dim.agg(F.array(*checks).alias("c")).select(F.inline("c")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def quality_check_suite(wh: Warehouse, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Every check with its result, plus per-suite and overall totals and pass rates."""
-    results = staging_checks(wh).unionByName(warehouse_checks(wh, as_of))
-    per_suite = results.groupBy("suite").agg(
-        F.count(F.lit(1)).alias("total_checks"), F.count_if("is_passed").alias("passed_checks"))
-    overall = results.agg(F.count(F.lit(1)).alias("total_checks"), F.count_if("is_passed").alias(
-        "passed_checks")).withColumn("suite", F.lit("all"))
-    totals = per_suite.unionByName(overall).withColumn(
-        "pass_rate", F.when(F.col("total_checks") > 0, F.round(F.col("passed_checks") * 100.0 / F.col("total_checks"),
-                                                                2)).otherwise(F.lit(0.0)))
-    summary = totals.select("suite", F.lit("summary").alias("check_name"), F.lit(None).cast("string").alias(
-        "table_name"), F.lit("summary").alias("check_type"),
-        F.concat_ws("/", "passed_checks", "total_checks").alias("actual_result"),
-        (F.col("passed_checks") == F.col("total_checks")).alias("is_passed"))
-    with_rates = results.join(totals.select("suite", "pass_rate"), "suite", "left")
-    return with_rates.unionByName(summary.join(totals.select("suite", "pass_rate"), "suite"))
-
-
 def flow_validation(spark: SparkSession, wh: Warehouse, objects: DataFrame) -> DataFrame:
     """Census of the data flow: staging column presence, row counts per layer, current dimension rows, source files."""
     rows = []
@@ -311,11 +171,6 @@ def quarantine_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_summary(spark, all_feed_lines(spark, root), row_reviews(spark, root))
 
 
-def quality_check_suite_job(spark: SparkSession, root: str) -> DataFrame:
-    """Staging and warehouse checks with pass rates per suite and overall."""
-    return quality_check_suite(warehouse(spark, root))
-
-
 def flow_validation_job(spark: SparkSession, root: str) -> DataFrame:
     """Census of staging, warehouse, views and landing files."""
     return flow_validation(spark, warehouse(spark, root), landing_objects(spark, root))

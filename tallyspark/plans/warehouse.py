@@ -16,7 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.bands import age_group, stock_status
@@ -50,20 +50,21 @@ class Warehouse:
     fact_sales: DataFrame
 
 
+def customer_hash() -> Column:
+    """Supplied change hash, else the digest of the fields whose change opens a new version."""
+    return F.coalesce("row_hash", md5_pipe("customer_id", "first_name", "last_name", "email", "phone", "city", "state", "country"))
+
+
+def product_hash() -> Column:
+    return F.coalesce("row_hash", md5_pipe("product_id", "product_name", "category", "brand", "unit_price", "cost_price"))
+
+
 def customer_appearances(valid_lines: DataFrame) -> DataFrame:
-    hashed = F.coalesce(
-        F.col("row_hash"),
-        md5_pipe("customer_id", "first_name", "last_name", "email", "phone", "city", "state", "country"),
-    )
-    return valid_lines.select("customer_id", "batch_ts", "batch_order", hashed.alias("row_hash"), *CUSTOMER_ATTRS)
+    return valid_lines.select("customer_id", "batch_ts", "batch_order", customer_hash().alias("row_hash"), *CUSTOMER_ATTRS)
 
 
 def product_appearances(valid_lines: DataFrame) -> DataFrame:
-    hashed = F.coalesce(
-        F.col("row_hash"),
-        md5_pipe("product_id", "product_name", "category", "brand", "unit_price", "cost_price"),
-    )
-    return valid_lines.select("product_id", "batch_ts", "batch_order", hashed.alias("row_hash"), *PRODUCT_ATTRS)
+    return valid_lines.select("product_id", "batch_ts", "batch_order", product_hash().alias("row_hash"), *PRODUCT_ATTRS)
 
 
 def customer_history_derived(h: DataFrame) -> DataFrame:
@@ -174,15 +175,21 @@ def dim_date(spark: SparkSession, start, end) -> DataFrame:
     )
 
 
-def calendar_for(wh: Warehouse, first_year: int = 2020, last_year: int = 2030) -> DataFrame:
-    """The calendar over the default years, widened to cover every sale date of the fact."""
-    import datetime as _dt
+def widened_calendar(spark: SparkSession, days: DataFrame, previous: DataFrame | None = None, first_year: int = 2020,
+                     last_year: int = 2030) -> DataFrame:
+    """The calendar over the default years, the days from ``first`` to ``last`` in ``days``, and those it had before."""
+    spans = days.select("first", "last")
+    if previous is not None:
+        spans = spans.unionByName(previous.agg(F.min("full_date").alias("first"), F.max("full_date").alias("last")))
+    span = spans.agg(F.min("first").alias("first"), F.max("last").alias("last")).first()
+    default = dt.date(first_year, 1, 1), dt.date(last_year, 12, 31)
+    return dim_date(spark, min(default[0], span["first"] or default[0]), max(default[1], span["last"] or default[1]))
+
 
-    bounds = wh.fact_sales.agg(F.min(F.to_date("sale_date")).alias("lo"), F.max(F.to_date("sale_date")).alias(
-        "hi")).first()
-    lo = min(_dt.date(first_year, 1, 1), bounds["lo"] or _dt.date(first_year, 1, 1))
-    hi = max(_dt.date(last_year, 12, 31), bounds["hi"] or _dt.date(last_year, 12, 31))
-    return dim_date(wh.fact_sales.sparkSession, lo, hi)
+def calendar_for(wh: Warehouse) -> DataFrame:
+    """The calendar that covers every sale date of the fact."""
+    days = wh.fact_sales.agg(F.min(F.to_date("sale_date")).alias("first"), F.max(F.to_date("sale_date")).alias("last"))
+    return widened_calendar(wh.fact_sales.sparkSession, days)
 
 
 def dim_date_job(spark: SparkSession, root: str) -> DataFrame:

@@ -59,3 +59,12 @@ def test_digits_beyond_the_tenth_decimal_never_round_up(spark):
     df = spark.createDataFrame([("0.99999999999",), ("0.00499999999999",), ("-1.99999999999",), ("1e2",)], "x string")
     got = df.select(parse_truncated_int("x").alias("i"), parse_decimal("x", 2).alias("d")).collect()
     assert [(r.i, float(r.d)) for r in got] == [(0, 1.0), (0, 0.0), (-1, -2.0), (100, 100.0)]
+
+
+def test_exponents_move_digits_before_any_are_cut(spark):
+    vals = ["9.99999999999999e-1", "4.99999999999999e-3", "1.00000000000001e2", "-12.5E+1", "1e-90", "1e90", ".5e1", "12e0",
+            "0." + "9" * 30 + "e0"]
+    D = decimal.Decimal
+    assert one(spark, parse_truncated_int("v"), vals) == [0, 0, 100, -125, 0, None, 5, 12, 0]
+    assert one(spark, parse_decimal("v", 2), vals[:4]) == [D("1.00"), D("0.00"), D("100.00"), D("-125.00")]
+    assert one(spark, parse_decimal("v"), vals[:4]) == [D("0.9999999999"), D("0.0049999999"), D("100.0000000000"), D("-125")]

@@ -3,6 +3,8 @@
 from helpers import customer, feed, product, sale, uid
 
 from tallyspark.operators import rules_gate
+from tallyspark.plans import quality
+from tallyspark.session import AS_OF
 
 
 def gate(spark, custs, prods=None, sales=None):
@@ -137,3 +139,22 @@ def test_absent_files_halt_and_sparse_columns_are_named(spark):
     routes = [{r.batch_ts: r.route for r in rules_gate.route(lines["products"], decision, "products", strict).collect()}
               for strict in (False, True)]
     assert routes == [{first: "clean", later: "clean"}, {first: "clean", later: "quarantine"}]
+
+
+def test_text_after_a_date_is_ignored(spark):
+    rule = next(r for r in rules_gate.ROW_RULES["sales"] if r.kind == "not_future")
+    since = next(r for r in rules_gate.ROW_RULES["sales"] if r.kind == "date_range")
+    texts = ["2024-01-05T10:00:00Z", "2024-01-05 10:00:00+02:00", "2024-01-05", "2024-01-05 noon", "soon", "2999-01-05T10:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], f"{rule.column} string")
+    found = df.selectExpr(rules_gate.rule_sql(rule, AS_OF), rules_gate.rule_sql(since, AS_OF)).collect()
+    assert [r[0] for r in found] == [False, False, False, False, True, True]
+    assert [r[1] for r in found][:5] == [False, False, False, False, True]
+
+
+def test_publishing_all_or_nothing_counts_held_lines(spark, tmp_path):
+    f = {"customers": feed(spark, "customers", [customer(1), customer(1)]), "products": feed(spark, "products", [product(1)]),
+         "sales": feed(spark, "sales", [sale(1, 1, 1)])}
+    rows = {r.entity: r for r in quality.ingestion_gate(spark, f, str(tmp_path), all_or_nothing=True).collect()}
+    held = spark.read.option("header", True).csv(f"{tmp_path}/quarantine/products").count()
+    assert rows["products"].quarantined_rows == held == 1
+    assert (rows["products"].clean_rows, rows["products"].pass_rate, rows["products"].entity_status) == (0, 0.0, "FAIL")
