@@ -247,8 +247,10 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
         W.together(*_audit_writes(gated, decision, store, run_id, loaded_at))
     loaded = sorted({r.batch_ts for r in verdicts if r.batch_status != "HALT"})
     in_run = order.where(F.col("batch_ts").isin(loaded))
+    # The first run writes all tables, empty ones too, so that readers find them even if every batch has halted.
+    due = loaded or latest_snapshot(spark, store, "dim_date") is None
     counts = _load(spark, store, run_id, log, {e: gated[e].where("is_valid").join(in_run, "batch_ts") for e in ENTITIES},
-                   in_run, loaded, loaded_at, cut, checkpoint) if loaded else [{}] * 5
+                   in_run, loaded, loaded_at, cut, checkpoint) if due else [{}] * 5
 
     checkpoint("ledger")
     log.write()
@@ -358,11 +360,10 @@ def load_all(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
 
 def warehouse_tables(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
     """The committed customer and product histories and the fact."""
-    fact = committed(spark, store, "fact_sales")
     return {
         "customer_history": latest_snapshot(spark, store, "customer_history"),
         "product_history": latest_snapshot(spark, store, "product_history"),
-        "fact_sales": fact.drop("run_id") if fact is not None else None,
+        "fact_sales": fact_table(spark, store),
         "dim_date": latest_snapshot(spark, store, "dim_date"),
     }
 
@@ -372,6 +373,12 @@ def staged_lines(spark: SparkSession, store: Store, entity: str) -> DataFrame |
     return committed(spark, store, f"staging_{entity}")
 
 
+def fact_table(spark: SparkSession, store: Store) -> DataFrame:
+    """The committed sales fact; an empty table if no batch brought a sale."""
+    fact = committed(spark, store, "fact_sales")
+    return spark.createDataFrame([], W.FACT_SCHEMA) if fact is None else fact.drop("run_id")
+
+
 def run_history(spark: SparkSession, store: Store) -> DataFrame:
     """Every step of every run with its times; ``outcome`` is the batch's, and null for a run that did not end."""
     outcome = ledger(spark, store).select("run_id", "batch_ts", F.col("status").alias("outcome"))

@@ -191,7 +191,7 @@ def product_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Idempotent sales fact after loading every batch."""
-    return load.committed(spark, load.loaded(spark, root), "fact_sales").select(*FACT_COLUMNS)
+    return load.fact_table(spark, load.loaded(spark, root)).select(*FACT_COLUMNS)
 
 
 def rejection_log_job(spark: SparkSession, root: str) -> DataFrame:

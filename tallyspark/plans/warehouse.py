@@ -29,9 +29,11 @@ CUSTOMER_ATTRS = ["first_name", "last_name", "email", "phone", "address", "city"
                   "date_of_birth", "registration_date"]
 PRODUCT_ATTRS = ["product_name", "category", "sub_category", "brand", "unit_price", "cost_price", "supplier",
                  "stock_quantity"]
-FACT_COLUMNS = ["sale_id", "batch_ts", "customer_id", "customer_version", "product_id", "product_version",
-                "sale_date", "date_key", "quantity", "unit_price", "total_amount", "discount_percent",
-                "discount_amount", "net_amount", "payment_method", "store_location"]
+FACT_SCHEMA = ("sale_id string, batch_ts string, customer_id string, customer_version int, product_id string, product_version int, "
+               "sale_date timestamp_ntz, date_key int, quantity int, unit_price decimal(12,2), total_amount decimal(12,2), "
+               "discount_percent decimal(5,2), discount_amount decimal(12,2), net_amount decimal(12,2), payment_method string, "
+               "store_location string")
+FACT_COLUMNS = [column.split()[0] for column in FACT_SCHEMA.split(", ")]
 CUSTOMER_HISTORY_COLUMNS = ["customer_id", "version", "effective_date", "expiration_date", "is_current", "row_hash",
                             "first_name", "last_name", "full_name", "email", "phone", "address", "city", "state",
                             "country", "zip_code", "date_of_birth", "registration_date", "age_group"]
