@@ -12,7 +12,7 @@ from tallyspark.functions.dates import stamp_date
 from tallyspark.operators import rules_gate
 from tallyspark.plans import views
 from tallyspark.plans.operations import latest_reviews
-from tallyspark.plans.warehouse import Warehouse, warehouse
+from tallyspark.plans.warehouse import Warehouse, calendar_for, warehouse
 from tallyspark.session import AS_OF, scratch_root
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, all_feed_lines, landing_objects, row_reviews
 
@@ -109,7 +109,7 @@ def flow_validation(spark: SparkSession, wh: Warehouse, objects: DataFrame) -> D
             F.when(F.lit(bool(missing)), "FAIL").when(F.col("row_count") > 0, "OK").otherwise("EMPTY").alias(
                 "status")))
     tables = {"fact_sales": wh.fact_sales, "customer_history": wh.customer_history,
-              "product_history": wh.product_history}
+              "product_history": wh.product_history, "dim_date": calendar_for(wh)}
     for name, df in tables.items():
         rows.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit("warehouse").alias("layer"), F.lit(name).alias("object_name"), "row_count",
