@@ -5,8 +5,8 @@ it backwards: the phrase's last word gives a range of sorted suffixes, and each
 before it narrows the range by two ranks in a wavelet tree. Sampled suffix positions
 then locate the occurrences, and overlapping ones are merged into removal spans.
 Only stretches of words that all occur in the benchmark are indexed, as no phrase can
-lie elsewhere. Documents are never shuffled; the benchmark travels to the tasks in
-blocks of ``ITEM_BLOCK`` bytes, so its size is not limited by memory.
+lie elsewhere. Documents are never shuffled, and a shard is a few of a task's documents, so memory does not grow with
+them. The benchmark travels to all tasks whole, in blocks of ``ITEM_BLOCK`` bytes; it must fit into their memory.
 
 Defined cases: null, empty and wordless texts have no words and are clean; null and
 wordless items match nothing; an item shorter than a window is one phrase; repeated
@@ -28,6 +28,7 @@ from tallyspark.llm.textwindows import NOT_ALPHANUMERIC, blocks, ragged, words
 
 WINDOW = 13
 ITEM_BLOCK = 8 << 20
+SHARD_BYTES = 2 << 20  # text indexed at once; a longer document is one shard
 SAMPLE_STEP = 8
 FINDINGS = ("doc_id bigint, n_words bigint, n_hit bigint, items array<string>, "
             "spans array<struct<start:bigint,end:bigint>>")
@@ -179,7 +180,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = [context.broadcast(block) for block in item_blocks(benchmark)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(s.first, len(s)) for b in batches for s in blocks(b.column(1), SHARD_BYTES)):
             codes, text_of, begin, end = _shard_words(batch.column(1))
             change, pairs = np.zeros(len(codes) + 1, np.int64), set()
             for part in parts:

@@ -28,6 +28,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 16
 CLASSES = 64
 WINDOW = 512
+CLEAR_BYTES = 20
 UNKNOWN = "und"
 
 # Byte classes: white space and ASCII signs together, one class a letter, the bytes of longer characters spread out.
@@ -133,6 +134,7 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     """Predicted language of every whole text and its mean probability over the text's windows.
 
     ``clarity`` is the mean probability of each window's own likeliest language, so it is high for a text in several languages.
+    Short texts can be unclear in any language, so each text counts as if ``CLEAR_BYTES`` perfectly clear ones were added.
     """
     schema = "doc_id bigint, lang_pred string, score double, clarity double"
     if net is None:
@@ -159,7 +161,8 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
                     pooled.append(np.maximum.reduceat(response, start, axis=0))
                 chance = net.probabilities(np.concatenate(pooled, axis=1))
                 first = np.cumsum(windows) - windows
-                clarity.append(np.add.reduceat(chance.max(axis=1), first) / windows)
+                own = np.add.reduceat(chance.max(axis=1), first) / windows
+                clarity.append((own * size + CLEAR_BYTES) / (size + CLEAR_BYTES))
                 chance = np.add.reduceat(chance, first, axis=0) / windows[:, None]
                 best.append(chance.argmax(axis=1))
                 score.append(chance.max(axis=1))
@@ -172,16 +175,15 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     return docs.select("doc_id", "text", has_letter(F.col("text")).alias("letters")).mapInArrow(run, schema)
 
 
-def least_clarity(examples: DataFrame, net: ByteNet, least: int = 1000) -> float:
+def least_clarity(examples: DataFrame, net: ByteNet) -> float:
     """The clarity below which a text is in none of the network's languages.
 
-    It lies half-way between pure chance and the least clear of the labelled ``examples`` that the network gets right,
-    so none of these falls below it. Fewer than ``least`` of them say too little, and the limit is 0. The examples
-    must not be among those that the network was trained on.
+    It lies half-way between pure chance and the clarity that all but a hundredth of the labelled ``examples`` reach
+    which the network gets right. They must not be among those that it was trained on; without any, the limit is 0.
     """
     right = predict(examples, net).join(examples.select("doc_id", F.col("lang").alias("lang_pred")), ["doc_id", "lang_pred"])
-    row = right.agg(F.min("clarity"), F.count("*")).first()
-    return (row[0] + 1 / len(net.languages)) / 2 if row[1] >= max(1, least) else 0.0
+    usual = right.agg(F.percentile(F.round("clarity", 3), 0.01)).first()[0]  # rounded, so few values are kept
+    return 0.0 if usual is None else (usual + 1 / len(net.languages)) / 2
 
 
 def predicted_languages(spark, root: str) -> DataFrame:
