@@ -20,23 +20,21 @@ from tallyspark.llm import decontamination, jaccard_join, language_id, packing,
 from tallyspark.session import scratch_root
 
 SEQUENCE = 4096  # tokens of a training sequence
-JUDGED_CHARS = 100  # shorter texts can be unclear in any language
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters, and those that are less clearly in a language than any labelled one.
+    """Drop documents without letters, and those that are far less clearly in a language than labelled ones are.
 
-    Texts too short to judge stay, and without labels to learn from so does every text with letters.
+    Without labels to learn from, every text with letters stays.
     """
     lettered = docs.where(language_id.has_letter(F.col("text")))
-    judged = lettered.where(F.length("text") >= JUDGED_CHARS)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labelled = lettered.where("lang is not null")
     net = language_id.fit(labelled.where(~held_out))
-    limit = language_id.least_clarity(judged.where("lang is not null").where(held_out), net) if net else 0.0
+    limit = language_id.least_clarity(labelled.where(held_out), net) if net else 0.0
     if limit == 0:
         return lettered
-    unclear = language_id.predict(judged, net).where(F.col("clarity") < limit)
+    unclear = language_id.predict(lettered, net).where(F.col("clarity") < limit)
     return lettered.join(unclear.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
