@@ -1,22 +1,25 @@
 """Link documents whose sets of word n-grams overlap, by signature trees.
 
+Documents with equal sets are one document from the start, so copies cost nothing further on.
+
 Two sets can only reach the wanted likeness if they share one of their first shingles in
 a common order, so documents meet by those alone. The order puts shingles last that are
-frequent within shards; it decides the cost, never the result.
+frequent; it decides the cost, never the result.
 
-First, each document is compared with the earliest one that it meets by many shingles. This
-links nearly all copies and near copies to their group at one comparison each. Then what may still link
-different groups is searched exhaustively: every shard combines the documents of a group
-into a node with an OR-combined shingle bitmap and a range of set sizes. The nodes that
-meet by a shingle form a tree of wider nodes, and a traversal of the tree against itself drops
-each pair of nodes whose greatest possible overlap is too small. What remains is compared exactly.
+First, each document is compared with the earliest and the latest one among those that it meets.
+This links nearly all near copies to their group at two comparisons each. Then what may still link
+different groups is searched exhaustively: the documents that meet by a shingle are the leaves of a
+tree whose nodes hold an OR-combined shingle bitmap and a range of set sizes, and a traversal of the
+tree against itself drops each pair of nodes that lies within one group or whose greatest possible
+overlap is too small. What remains is compared exactly.
 
-Documents of one group are never paired with each other, and a shard sends a node once however many
-documents it stands for, so large groups of copies bring no more rows to one task than there are shards.
+Shingles by which the same documents meet are searched once, and the documents of a frequent one are
+dealt into blocks, of which a task takes two at a time.
 
 Defined cases: null, empty and blank texts have no shingles and link with nothing; a text
-of fewer words than a shingle is one shingle by itself; equal texts are linked; repeated
-rows with one id count as one document; an empty table gives an empty result; further columns are ignored.
+of fewer words than a shingle is one shingle by itself; equal texts are linked; rows that share an id
+count as one document, with the links of all their texts; a row without an id belongs to the documents
+with an equal set, if there are any; an empty table gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,12 +29,11 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm import recurrence as R
-from tallyspark.llm.textwindows import Block, mix, powers, ragged, window_hashes, words
+from tallyspark.llm.textwindows import Block, blocks, mix, powers, ragged, window_hashes, words
 from tallyspark.operators.components import connected_components
 from tallyspark.session import scratch_root
 
@@ -40,9 +42,10 @@ LIKENESS = 80  # percent of the union that the intersection must reach
 FREQUENT = 50_000  # shingles at most that are put last for being frequent
 BITS = 1024
 FAN_OUT = 16
-NOTES = "_shard bigint, kind int, a bigint, b bigint, c bigint, tokens binary"
-NODES = "key bigint, _shard bigint, node bigint, low bigint, high bigint, slack bigint, bits binary"
-NONE = np.zeros(0, np.int64)
+BLOCK_NODES = 20_000  # documents with one shingle that a task holds in one block
+COPIES = 16  # parts into which the copies of one text are split when they get their group
+NO_SHINGLES = np.zeros(0, np.uint64)
+Batches = Iterator[pa.RecordBatch]
 
 
 def shingle_sets(block: Block, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,145 +73,113 @@ def _heads(bounds: np.ndarray) -> np.ndarray:
     return np.where(size > 0, size - -(-LIKENESS * size // 100) + 1, 0)
 
 
-def _sets(table: pa.Table | pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, shingles and their bounds, for each block of a shard's texts."""
-    ids = table["doc_id"].to_numpy()
-    for block in R.blocks(table["text"]):
+def _sets(ids: pa.Array, texts: pa.Array, frequent: np.ndarray = NO_SHINGLES) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, shingles and their bounds, for each block of texts."""
+    for block in blocks(texts):
         yield ids[block.first: block.first + len(block)], *shingle_sets(block, frequent)
 
 
-def _notes(shard=NONE, kind=0, a=NONE, b=None, c=None, tokens=None) -> pa.Table:
-    n = len(shard)
-    column = lambda x: pa.array(np.asarray(x, np.int64)) if x is not None else pa.nulls(n, pa.int64())
-    return pa.table([column(shard), pa.array(np.full(n, kind, np.int32)), column(a), column(b), column(c),
-                     pa.array(tokens, pa.binary()) if tokens is not None else pa.nulls(n, pa.binary())],
-                    names=["_shard", "kind", "a", "b", "c", "tokens"])
-
-
-def packed(docs: DataFrame) -> DataFrame:
-    """``docs`` with each text compressed, as every step below moves whole texts to their shard."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
-        for ids, texts, shard in (b.columns for b in batches):
-            yield pa.record_batch([ids, pa.array([press.compress((t or "").encode()) for t in texts.to_pylist()], pa.binary()), shard],
-                                  names=["doc_id", "packed", "_shard"])
-
-    return docs.select("doc_id", "text", "_shard").mapInArrow(pack, "doc_id bigint, packed binary, _shard bigint")
-
-
-def _opened(table: pa.Table) -> pa.Table:
-    press = zstandard.ZstdDecompressor()
-    return pa.table({"doc_id": table["doc_id"], "_shard": table["_shard"],
-                     "text": pa.array([press.decompress(p) for p in table["packed"].to_pylist()], pa.binary()).cast(pa.large_string())})
+def described(docs: DataFrame) -> DataFrame:
+    """For each document the hash and size of its set, and with ``times`` the shingles that recur in a batch of texts."""
 
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            seen = [NO_SHINGLES]
+            for ids, tokens, bounds in _sets(*batch.columns):
+                sums = np.append(np.uint64(0), np.cumsum(mix(tokens)))
+                size = np.diff(bounds)
+                same = mix(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64))
+                seen.append(tokens)
+                yield rows(ids, same, size, pa.nulls(len(ids), pa.int64()))
+            token, times = np.unique(np.concatenate(seen), return_counts=True)
+            often = times > 2
+            none = pa.nulls(int(often.sum()), pa.int64())
+            yield rows(none, token[often], none, times[often])
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """The ``FREQUENT`` most frequent shingles among those that a batch of texts has three times or more."""
+    def rows(ids, key: np.ndarray, size, times) -> pa.RecordBatch:
+        return pa.record_batch([ids, key.view(np.int64), size, times], names=["doc_id", "same", "n_shingles", "times"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.zeros(0, np.uint64), *(tokens for _, tokens, _ in _sets(batch, np.zeros(0, np.uint64)))]
-            token, times = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.record_batch({"key": token[times > 2].view(np.int64), "times": times[times > 2]})
+    return docs.mapInArrow(describe, "doc_id bigint, same bigint, n_shingles bigint, times bigint")
 
-    found = docs.select("doc_id", "text").mapInArrow(count, "key bigint, times bigint").groupBy("key").agg(
-        F.sum("times").alias("times"))
-    rows = found.where("times >= 10").orderBy(F.desc("times"), "key").limit(FREQUENT).select("key").toPandas()
-    return np.sort(rows["key"].to_numpy(np.int64).view(np.uint64))
 
+def frequent_shingles(facts: DataFrame) -> np.ndarray:
+    """The ``FREQUENT`` most frequent shingles among those that recur within batches."""
+    found = facts.where("times is not null").groupBy("same").agg(F.sum("times").alias("times")).where("times >= 10")
+    rows = found.orderBy(F.desc("times"), "same").limit(FREQUENT).select("same").toPandas()
+    return np.sort(rows["same"].to_numpy(np.int64).view(np.uint64))
 
-def meeting_shingles(docs: DataFrame, frequent, groups: DataFrame | None = None) -> DataFrame:
-    """For each shard its first shingles that other documents have among theirs (kind 0: a shingle, b earliest document).
 
-    Given ``groups``, only the shingles by which different groups meet.
-    """
+def meetings(docs: DataFrame, frequent) -> DataFrame:
+    """Each document's first shingles that others have among theirs, with the earliest and latest document of each."""
 
-    def collect(table: pa.Table, notes: pa.Table | None = None) -> pa.Table:
-        key, doc = [np.zeros(0, np.uint64)], [NONE]
-        for ids, tokens, bounds in _sets(table, frequent.value):
+    def first_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        key, doc = [NO_SHINGLES], [np.zeros(0, np.int64)]
+        for ids, tokens, bounds in _sets(*batch.columns, frequent.value):
             heads = _heads(bounds)
             key.append(tokens[ragged(bounds[:-1], heads)])
-            doc.append(np.repeat(ids, heads))
-        key, doc = np.concatenate(key), np.concatenate(doc)
-        if notes is not None:
-            doc = _group_of(notes, doc)
-        order, start, first, last = R._merged(key, doc)
-        shard = table["_shard"][0].as_py() if len(table) else 0
-        return R._table(schema, np.full(len(start), shard), key[order][start], first, last - first)
-
-    schema = "_shard bigint, key bigint, first bigint, spread bigint"  # the spread is mostly 0 and so takes no room
-    found = _with_notes(docs, groups, collect, schema) if groups is not None else docs.groupBy("_shard").applyInArrow(
-        lambda table: collect(_opened(table)), schema)
-    same_key = Window.partitionBy("key")
-    return found.select(
-        "_shard", F.col("key").alias("a"), F.min("first").over(same_key).alias("b"), F.max(F.col("first") + F.col("spread")).over(same_key).alias("latest")).where(
-        "b < latest").select("_shard", F.lit(0).alias("kind"), "a", "b", F.lit(None).cast("bigint").alias("c"),
-                             F.lit(None).cast("binary").alias("tokens"))
-
-
-def _with_notes(docs: DataFrame, notes: DataFrame, function, schema: str) -> DataFrame:
-    return docs.groupBy("_shard").cogroup(notes.groupBy("_shard")).applyInArrow(
-        lambda table, right: function(_opened(table), right), schema)
+            doc.append(np.repeat(ids.to_numpy(), heads))
+        return np.concatenate(key), np.concatenate(doc)
 
+    def ends(batches: Batches) -> Batches:
+        for batch in batches:
+            key, doc = first_shingles(batch)
+            order, start, low, high = R._merged(key, doc)
+            yield pa.record_batch({"key": key[order][start].view(np.int64), "low": low, "high": high})
 
-def _kind(notes: pa.Table, kind: int, *columns: str) -> list[np.ndarray]:
-    part = notes.filter(pa.array(notes["kind"].to_numpy() == kind))
-    return [part[c].to_numpy() for c in columns]
+    def each(batches: Batches) -> Batches:
+        for batch in batches:
+            key, doc = first_shingles(batch)
+            yield pa.record_batch({"key": key.view(np.int64), "doc": doc})
 
+    shared = docs.mapInArrow(ends, "key bigint, low bigint, high bigint").groupBy("key").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    return docs.mapInArrow(each, "key bigint, doc bigint").join(shared, "key")
 
-def likely_links(docs: DataFrame, meetings: DataFrame, frequent) -> DataFrame:
-    """Pairs of a document (b) and the earliest one (a) that a quarter of its first shingles meet."""
 
-    def vote(table: pa.Table, notes: pa.Table) -> pa.Table:
-        known, first = R.sorted_pairs(notes, "a", "b")
-        out = [np.zeros((2, 0), np.int64)]
-        for ids, tokens, bounds in _sets(table, frequent.value):
-            heads = _heads(bounds)
-            leader = R.lookup(known, first, tokens[ragged(bounds[:-1], heads)], R.NEVER)
-            text = np.repeat(np.arange(len(ids)), heads)
-            use = (leader != R.NEVER) & (leader != ids[text])
-            pairs, votes = np.unique(np.stack([leader[use], text[use]]), axis=1, return_counts=True)
-            pairs = pairs[:, 4 * votes >= heads[pairs[1]]]
-            out.append(np.stack([pairs[0], ids[pairs[1]]]))
-        a, b = np.concatenate(out, axis=1)
-        return pa.table({"a": a, "b": b})
+def likely_pairs(met: DataFrame) -> DataFrame:
+    """Each document with the earliest and with the latest one that most of its first shingles lead to."""
+    sides = met.select("doc", F.explode(F.array("low", "high")).alias("other"), (F.col("other") == F.col("low")).alias("early"))
+    votes = sides.where("doc != other").groupBy("doc", "early", "other").count()
+    best = votes.groupBy("doc", "early").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+    return best.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
-    return _with_notes(docs, meetings, vote, "a bigint, b bigint")
 
+def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the given pairs of documents (a, b) whose sets are truly alike."""
 
-def nodes(docs: DataFrame, notes: DataFrame, frequent) -> DataFrame:
-    """Every shingle by which a shard's documents meet others, with the node of each group that has it."""
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            keep = np.zeros(len(batch), bool)
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                sides = [[tokens[bounds[i]: bounds[i + 1]] for _, tokens, bounds in _sets(part["a"], part[side])
+                          for i in range(len(bounds) - 1)] for side in ("a_text", "b_text")]
+                for i, (x, y) in enumerate(zip(*sides)):
+                    low, high = sorted((len(x), len(y)))
+                    if low and 100 * low >= LIKENESS * high:
+                        common = np.count_nonzero(R.lookup(x, np.ones(len(x), np.int64), y, 0))
+                        keep[at + i] = 100 * common >= LIKENESS * (low + high - common)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    texts = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
+    return pairs.join(texts("a"), "a").join(texts("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(
+        compare, "a bigint, b bigint")
+
+
+def signatures(docs: DataFrame) -> DataFrame:
+    """The leaf of each document: set size, shingle bitmap, and by how much the size exceeds the bits set."""
+
+    def sign(batches: Batches) -> Batches:
+        for batch in batches:
+            for ids, tokens, bounds in _sets(*batch.columns):
+                size = np.diff(bounds)
+                bits = np.zeros((len(ids), BITS), bool)
+                bits[np.repeat(np.arange(len(ids)), size), (tokens >> np.uint64(20)) % np.uint64(BITS)] = True
+                packed = [row.tobytes() for row in np.packbits(bits, axis=1)]
+                yield pa.record_batch([ids, size, size - bits.sum(axis=1), pa.array(packed, pa.binary())],
+                                      names=["doc", "size", "slack", "bits"])
 
-    def collect(table: pa.Table, notes: pa.Table) -> pa.Table:
-        known = np.sort(_kind(notes, 0, "a")[0].view(np.uint64))
-        keys, of, summary = [np.zeros(0, np.uint64)], [NONE], {}
-        for ids, tokens, bounds in _sets(table, frequent.value):
-            heads = _heads(bounds)
-            token, text = tokens[ragged(bounds[:-1], heads)], np.repeat(np.arange(len(ids)), heads)
-            meets = R.lookup(known, np.ones(len(known), np.int64), token, 0) == 1
-            group = _group_of(notes, ids)
-            keys.append(token[meets])
-            of.append(group[text[meets]])
-            for i in np.unique(text[meets]).tolist():
-                own = tokens[bounds[i]: bounds[i + 1]]
-                bits = np.zeros(BITS, bool)
-                bits[(own >> np.uint64(20)) % np.uint64(BITS)] = True
-                bits, size = np.packbits(bits), len(own)
-                slack = size - int(np.bitwise_count(bits).sum())
-                if row := summary.get(int(group[i])):
-                    row[:] = min(row[0], size), max(row[1], size), max(row[2], slack), row[3] | bits
-                else:
-                    summary[int(group[i])] = [size, size, slack, bits]
-        pairs = np.unique(np.stack([np.concatenate(keys).view(np.int64), np.concatenate(of)]), axis=1)
-        rows = [summary[g] for g in pairs[1].tolist()]
-        low, high, slack, bits = zip(*rows) if rows else [()] * 4
-        shard = np.full(len(rows), table["_shard"][0].as_py() if len(table) else 0)
-        return pa.table([pairs[0], shard, pairs[1], pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                         pa.array(slack, pa.int64()), pa.array([b.tobytes() for b in bits], pa.binary())],
-                        names=["key", "_shard", "node", "low", "high", "slack", "bits"])
-
-    return _with_notes(docs, notes, collect, NODES)
+    return docs.mapInArrow(sign, "doc bigint, size bigint, slack bigint, bits binary")
 
 
 def may_link(low, high, slack, bits, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -221,129 +192,61 @@ def may_link(low, high, slack, bits, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return ok
 
 
-def tree_pairs(low: np.ndarray, high: np.ndarray, slack: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes that may link, by traversing a tree of OR-combined nodes against itself from the root."""
-    levels = [(low, high, slack, bits)]
+def tree_pairs(low: np.ndarray, high: np.ndarray, slack: np.ndarray, bits: np.ndarray,
+               group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of leaves of different groups that may link, by traversing a tree of OR-combined nodes against itself from the root."""
+    levels = [(low, high, slack, bits, group, group)]
     while len(levels[-1][0]) > 1:
-        lo, hi, sl, bt = levels[-1]
+        lo, hi, sl, bt, first, last = levels[-1]
         start = np.arange(0, len(lo), FAN_OUT)
         levels.append((np.minimum.reduceat(lo, start), np.maximum.reduceat(hi, start), np.maximum.reduceat(sl, start),
-                       np.bitwise_or.reduceat(bt, start, axis=0)))
+                       np.bitwise_or.reduceat(bt, start, axis=0), np.minimum.reduceat(first, start), np.maximum.reduceat(last, start)))
     a = b = np.zeros(1, np.int64)
-    for level in levels[-2::-1]:
-        n = len(level[0])
+    for *level, first, last in levels[-2::-1]:
+        n = len(first)
         step = np.arange(FAN_OUT)
         a, b = (x.ravel() for x in np.broadcast_arrays(a[:, None, None] * FAN_OUT + step[:, None], b[:, None, None] * FAN_OUT + step))
         keep = (a <= b) & (a < n) & (b < n)
         a, b = a[keep], b[keep]
+        keep = np.minimum(first[a], first[b]) < np.maximum(last[a], last[b])
+        a, b = a[keep], b[keep]
         keep = may_link(*level, a, b)
         a, b = a[keep], b[keep]
     return a[a != b], b[a != b]
 
 
-def open_pairs(found: DataFrame, groups: int) -> DataFrame:
-    """Pairs of nodes of different groups that meet by a shingle and may link."""
+def open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of documents of different groups that meet by a shingle and may link."""
+    grouped = met.select("key", "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
+        "key", "doc", F.coalesce("label", "doc").alias("group"))
+    keys = grouped.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("doc")).alias("members")).where("low < high")
+    once = keys.groupBy("members", "n", "low", "high").agg(F.min("key").alias("key")).select(
+        "key", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks"))
+    found = grouped.join(once, "key").checkpoint()
+    leaves = signatures(docs.join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text"))
+
+    own = F.pmod(F.xxhash64("doc"), "blocks").alias("block")
+    dealt = found.select("key", "doc", "group", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tree"), "doc", "group")
+    tasks = max(1, found.count() // BLOCK_NODES)
 
     def search(table: pa.Table) -> pa.Table:
-        key, shard, node, low, high, slack = (table[c].to_numpy() for c in ("key", "_shard", "node", "low", "high", "slack"))
+        tree, doc, group, size, slack = (table[c].to_numpy() for c in ("tree", "doc", "group", "size", "slack"))
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
-        order = np.lexsort((low, key))
-        start = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
-        size = np.diff(np.append(start, len(order)))
-        pairs = [np.zeros((4, 0), np.int64)]
-        small = (size > 1) & (size <= FAN_OUT)  # a tree of one level: all its few pairs at once
-        first = ragged(start[small], size[small])
-        rest = np.repeat((start + size)[small], size[small]) - first - 1
-        sides = [(order[np.repeat(first, rest)], order[ragged(first + 1, rest)])]
-        for at, n in zip(start[size > FAN_OUT].tolist(), size[size > FAN_OUT].tolist()):
-            own = order[at: at + n]
-            if (node[own] != node[own[0]]).any():
-                a, b = tree_pairs(low[own], high[own], slack[own], bits[own])
-                sides.append((own[a], own[b]))
-        for a, b in sides:
-            other = node[a] != node[b]
-            a, b = a[other], b[other]
-            keep = may_link(low, high, slack, bits, a, b)
-            a, b = a[keep], b[keep]
-            a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
-            pairs.append(np.unique(np.stack([shard[a], node[a], shard[b], node[b]]), axis=1))
-        return pa.table(list(np.concatenate(pairs, axis=1)), names=["a_shard", "a", "b_shard", "b"])
-
-    return found.groupBy(F.pmod("key", F.lit(groups))).applyInArrow(
-        search, "a_shard bigint, a bigint, b_shard bigint, b bigint").distinct()
-
-
-def _group_of(notes: pa.Table, ids: np.ndarray) -> np.ndarray:
-    """The group of each document by the notes of kind 1, else the document itself."""
-    group = R.lookup(*R.sorted_pairs(notes.filter(pa.array(notes["kind"].to_numpy() == 1)), "a", "b"), ids.view(np.uint64), R.NEVER)
-    return np.where(group == R.NEVER, ids, group)
-
-
-def confirmed_links(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents a and b of the given pairs of nodes that are truly alike.
-
-    The texts of node a travel compressed to the shard of node b, once for each shard that asks for them.
-    """
-    none = np.zeros(0, np.uint64)
-    null = F.lit(None).cast("bigint")
-    empty = F.lit(None).cast("binary").alias("tokens")
-    asked = pairs.select(F.col("a_shard").alias("_shard"), F.lit(2).alias("kind"), "a", F.col("b_shard").alias("b"),
-                         null.alias("c"), empty).distinct()
-    wanted = pairs.select(F.col("b_shard").alias("_shard"), F.lit(3).alias("kind"), "a", "b", F.col("a_shard").alias("c"), empty)
-
-    def members(table: pa.Table, notes: pa.Table, nodes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        group = _group_of(notes, table["doc_id"].to_numpy())
-        use = np.isin(group, nodes)
-        table, group = table.filter(pa.array(use)), group[use]
-        at = 0
-        for ids, tokens, bounds in _sets(table, none):
-            for i, doc in enumerate(ids.tolist()):
-                yield int(group[at]), doc, tokens[bounds[i]: bounds[i + 1]]
-                at += 1
-
-    def send(table: pa.Table, notes: pa.Table) -> pa.Table:
-        node, to = _kind(notes, 2, "a", "b")
-        targets: dict[int, list[int]] = {}
-        for n, t in zip(node.tolist(), to.tolist()):
-            targets.setdefault(n, []).append(t)
-        group = _group_of(notes, table["doc_id"].to_numpy())
-        use = np.isin(group, node)
-        table, press = table.filter(pa.array(use)), zstandard.ZstdCompressor(level=3)
-        rows = []
-        for n, doc, here, text in zip(group[use].tolist(), *(table[c].to_pylist() for c in ("doc_id", "_shard", "text"))):
-            small = press.compress(text.encode())
-            rows += [(t, n, doc, here, small) for t in targets[n]]
-        shard, a, b, c, texts = zip(*rows) if rows else [()] * 5
-        return _notes(shard, 4, a, b, c, texts)
-
-    def compare(table: pa.Table, notes: pa.Table) -> pa.Table:
-        visitors: dict[tuple[int, int], list] = {}
-        sent = notes.filter(pa.array(notes["kind"].to_numpy() == 4))
-        sides = list(zip(sent["c"].to_pylist(), sent["a"].to_pylist()))
-        at = 0
-        for ids, tokens, bounds in _sets(_opened(sent.select(["b", "_shard", "tokens"]).rename_columns(
-                ["doc_id", "_shard", "packed"])), none):
-            for i, doc in enumerate(ids.tolist()):
-                visitors.setdefault(sides[at], []).append((doc, tokens[bounds[i]: bounds[i + 1]]))
-                at += 1
-        partners: dict[int, list] = {}
-        a, b, shard = _kind(notes, 3, "a", "b", "c")
-        for x, y, s in zip(a.tolist(), b.tolist(), shard.tolist()):
-            partners.setdefault(y, []).append((s, x))
-        links = []
-        for node, doc, own in members(table, notes, b):
-            for side in partners[node]:
-                for other, tokens in visitors.get(side, ()):
-                    low, high = sorted((len(own), len(tokens)))
-                    if doc != other and low and 100 * low >= LIKENESS * high:
-                        common = np.count_nonzero(R.lookup(own, np.ones(len(own), np.int64), tokens, 0))
-                        if 100 * common >= LIKENESS * (low + high - common):
-                            links.append((other, doc))
-                            break  # one link joins the groups
-        return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-    sets = _with_notes(docs, groups.unionByName(asked), send, NOTES)
-    return _with_notes(docs, groups.unionByName(wanted).unionByName(sets), compare, "a bigint, b bigint")
+        order = np.lexsort((size, group, tree))
+        start = np.flatnonzero(np.append(True, tree[order][1:] != tree[order][:-1]))
+        pairs = [np.zeros((2, 0), np.int64)]
+        for at, to in zip(start.tolist(), np.append(start[1:], len(order)).tolist()):
+            own = order[at:to]
+            if group[own[0]] != group[own[-1]]:
+                a, b = tree_pairs(size[own], size[own], slack[own], bits[own], group[own])
+                pairs.append(np.sort(np.stack([doc[own[a]], doc[own[b]]]), axis=0))
+        a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return dealt.join(leaves, "doc").groupBy(F.pmod("tree", F.lit(tasks))).applyInArrow(search, "a bigint, b bigint").distinct()
 
 
 @contextmanager
@@ -358,42 +261,33 @@ def _shuffles_dropped(spark) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def similar_groups(docs: DataFrame, shard_bytes: int = R.SHARD_BYTES) -> DataFrame:
+def similar_groups(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+    scratch_root(docs.sparkSession)
     with _shuffles_dropped(docs.sparkSession):
-        labels = _labels(docs, shard_bytes)
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [np.diff(bounds) for _, _, bounds in _sets(batch, np.zeros(0, np.uint64))]
-            yield pa.record_batch([batch.column(0), pa.array(np.concatenate([NONE, *counts]))], names=["doc_id", "n_shingles"])
-
-    counted = docs.select("doc_id", "text").mapInArrow(sizes, "doc_id bigint, n_shingles bigint")
-    return counted.join(labels, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
-
-
-def _labels(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """``doc_id`` and ``label``, the smallest id of its group, of every document that links with another."""
-    texts = docs.select("doc_id", "text")
-    docs = R.deal(texts, shard_bytes)
-    spark = docs.sparkSession
-    scratch_root(spark)
-    shards = max(1, int(docs.agg(F.max("_shard")).first()[0] or 0) + 1)
-    frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
-    docs = packed(docs)
-    shard_of = lambda c: F.pmod(F.xxhash64(c), F.lit(shards))
-    meetings = meeting_shingles(docs, frequent)
-
-    likely = likely_links(docs, meetings, frequent).select(shard_of("a").alias("a_shard"), "a", shard_of("b").alias("b_shard"), "b")
-    links = confirmed_links(docs, likely, spark.createDataFrame([], NOTES)).checkpoint()
-    groups = connected_components(links).select(
-        shard_of("id").alias("_shard"), F.lit(1).alias("kind"), F.col("id").alias("a"), F.col("label").alias("b"),
-        F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("binary").alias("tokens"))
-    still_open = meeting_shingles(docs, frequent, groups)
-    pairs = open_pairs(nodes(docs, still_open.unionByName(groups), frequent), 4 * shards)
-    more = confirmed_links(docs, pairs, groups).checkpoint()
-    return connected_components(links.union(more)).withColumnRenamed("id", "doc_id")
+        facts = described(docs.select("doc_id", "text")).checkpoint()
+        sets = facts.where("times is null")
+        labels = _labels(docs.select("doc_id", "text"), sets, frequent_shingles(facts))
+    part = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(COPIES)).alias("part")
+    known = labels.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    return sets.select("*", part).join(known, ["same", "part"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def _labels(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``label``, the smallest id of its group, for every set (``same``) that several documents have or that links with another."""
+    filled = sets.where("n_shingles > 0")
+    first = filled.groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).where("id is not null").checkpoint()
+    leads = first.select(F.col("id").alias("doc_id")).distinct()
+    texts = docs.join(leads, "doc_id", "left_semi")
+    met = meetings(texts, docs.sparkSession.sparkContext.broadcast(frequent)).checkpoint()
+
+    several = filled.groupBy("doc_id").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high").select("doc_id")
+    one_id = filled.join(several, "doc_id").join(first, "same").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a < b")
+    links = alike(likely_pairs(met), texts).union(one_id).checkpoint()
+    more = alike(open_pairs(met, connected_components(links), texts), texts).checkpoint()
+    groups = connected_components(links.union(more))
+    return first.join(groups, "id", "left").where("n > 1 or label is not null").select("same", F.coalesce("label", "id").alias("label"))
 
 
 def near_copies(spark, root: str) -> DataFrame:

@@ -25,8 +25,9 @@ def plain(rows):
     return sorted((i, len(s), label[i]) for i, s in sets.items())
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 8000])
-def test_equals_all_pairs(spark, shard_bytes):
+@pytest.mark.parametrize("block_nodes", [J.BLOCK_NODES, 5])
+def test_equals_all_pairs(spark, monkeypatch, block_nodes):
+    monkeypatch.setattr(J, "BLOCK_NODES", block_nodes)
     rnd = random.Random(8)
     text = lambda n: [rnd.choice("abcdefghijklmnop") + rnd.choice("qrstuvwxyz") for _ in range(n)]
     line, rows = text(60), []
@@ -42,7 +43,7 @@ def test_equals_all_pairs(spark, shard_bytes):
     rnd.shuffle(rows)
     rows = [(i * 5 - 40, t) for i, t in enumerate(rows)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, label string").repartition(3)
-    assert sorted(map(tuple, J.similar_groups(docs, shard_bytes).collect())) == plain(rows)
+    assert sorted(map(tuple, J.similar_groups(docs).collect())) == plain(rows)
 
 
 def test_tree_keeps_every_pair_that_may_link():
@@ -53,7 +54,32 @@ def test_tree_keeps_every_pair_that_may_link():
     level = size, size, np.zeros(200, np.int64), bits
     a, b = np.triu_indices(200, 1)
     keep = J.may_link(*level, a, b)
-    assert sorted(zip(*J.tree_pairs(*level))) == sorted(zip(a[keep], b[keep]))
+    assert sorted(zip(*J.tree_pairs(*level, np.arange(200)))) == sorted(zip(a[keep], b[keep]))
+    group = np.arange(200) // 30
+    keep &= group[a] != group[b]
+    assert sorted(zip(*J.tree_pairs(*level, group))) == sorted(zip(a[keep], b[keep]))
+
+
+def test_large_group_with_near_misses(spark):
+    """A third of all rows are near copies of one template; others share most of it without being alike."""
+    rnd = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(180):
+        own = list(base) if i % 3 < 2 else [f"x{rnd.random()}" for _ in range(40)]
+        for at in rnd.sample(range(len(own)), 1 if i % 3 == 0 else rnd.choice([3, 6, 9])):
+            own[at] = f"new{rnd.random()}"
+        rows.append((i, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert sorted(map(tuple, J.similar_groups(docs).collect())) == plain(rows)
+
+
+def test_repeated_and_absent_ids(spark):
+    one, two, three = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, one), (5, one), (5, two), (7, two), (None, three), (9, three), (None, "alone"), (3, None), (4, None)]
+    got = J.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [
+        (0, 1, 0), (0, 3, 9), (1, 3, 1), (3, 0, 3), (4, 0, 4), (5, 3, 1), (5, 3, 1), (7, 3, 1), (9, 3, 9)]
 
 
 def test_empty_table(spark):
