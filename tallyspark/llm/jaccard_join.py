@@ -40,10 +40,11 @@ from tallyspark.session import scratch_root
 WORDS = 5
 LIKENESS = 80  # percent of the union that the intersection must reach
 FREQUENT = 50_000  # shingles at most that are put last for being frequent
-BITS = 1024
+BITS = 4096  # tells sets of up to some 5000 shingles apart
 FAN_OUT = 16
 BLOCK_NODES = 20_000  # documents with one shingle that a task holds in one block
 COPIES = 16  # parts into which the copies of one text are split when they get their group
+BROADCAST_ROWS = 500_000  # narrow rows that every executor may hold; longer lists are shuffled
 NO_SHINGLES = np.zeros(0, np.uint64)
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,6 +80,11 @@ def _sets(ids: pa.Array, texts: pa.Array, frequent: np.ndarray = NO_SHINGLES) ->
         yield ids[block.first: block.first + len(block)], *shingle_sets(block, frequent)
 
 
+def _listed(rows: DataFrame) -> DataFrame:
+    """A written list of ids, broadcast to the texts if it is short enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def described(docs: DataFrame) -> DataFrame:
     """For each document the hash and size of its set, and with ``times`` the shingles that recur in a batch of texts."""
 
@@ -112,34 +118,36 @@ def frequent_shingles(facts: DataFrame) -> np.ndarray:
 def meetings(docs: DataFrame, frequent) -> DataFrame:
     """Each document's first shingles that others have among theirs, with the earliest and latest document of each."""
 
-    def first_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        key, doc = [NO_SHINGLES], [np.zeros(0, np.int64)]
+    def first_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        key, doc, shown = [NO_SHINGLES], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for ids, tokens, bounds in _sets(*batch.columns, frequent.value):
             heads = _heads(bounds)
             key.append(tokens[ragged(bounds[:-1], heads)])
             doc.append(np.repeat(ids.to_numpy(), heads))
-        return np.concatenate(key), np.concatenate(doc)
+            shown.append(np.repeat(heads, heads))
+        return np.concatenate(key), np.concatenate(doc), np.concatenate(shown)
 
     def ends(batches: Batches) -> Batches:
         for batch in batches:
-            key, doc = first_shingles(batch)
+            key, doc, _ = first_shingles(batch)
             order, start, low, high = R._merged(key, doc)
             yield pa.record_batch({"key": key[order][start].view(np.int64), "low": low, "high": high})
 
     def each(batches: Batches) -> Batches:
         for batch in batches:
-            key, doc = first_shingles(batch)
-            yield pa.record_batch({"key": key.view(np.int64), "doc": doc})
+            key, doc, shown = first_shingles(batch)
+            yield pa.record_batch({"key": key.view(np.int64), "doc": doc, "shown": shown.astype(np.int32)})
 
     shared = docs.mapInArrow(ends, "key bigint, low bigint, high bigint").groupBy("key").agg(
         F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    return docs.mapInArrow(each, "key bigint, doc bigint").join(shared, "key")
+    return docs.mapInArrow(each, "key bigint, doc bigint, shown int").join(shared, "key")
 
 
 def likely_pairs(met: DataFrame) -> DataFrame:
-    """Each document with the earliest and with the latest one that most of its first shingles lead to."""
-    sides = met.select("doc", F.explode(F.array("low", "high")).alias("other"), (F.col("other") == F.col("low")).alias("early"))
-    votes = sides.where("doc != other").groupBy("doc", "early", "other").count()
+    """Each document with the earliest and the latest one that most of its first shingles lead to, a quarter of them at least."""
+    sides = met.select("doc", "shown", F.explode(F.array("low", "high")).alias("other"), (F.col("other") == F.col("low")).alias("early"))
+    votes = sides.where("doc != other").groupBy("doc", "early", "other").agg(
+        F.count("*").alias("count"), F.max("shown").alias("shown")).where("4 * count >= shown")
     best = votes.groupBy("doc", "early").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     return best.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
@@ -161,8 +169,9 @@ def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                         keep[at + i] = 100 * common >= LIKENESS * (low + high - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    texts = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text"))
-    return pairs.join(texts("a"), "a").join(texts("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(
+    pairs = _listed(pairs.checkpoint())
+    texts = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")).join(pairs, side)
+    return texts("a").join(texts("b"), ["a", "b"]).select("a", "b", "a_text", "b_text").mapInArrow(
         compare, "a bigint, b bigint")
 
 
@@ -225,7 +234,8 @@ def open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
     once = keys.groupBy("members", "n", "low", "high").agg(F.min("key").alias("key")).select(
         "key", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks"))
     found = grouped.join(once, "key").checkpoint()
-    leaves = signatures(docs.join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text"))
+    wanted = _listed(found.select(F.col("doc").alias("doc_id")).distinct().checkpoint())
+    leaves = signatures(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"))
 
     own = F.pmod(F.xxhash64("doc"), "blocks").alias("block")
     dealt = found.select("key", "doc", "group", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
@@ -278,8 +288,8 @@ def _labels(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame
     """``label``, the smallest id of its group, for every set (``same``) that several documents have or that links with another."""
     filled = sets.where("n_shingles > 0")
     first = filled.groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).where("id is not null").checkpoint()
-    leads = first.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.join(leads, "doc_id", "left_semi")
+    copies = sets.select("doc_id").join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").distinct().checkpoint()
+    texts = docs.where("doc_id is not null").join(_listed(copies), "doc_id", "left_anti")
     met = meetings(texts, docs.sparkSession.sparkContext.broadcast(frequent)).checkpoint()
 
     several = filled.groupBy("doc_id").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high").select("doc_id")
