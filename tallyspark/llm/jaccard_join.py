@@ -42,6 +42,7 @@ LIKENESS = 80  # percent of the union that the intersection must reach
 FREQUENT = 50_000  # shingles at most that are put last for being frequent
 BITS = 4096  # tells sets of up to some 5000 shingles apart
 FAN_OUT = 16
+NODE_PAIRS = 128  # pairs of tree nodes that are opened together, which bounds the memory of a search
 BLOCK_NODES = 20_000  # documents with one shingle that a task holds in one block
 COPIES = 16  # parts into which the copies of one text are split when they get their group
 BROADCAST_ROWS = 500_000  # narrow rows that every executor may hold; longer lists are shuffled
@@ -210,18 +211,29 @@ def tree_pairs(low: np.ndarray, high: np.ndarray, slack: np.ndarray, bits: np.nd
         start = np.arange(0, len(lo), FAN_OUT)
         levels.append((np.minimum.reduceat(lo, start), np.maximum.reduceat(hi, start), np.maximum.reduceat(sl, start),
                        np.bitwise_or.reduceat(bt, start, axis=0), np.minimum.reduceat(first, start), np.maximum.reduceat(last, start)))
-    a = b = np.zeros(1, np.int64)
-    for *level, first, last in levels[-2::-1]:
+    root = np.zeros(1, np.int64)
+    found, waiting = [np.zeros((2, 0), np.int64)], [(len(levels) - 1, root, root)]
+    step = np.arange(FAN_OUT)
+    while waiting:
+        height, a, b = waiting.pop()
+        if height == 0:
+            found.append(np.stack([a, b])[:, a != b])
+            continue
+        if len(a) > NODE_PAIRS:
+            waiting.append((height, a[NODE_PAIRS:], b[NODE_PAIRS:]))
+            a, b = a[:NODE_PAIRS], b[:NODE_PAIRS]
+        *level, first, last = levels[height - 1]
         n = len(first)
-        step = np.arange(FAN_OUT)
         a, b = (x.ravel() for x in np.broadcast_arrays(a[:, None, None] * FAN_OUT + step[:, None], b[:, None, None] * FAN_OUT + step))
         keep = (a <= b) & (a < n) & (b < n)
         a, b = a[keep], b[keep]
         keep = np.minimum(first[a], first[b]) < np.maximum(last[a], last[b])
         a, b = a[keep], b[keep]
         keep = may_link(*level, a, b)
-        a, b = a[keep], b[keep]
-    return a[a != b], b[a != b]
+        if keep.any():
+            waiting.append((height - 1, a[keep], b[keep]))
+    a, b = np.concatenate(found, axis=1)
+    return a, b
 
 
 def open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ def test_tree_keeps_every_pair_that_may_link():
     assert sorted(zip(*J.tree_pairs(*level, group))) == sorted(zip(a[keep], b[keep]))
 
 
+def test_search_compares_a_bounded_number_of_nodes_at_once(monkeypatch):
+    most, plain_check = [], J.may_link
+    monkeypatch.setattr(J, "may_link", lambda *level_and_pairs: most.append(len(level_and_pairs[-1])) or plain_check(*level_and_pairs))
+    n = 600
+    a, b = J.tree_pairs(np.full(n, 50), np.full(n, 50), np.zeros(n, np.int64), np.full((n, J.BITS // 64), 1, np.uint64) * np.uint64(2**64 - 1), np.arange(n))
+    assert len(set(zip(a.tolist(), b.tolist()))) == len(a) == n * (n - 1) // 2
+    assert max(most) <= J.NODE_PAIRS * J.FAN_OUT ** 2
+
+
 def test_large_group_with_near_misses(spark):
     """A third of all rows are near copies of one template; others share most of it without being alike."""
     rnd = random.Random(3)
