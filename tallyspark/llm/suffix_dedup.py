@@ -72,6 +72,20 @@ def _range_minima(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.
     return out
 
 
+def _owners(symbols: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and length of each sorted suffix, by following every text from its end to its start through the finished transform."""
+    rank = np.empty(len(symbols), np.int64)
+    rank[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+    owner, size = np.empty(len(symbols), np.int32), np.empty(len(symbols), np.uint8)
+    place = text = np.arange(texts)
+    length = 0
+    while len(text):
+        owner[place], size[place] = text, length
+        going = symbols[place] > 0
+        place, text, length = rank[place[going]], text[going], length + 1
+    return owner, size
+
+
 def sorted_suffixes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort all suffixes of a collection of texts, none longer than 255 bytes.
 
@@ -82,7 +96,6 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     before = lambda text, length: np.where(
         bounds[text + 1] - length > bounds[text], symbol[data[np.maximum(bounds[text + 1] - length - 1, 0)]], 0).astype(np.uint8)
     transform, shared = _Column(before(texts, 0)), _Column(np.zeros(len(texts), np.uint8))
-    owner, size = _Column(texts.astype(np.int32)), _Column(np.zeros(len(texts), np.uint8))
     place, text, length = texts, texts, 0
     while True:
         symbols = transform.read()
@@ -90,18 +103,21 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
         going = symbols[place] > 0
         place, text = place[going], text[going]
         if not len(text):
-            return owner.read(), size.read(), shared.read()
-        order = np.argsort(symbols, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        rank = rank[place]
+            return *_owners(symbols, len(texts)), shared.read()
+        # Symbol and place in one number, a short one if it can be: sorting these is faster than sorting places by symbol.
+        kind, bits = (np.uint32, 24) if len(symbols) < 1 << 24 else (np.uint64, 40)
+        order = symbols.astype(kind) << kind(bits) | np.arange(len(symbols), dtype=kind)
+        own = order[place]
+        order.sort()
+        rank = np.searchsorted(order, own)
+        order &= kind((1 << bits) - 1)
         target = len(texts) + rank - np.count_nonzero(symbols == 0)
         common = shared.read()
-        previous = order[np.maximum(rank - 1, 0)]
+        previous = order[np.maximum(rank - 1, 0)].astype(np.int64)
         alike = (rank > 0) & (symbols[previous] == symbols[place])
         own = np.zeros(len(place), np.uint8)
         own[alike] = 1 + _range_minima(common, previous[alike] + 1, place[alike] + 1)
-        following = order[np.minimum(rank + 1, len(order) - 1)]
+        following = order[np.minimum(rank + 1, len(order) - 1)].astype(np.int64)
         alike = (rank + 1 < len(order)) & (symbols[following] == symbols[place])
         next_own = 1 + _range_minima(common, place[alike] + 1, following[alike] + 1)
         shared.insert(common, target, own)
@@ -110,8 +126,6 @@ def sorted_suffixes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
         shared.write(common)
         del common, order
         transform.insert(symbols, target, before(text, length))
-        owner.insert(owner.read(), target, text)
-        size.insert(size.read(), target, np.full(len(text), length))
         place = target
 
 
