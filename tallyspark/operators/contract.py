@@ -9,10 +9,10 @@ so that audit rows can show the line as it arrived.
 The typed projection and the rules are Spark SQL expressions handed to
 ``selectExpr`` in one call. Uniqueness within a file ("an earlier line of the
 file has the same id") is an aggregate of the first line number per
-``(source_file, key)`` joined back, so a value repeated on a third of all lines
-is combined map-side rather than sorted in one task. Parent checks join each sale
-to the distinct canonical ids of the same batch's parent lines, a table with one
-row per key.
+``(source_file, key)``, so a value repeated on a third of all lines
+is combined map-side rather than sorted in one task. Parent checks compare the distinct
+ids of a batch's sales with those of its parent lines. Only the keys that break a rule are
+joined back, so the whole lines need not be shuffled for them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tallyspark.functions.dates import (parse_iso_date_or_datetime_sql, parse_is
 from tallyspark.functions.numbers import is_number_sql, parse_decimal_sql, parse_truncated_int_sql
 from tallyspark.functions.text import (blank_to_null_sql, canonical_uuid_sql, clean_text_sql, lit_sql,
                                        title_case_sql, trim_ws_sql)
-from tallyspark.session import AS_OF
+from tallyspark.session import AS_OF, listed
 from tallyspark.sources.feeds import ENTITIES, FEED_COLUMNS, LINEAGE_COLUMNS, complete_batches
 
 # Rejection rate (percent, rounded to 2 places) above which an entity halts its batch.
@@ -63,15 +63,17 @@ def _typed(lines: DataFrame, entity: str, exprs: dict[str, str]) -> DataFrame:
     return raw.selectExpr("*", *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
-def _first_line_flag(df: DataFrame, key: str, flag: str) -> DataFrame:
+def _few(rows: DataFrame, cut) -> DataFrame:
+    """Keys that break a rule, to be joined to the lines. Written first, they can be sent to the lines instead of moving these."""
+    return rows if cut is _same else listed(cut(rows))
+
+
+def _first_line_flag(df: DataFrame, key: str, flag: str, cut) -> DataFrame:
     """Add ``flag``: true when an earlier line of the same file has the same non-NULL ``key``."""
-    firsts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy("source_file", key)
-        .agg(F.min("line_no").alias("_first_line"))
-    )
+    repeated = df.where(F.col(key).isNotNull()).groupBy("source_file", key).agg(
+        F.min("line_no").alias("_first_line"), F.max("line_no").alias("_last_line")).where("_first_line < _last_line")
     return (
-        df.join(firsts, ["source_file", key], "left")
+        df.join(_few(repeated.drop("_last_line"), cut), ["source_file", key], "left")
         .withColumn(flag, F.coalesce(F.col("line_no") > F.col("_first_line"), F.lit(False)))
         .drop("_first_line")
     )
@@ -153,8 +155,8 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF, cut=_same) -> DataFr
     }).selectExpr("*", f"{parse_ymd_sql('_dob_text')} AS date_of_birth",
                   f"{parse_iso_datetime_sql('_reg_text')} AS registration_date")
     typed = cut(typed)
-    typed = _first_line_flag(typed, "customer_id", "_dup_id")
-    typed = _first_line_flag(typed, "email", "_dup_email")
+    typed = _first_line_flag(typed, "customer_id", "_dup_id", cut)
+    typed = _first_line_flag(typed, "email", "_dup_email", cut)
     rules = [
         Rule("type_uuid", "customer_id is missing or not a canonical v4 UUID", "customer_id IS NULL"),
         Rule("not_null_first_name", "first_name is required", "first_name IS NULL"),
@@ -202,7 +204,7 @@ def products(lines: DataFrame, cut=_same) -> DataFrame:
                   f"{parse_decimal_sql('_cost_text', 2)} AS _cost",
                   f"{parse_truncated_int_sql('_stock_text')} AS _stock")
     typed = cut(typed)
-    typed = _first_line_flag(typed, "product_id", "_dup_id")
+    typed = _first_line_flag(typed, "product_id", "_dup_id", cut)
     num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_price_text", "_cost_text", "_stock_text")}
     rules = [
         Rule("type_uuid", "product_id is missing or not a canonical v4 UUID", "product_id IS NULL"),
@@ -239,17 +241,12 @@ def products(lines: DataFrame, cut=_same) -> DataFrame:
     )
 
 
-def _parent_marks(sales: DataFrame, parents: DataFrame, entity: str, key: str) -> DataFrame:
-    """Mark each sale with whether its batch has parent lines and whether its key is among them."""
-    parent_ids = (
-        parents.select("batch_ts", F.col(key).alias(f"_p_{key}")).where(F.col(f"_p_{key}").isNotNull()).distinct()
-        .withColumn(f"_has_{key}", F.lit(True))
-    )
-    parent_batches = parents.select("batch_ts").distinct().withColumn(f"_batch_has_{entity}", F.lit(True))
-    joined = sales.join(
-        parent_ids, (sales["batch_ts"] == parent_ids["batch_ts"]) & (sales[key] == parent_ids[f"_p_{key}"]), "left"
-    ).drop(parent_ids["batch_ts"]).drop(f"_p_{key}")
-    return joined.join(parent_batches, "batch_ts", "left")
+def _orphan_flag(sales: DataFrame, parents: DataFrame, key: str, flag: str, cut) -> DataFrame:
+    """Add ``flag``: true when the sale's batch has parent lines, but none with its non-NULL ``key``."""
+    parents = parents.select("batch_ts", key)
+    orphans = sales.where(F.col(key).isNotNull()).select("batch_ts", key).distinct().join(
+        parents, ["batch_ts", key], "left_anti").join(parents.select("batch_ts").distinct(), "batch_ts", "left_semi")
+    return sales.join(_few(orphans.withColumn(flag, F.lit(True)), cut), ["batch_ts", key], "left")
 
 
 def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
@@ -278,18 +275,16 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
                   f"{parse_decimal_sql('_disc_text')} AS _disc",
                   f"{parse_iso_date_or_datetime_sql('_date_text')} AS sale_date")
     typed = cut(typed)
-    typed = _first_line_flag(typed, "sale_id", "_dup_id")
-    typed = _parent_marks(typed, customer_lines, "customers", "customer_id")
-    typed = _parent_marks(typed, product_lines, "products", "product_id")
+    typed = _first_line_flag(typed, "sale_id", "_dup_id", cut)
+    typed = _orphan_flag(typed, customer_lines, "customer_id", "_no_customer", cut)
+    typed = _orphan_flag(typed, product_lines, "product_id", "_no_product", cut)
     num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_qty_text", "_price_text", "_total_text")}
     rules = [
         Rule("type_uuid_sale_id", "sale_id is missing or not a canonical v4 UUID", "sale_id IS NULL"),
         Rule("type_uuid_customer_id", "customer_id is missing or not a canonical v4 UUID", "customer_id IS NULL"),
         Rule("type_uuid_product_id", "product_id is missing or not a canonical v4 UUID", "product_id IS NULL"),
-        Rule("fk_customer_id", "customer_id not among the batch's customer lines",
-             "customer_id IS NOT NULL AND _batch_has_customers AND _has_customer_id IS NULL"),
-        Rule("fk_product_id", "product_id not among the batch's product lines",
-             "product_id IS NOT NULL AND _batch_has_products AND _has_product_id IS NULL"),
+        Rule("fk_customer_id", "customer_id not among the batch's customer lines", "_no_customer"),
+        Rule("fk_product_id", "product_id not among the batch's product lines", "_no_product"),
         Rule("type_quantity", "quantity is missing or not a number", f"NOT {num['_qty_text']}"),
         Rule("range_quantity", "quantity outside 1..10000",
              f"{num['_qty_text']} AND (_qty IS NULL OR _qty < 1 OR _qty > 10000)"),
@@ -315,8 +310,7 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
                        "try_cast(_total AS decimal(12,2)) AS total_amount",
                        "try_cast(round(_disc, 2) AS decimal(5,2)) AS discount_percent")
         .drop("_qty_text", "_price_text", "_total_text", "_disc_text", "_date_text", "_qty", "_price", "_total",
-              "_disc", "_dup_id", "_has_customer_id", "_has_product_id", "_batch_has_customers",
-              "_batch_has_products")
+              "_disc", "_dup_id", "_no_customer", "_no_product")
     )
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Reference time for "now", "future" and "today" in every job unless a caller passes another.
 AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59)
@@ -70,7 +71,15 @@ def written(spark: SparkSession, name: str = "warehouse") -> Callable[[DataFrame
 
     def cut(df: DataFrame) -> DataFrame:
         path = f"{folder}/stage{next(counter):02d}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
     return cut
+
+
+BROADCAST_ROWS = 300_000  # narrow rows that every executor may hold
+
+
+def listed(rows: DataFrame) -> DataFrame:
+    """A written list of keys, sent whole to every executor if it is short, so that the wide rows it is joined to stay in place."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

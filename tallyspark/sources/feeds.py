@@ -60,7 +60,7 @@ def all_feed_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
         folder = f"{scratch_root(spark).rstrip('/')}/feed-lines-{uuid.uuid4().hex}"
         def write(e: str) -> DataFrame:
-            feed_lines(spark, root, e).write.parquet(f"{folder}/{e}")
+            feed_lines(spark, root, e).write.option("compression", "zstd").parquet(f"{folder}/{e}")
             return spark.read.parquet(f"{folder}/{e}")
 
         with ThreadPoolExecutor(len(ENTITIES)) as pool:

@@ -1,6 +1,7 @@
 from helpers import customer, feed, product, sale
 
 from tallyspark.operators import contract
+from tallyspark.session import written
 
 
 def verdicts(df):
@@ -139,3 +140,20 @@ def test_gate_decision_thresholds(spark):
     c2 = d[("20250102_000000", "customers")]
     assert (c2["entity_halted"], c2["batch_status"]) == (True, "HALT")
     assert d[("20250102_000000", "sales")]["batch_status"] == "HALT"
+
+
+def test_whole_lines_stay_in_place(spark):
+    """Only the keys that break a rule travel; the lines are not shuffled for the checks of their keys."""
+    people = written(spark)(feed(spark, "customers", [customer(1), customer(1, email="other@shop.example"), customer(2)]))
+    goods, sold = feed(spark, "products", [product(1)]), feed(spark, "sales", [sale(1, 1, 1), sale(1, 2, 1), sale(2, 9, 1), sale(3, 1, 8)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gated = contract.customers(people, cut=written(spark))
+        sales = contract.sales(sold, gated, contract.products(goods), cut=written(spark))
+        for lines in (gated, sales):
+            assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+        broken = {r["line_no"]: r["violated_rules"] for r in sales.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r["line_no"] for r in gated.where("not is_valid").collect()] == [3]
+    assert broken == {2: [], 3: ["unique_sale_id"], 4: ["fk_customer_id"], 5: ["fk_product_id"]}
