@@ -1,9 +1,10 @@
 """Incremental batch loader with a ledger written last.
 
-Each run takes the complete batches not yet in the ledger (oldest first, at most
-``max_batches`` of them) and, in this order, writes: rejection audit rows, one
-validation row per batch and entity, a JSON report, the staged valid lines, a
-new snapshot of both type-2 dimensions, the new fact rows, the check results,
+Each run takes all complete batches not yet in the ledger, or the oldest
+``max_batches`` of them. Its steps treat them as one set: every run rewrites the
+dimensions, so few large runs cost much less than many small ones. A run writes, in
+this order: rejection audit rows, one validation row per batch and entity, a JSON
+report, the staged valid lines, a new snapshot of both type-2 dimensions, the new fact rows, the check results,
 one run-log row per step, and finally one ledger row per batch.
 
 Every write goes to a folder named by the run's id and nothing is ever deleted:
@@ -21,13 +22,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.dates import stamp_time
-from tallyspark.functions.text import lit_sql
 from tallyspark.operators import contract, facts, keys, load_checks, scd2
 from tallyspark.plans import warehouse as W
 from tallyspark.session import AS_OF, scratch_root
@@ -190,26 +191,20 @@ def time_lit(time: dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(sep=' ')}'")
 
 
-def _write(df: DataFrame, path: str, counts: dict[str, str], partition: str | None = None) -> tuple[DataFrame, dict[str, int]]:
-    """Append ``df`` under ``path``; the table as written, and for each name in ``counts`` the rows that met its condition.
-
-    Rows are counted while they are written.
-    """
-    seen = Observation()
-    observed = df.observe(seen, F.count("*").alias("rows"), *[F.count_if(F.expr(condition)).alias(f"c{i}") for i, condition in enumerate(counts.values())])
-    writer = observed.write.mode("append")
-    (writer.partitionBy(partition) if partition else writer).parquet(path)
-    found = seen.get
-    # An empty result stays readable with its own schema.
-    return df.sparkSession.read.schema(df.schema).parquet(path), {name: found.get(f"c{i}") or 0 for i, name in enumerate(counts)}
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` under ``path``; the table as written. An empty one stays readable with its own schema."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _per_batch(batches: list[str], column: str = "batch_ts") -> dict[str, str]:
-    return {b: f"{column} = {lit_sql(b)}" for b in batches}
+def _per_batch(rows: DataFrame, batches: list[str], stamp: str = "batch_ts") -> dict[str, int]:
+    """How many of the rows each batch has; ``stamp`` is the expression that names a row's batch."""
+    found = dict(rows.groupBy(F.expr(stamp).alias("batch")).count().collect())  # one row a batch
+    return {b: found.get(b, 0) for b in batches}
 
 
 def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_of: dt.datetime = AS_OF,
-             max_batches: int = 50, batch_order: DataFrame | None = None,
+             max_batches: int | None = None, batch_order: DataFrame | None = None,
              stop_before: str | None = None) -> int:
     """Load the next pending complete batches; returns how many batches were committed (0 when none)."""
     run_id, loaded_at = time.time_ns(), utc_now()
@@ -224,7 +219,7 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
         pending = pending.withColumn("batch_order", F.col("batch_ts"))
     else:
         pending = pending.join(batch_order, "batch_ts")
-    chosen = [tuple(r) for r in pending.select("batch_ts", "batch_order").orderBy("batch_order", "batch_ts").limit(max_batches).collect()]
+    chosen = [tuple(r) for r in pending.select("batch_ts", "batch_order").orderBy("batch_order", "batch_ts").collect()][:max_batches]
     if not chosen:
         return 0
     stamps = [b for b, _ in chosen]
@@ -237,9 +232,9 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
         gc, gp = W.together(lambda: cut(contract.customers(batch["customers"], as_of, cut=cut)),
                             lambda: cut(contract.products(batch["products"], cut=cut)))
         gs = cut(contract.sales(batch["sales"], gc.select("batch_ts", "customer_id"),
-                                gp.select("batch_ts", "product_id"), as_of))
+                                gp.select("batch_ts", "product_id"), as_of, cut=cut))
         gated = {"customers": gc, "products": gp, "sales": gs}
-        decision = cut(contract.gate_decision(gated, batch))
+        decision = cut(contract.gate_decision(gated, gated))
         verdicts = decision.collect()  # three rows a batch
         for row in verdicts:
             records[row.batch_ts] = records.get(row.batch_ts, 0) + row.total_lines
@@ -269,11 +264,9 @@ def _load(spark: SparkSession, store: Store, run_id: int, log: RunLog, valid: di
     """
     checkpoint("staging")
     with log.step("load_to_staging") as records:
-        written = W.together(*[
-            lambda e=e: _write(_staging_lines(valid[e], e, loaded_at), store.path(f"staging_{e}", run_id), _per_batch(loaded), "batch_ts")
-            for e in ENTITIES])
-        staged = {e: lines for e, (lines, _) in zip(ENTITIES, written)}
-        records.update({b: sum(counts[b] for _, counts in written) for b in loaded})
+        staged = dict(zip(ENTITIES, W.together(*[
+            lambda e=e: _write(_staging_lines(valid[e], e, loaded_at), store.path(f"staging_{e}", run_id)) for e in ENTITIES])))
+        records.update(_per_batch(reduce(DataFrame.unionByName, [lines.select("batch_ts") for lines in staged.values()]), loaded))
 
     checkpoint("dimensions")
 
@@ -282,10 +275,9 @@ def _load(spark: SparkSession, store: Store, run_id: int, log: RunLog, valid: di
             previous = latest_snapshot(spark, store, table)
             history = derived(merge_history(previous, appearances, key))
             history = _with_keys(history, previous, surrogate, ["batch_order", key, "version"], cut)
-            closed = {f"closed {b}": f"expiration_date = to_timestamp_ntz({lit_sql(b)}, 'yyyyMMdd_HHmmss')" for b in loaded}
-            history, counts = _write(history, store.path(table, run_id), _per_batch(loaded, "opened_batch_ts") | closed)
-            records.update({b: counts[b] for b in loaded})
-            return history, dict(records), {b: counts[f"closed {b}"] for b in loaded}
+            history = _write(history, store.path(table, run_id))
+            records.update(_per_batch(history, loaded, "opened_batch_ts"))
+            return history, dict(records), _per_batch(history, loaded, "date_format(expiration_date, 'yyyyMMdd_HHmmss')")
 
     (ch, c_new, c_closed), (ph, p_new, p_closed) = W.together(
         lambda: transform("customer_history", "customer_id", "customer_key", W.customer_appearances(valid["customers"]),
@@ -303,10 +295,11 @@ def _load(spark: SparkSession, store: Store, run_id: int, log: RunLog, valid: di
             seen = known.select("sale_id").join(new_lines.select("sale_id").distinct(), "sale_id", "left_semi")
             new_lines = new_lines.join(seen, "sale_id", "left_anti")
         fact = _with_keys(W.fact_sales(new_lines, ch, ph), known, "sale_key", ["batch_order", "line_no"], cut)
-        fact, sales_loaded = _write(fact, store.path("fact_sales", run_id), _per_batch(loaded), "batch_ts")
+        fact = _write(fact, store.path("fact_sales", run_id))
+        sales_loaded = _per_batch(fact, loaded)
         records.update(sales_loaded)
         days = fact.agg(F.min(F.to_date("sale_date")).alias("first"), F.max(F.to_date("sale_date")).alias("last"))
-        calendar, _ = _write(W.widened_calendar(spark, days, latest_snapshot(spark, store, "dim_date")), store.path("dim_date", run_id), {})
+        calendar = _write(W.widened_calendar(spark, days, latest_snapshot(spark, store, "dim_date")), store.path("dim_date", run_id))
 
     checkpoint("checks")
     with log.step("run_quality_checks") as records:
@@ -351,7 +344,7 @@ def _staging_lines(valid: DataFrame, entity: str, loaded_at: dt.datetime) -> Dat
 
 
 def load_all(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_of: dt.datetime = AS_OF,
-             max_batches: int = 50, batch_order: DataFrame | None = None) -> DataFrame:
+             max_batches: int | None = None, batch_order: DataFrame | None = None) -> DataFrame:
     """Run until no complete batch is pending; returns the ledger."""
     while run_once(spark, feeds, store, as_of, max_batches, batch_order):
         pass

@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from helpers import customer, feed, product, sale
 from test_warehouse import feeds
 
 from tallyspark.plans import load as L
@@ -68,3 +69,13 @@ def test_late_batch_keeps_every_version_and_link(spark):
             assert a[3] if a[0] != b[0] else (a[2] == b[1] and not a[3])
         assert rows[-1][3]
     assert {r["batch_ts"] for r in L.ledger(spark, store).collect()} == {"20250101_000000", late, "20250103_000000"}
+
+
+def test_all_pending_batches_share_one_run(spark):
+    stamps = [f"202501{day:02d}_{hour:02d}0000" for day in range(1, 19) for hour in (0, 8, 16)]
+    f = {"customers": feed(spark, "customers", [customer(1, batch_ts=b) for b in stamps]),
+         "products": feed(spark, "products", [product(1, batch_ts=b) for b in stamps]),
+         "sales": feed(spark, "sales", [sale(i, 1, 1, batch_ts=b) for i, b in enumerate(stamps)])}
+    ledger = L.load_all(spark, f, L.Store(tempfile.mkdtemp(prefix="load-"))).collect()
+    assert sorted((r["batch_ts"], r["sales_loaded"]) for r in ledger) == [(b, 1) for b in stamps]
+    assert len({r["run_id"] for r in ledger}) == 1
