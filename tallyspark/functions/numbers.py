@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import lit_sql, trim_ws_sql
+from tallyspark.functions.text import lit_sql, seldom_sql, trim_ws_sql
 
 # Finite decimal text: optional sign, digits with an optional point (or a leading point), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _WIDE = "decimal(38,10)"
+# Text that a cast to the wide type reads exactly.
+_PLAIN_NUMBER = r"^[+-]?[0-9]{1,28}(\.[0-9]{1,10})?\z"
 _SIGNED_DIGITS = r"^([+-]?[0-9]*\.?[0-9]{0,10})[0-9]*$"
 
 
 def is_number_sql(x: str) -> str:
     """True when the trimmed text is a finite decimal number; NULL text gives NULL."""
-    return f"({trim_ws_sql(x)} RLIKE {lit_sql(NUMBER_PATTERN)})"
+    return f"({x} RLIKE {lit_sql(_PLAIN_NUMBER)} OR {trim_ws_sql(x)} RLIKE {lit_sql(NUMBER_PATTERN)})"
 
 
 def _without_exponent(t: str) -> str:
@@ -40,9 +42,12 @@ def parse_decimal_sql(x: str, scale: int | None = None, precision: int = 38) ->
     Digits beyond the tenth decimal are cut, never rounded, so a later truncation or rounding
     to fewer places gives what the full text would. With ``scale`` the value is rounded half up.
     """
-    t = trim_ws_sql(x)
-    cut = f"regexp_replace({_without_exponent(t)}, {lit_sql(_SIGNED_DIGITS)}, '$1')"
-    wide = f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({cut} AS {_WIDE}) END"
+    def parsed(x: str) -> str:
+        t = trim_ws_sql(x)
+        cut = f"regexp_replace({_without_exponent(t)}, {lit_sql(_SIGNED_DIGITS)}, '$1')"
+        return f"CASE WHEN {t} RLIKE {lit_sql(NUMBER_PATTERN)} THEN try_cast({cut} AS {_WIDE}) END"
+
+    wide = f"CASE WHEN {x} RLIKE {lit_sql(_PLAIN_NUMBER)} THEN try_cast({x} AS {_WIDE}) ELSE {seldom_sql(x, parsed)} END"
     if scale is None:
         return wide
     return f"try_cast(round({wide}, {scale}) AS decimal({precision},{scale}))"

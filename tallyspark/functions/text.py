@@ -9,6 +9,8 @@ JVM-side either way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def seldom_sql(x: str, rule: Callable[[str], str]) -> str:
+    """``rule`` applied to ``x`` outside generated code, for a long expression that few values reach.
+
+    Inlined, it would make the method around it too large for the JVM to compile, which slows every row.
+    """
+    return f"transform(array({x}), seldom -> {rule('seldom')})[0]"
+
+
 def trim_ws_sql(x: str) -> str:
     """Strip leading and trailing white space of any kind (tabs, newlines, Unicode spaces)."""
     return f"regexp_replace({x}, {lit_sql(r'(?U)^\s+|\s+$')}, '')"
@@ -52,7 +62,8 @@ def title_case_sql(x: str) -> str:
     runs = f"regexp_extract_all({x}, {lit_sql(r'(\p{L}+|[^\p{L}]+)')}, 1)"
     fix = (f"r -> CASE WHEN r RLIKE {lit_sql(r'^\p{L}')} "
            f"THEN concat(upper(substring(r, 1, 1)), lower(substring(r, 2))) ELSE r END")
-    return f"CASE WHEN {x} IS NOT NULL THEN array_join(transform({runs}, {fix}), '') END"
+    done = lit_sql(r"^\p{Lu}\p{Ll}*\z")
+    return f"CASE WHEN {x} RLIKE {done} THEN {x} WHEN {x} IS NOT NULL THEN array_join(transform({runs}, {fix}), '') END"
 
 
 def canonical_uuid_sql(x: str) -> str:
@@ -60,13 +71,17 @@ def canonical_uuid_sql(x: str) -> str:
 
     Trims white space and lower-cases; removes one pair of surrounding braces or a
     leading ``urn:uuid:``; inserts dashes when exactly 32 hex digits remain. Each
-    step nests the previous one once, so every regular expression runs once per value.
+    step nests the previous one once, so every regular expression runs once per value,
+    and an id that is canonical already passes after the first.
     """
-    t = f"lower({trim_ws_sql(x)})"
-    unwrapped = f"regexp_replace({t}, {lit_sql(r'^\{(.*)\}$|^urn:uuid:(.*)$')}, '$1$2')"
-    dashed = (f"regexp_replace({unwrapped}, '^([0-9a-f]{{8}})([0-9a-f]{{4}})([0-9a-f]{{4}})([0-9a-f]{{4}})"
-              f"([0-9a-f]{{12}})$', '$1-$2-$3-$4-$5')")
-    return f"nullif(regexp_extract({dashed}, {lit_sql('(' + UUID_V4_PATTERN + ')')}, 1), '')"
+    def found(x: str) -> str:
+        t = f"lower({trim_ws_sql(x)})"
+        unwrapped = f"regexp_replace({t}, {lit_sql(r'^\{(.*)\}$|^urn:uuid:(.*)$')}, '$1$2')"
+        dashed = (f"regexp_replace({unwrapped}, '^([0-9a-f]{{8}})([0-9a-f]{{4}})([0-9a-f]{{4}})([0-9a-f]{{4}})"
+                  f"([0-9a-f]{{12}})$', '$1-$2-$3-$4-$5')")
+        return f"nullif(regexp_extract({dashed}, {lit_sql('(' + UUID_V4_PATTERN + ')')}, 1), '')"
+
+    return f"CASE WHEN {x} RLIKE {lit_sql(UUID_V4_PATTERN[:-1] + r'\z')} THEN {x} ELSE {seldom_sql(x, found)} END"
 
 
 def md5_pipe_sql(*xs: str) -> str:

@@ -11,8 +11,9 @@ The typed projection and the rules are Spark SQL expressions handed to
 file has the same id") is an aggregate of the first line number per
 ``(source_file, key)``, so a value repeated on a third of all lines
 is combined map-side rather than sorted in one task. Parent checks compare the distinct
-ids of a batch's sales with those of its parent lines. Only the keys that break a rule are
-joined back, so the whole lines need not be shuffled for them.
+ids of a batch's sales with those of its parent lines. Both see the ids only. The lines they
+find are listed by block of their file, about two bytes a line, and the list is sent to
+the whole lines, which are neither shuffled nor written in between.
 """
 
 from __future__ import annotations
@@ -46,15 +47,12 @@ class Rule:
 
 
 def _annotate(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    def fired(rule: Rule) -> str:
-        return f"coalesce({rule.fails}, false)"
-
-    violated = "array_compact(array(" + ", ".join(
-        f"CASE WHEN {fired(r)} THEN {lit_sql(r.name)} END" for r in rules) + "))"
-    reasons = "array_compact(array(" + ", ".join(
-        f"CASE WHEN {fired(r)} THEN {lit_sql(r.message)} END" for r in rules if r.rejects) + "))"
-    out = df.selectExpr("*", f"{violated} AS violated_rules", f"{reasons} AS rejection_reasons")
-    return out.withColumn("is_valid", F.size("rejection_reasons") == 0)
+    """Evaluate each rule once; the reasons follow from the names of the broken rules."""
+    broken = ", ".join(f"CASE WHEN {r.fails} THEN {lit_sql(r.name)} END" for r in rules)
+    messages = ", ".join(f"{lit_sql(r.name)}, {lit_sql(r.message)}" for r in rules if r.rejects)
+    reasons = f"array_compact(transform(violated_rules, r -> try_element_at(map({messages}), r)))"
+    return df.selectExpr("*", f"array_compact(array({broken})) AS violated_rules").selectExpr(
+        "*", f"{reasons} AS rejection_reasons").withColumn("is_valid", F.size("rejection_reasons") == 0)
 
 
 def _typed(lines: DataFrame, entity: str, exprs: dict[str, str]) -> DataFrame:
@@ -64,19 +62,38 @@ def _typed(lines: DataFrame, entity: str, exprs: dict[str, str]) -> DataFrame:
 
 
 def _few(rows: DataFrame, cut) -> DataFrame:
-    """Keys that break a rule, to be joined to the lines. Written first, they can be sent to the lines instead of moving these."""
+    """Rows about what breaks a rule, to be joined to lines. Written first, they can be sent to the lines instead of moving these."""
     return rows if cut is _same else listed(cut(rows))
 
 
-def _first_line_flag(df: DataFrame, key: str, flag: str, cut) -> DataFrame:
-    """Add ``flag``: true when an earlier line of the same file has the same non-NULL ``key``."""
-    repeated = df.where(F.col(key).isNotNull()).groupBy("source_file", key).agg(
+def _repeats(ids: DataFrame, key: str, cut) -> DataFrame:
+    """Place of each line for which an earlier line of the same file has the same non-NULL ``key``."""
+    repeated = ids.where(F.col(key).isNotNull()).groupBy("source_file", key).agg(
         F.min("line_no").alias("_first_line"), F.max("line_no").alias("_last_line")).where("_first_line < _last_line")
-    return (
-        df.join(_few(repeated.drop("_last_line"), cut), ["source_file", key], "left")
-        .withColumn(flag, F.coalesce(F.col("line_no") > F.col("_first_line"), F.lit(False)))
-        .drop("_first_line")
-    )
+    return ids.select("source_file", "line_no", key).join(
+        _few(repeated.drop("_last_line"), cut), ["source_file", key]).where("line_no > _first_line").select("source_file", "line_no")
+
+
+def _orphans(ids: DataFrame, parents: DataFrame, key: str, cut) -> DataFrame:
+    """Place of each sale whose batch has parent lines, but none with its non-NULL ``key``."""
+    parents = parents.select("batch_ts", key)
+    missing = ids.where(F.col(key).isNotNull()).select("batch_ts", key).distinct().join(
+        parents, ["batch_ts", key], "left_anti").join(parents.select("batch_ts").distinct(), "batch_ts", "left_semi")
+    return ids.select("source_file", "line_no", "batch_ts", key).join(
+        _few(missing, cut), ["batch_ts", key]).select("source_file", "line_no")
+
+
+BLOCK = 1024  # lines of a file whose flags stand in one row
+
+
+def _flagged(df: DataFrame, places: dict[str, DataFrame], cut) -> DataFrame:
+    """Add one boolean column per entry of ``places``: true for the lines that it lists."""
+    block, within = F.floor(F.col("line_no") / BLOCK), (F.col("line_no") % BLOCK).cast("smallint")
+    found = reduce(DataFrame.unionByName, [p.withColumn("_flag", F.lit(flag)) for flag, p in places.items()])
+    blocks = found.groupBy("source_file", block.alias("_block")).agg(
+        *[F.collect_set(F.when(F.col("_flag") == flag, within)).alias(flag) for flag in places])
+    return df.withColumn("_block", block).join(_few(blocks, cut), ["source_file", "_block"], "left").withColumns(
+        {flag: F.coalesce(F.array_contains(flag, within), F.lit(False)) for flag in places}).drop("_block")
 
 
 def _too_long(c: str, limit: int) -> str:
@@ -154,9 +171,8 @@ def customers(lines: DataFrame, as_of: dt.datetime = AS_OF, cut=_same) -> DataFr
         "row_hash": clean_text_sql("raw_row_hash"),
     }).selectExpr("*", f"{parse_ymd_sql('_dob_text')} AS date_of_birth",
                   f"{parse_iso_datetime_sql('_reg_text')} AS registration_date")
-    typed = cut(typed)
-    typed = _first_line_flag(typed, "customer_id", "_dup_id", cut)
-    typed = _first_line_flag(typed, "email", "_dup_email", cut)
+    ids = cut(typed.select("source_file", "line_no", "customer_id", "email"))
+    typed = _flagged(typed, {"_dup_id": _repeats(ids, "customer_id", cut), "_dup_email": _repeats(ids, "email", cut)}, cut)
     rules = [
         Rule("type_uuid", "customer_id is missing or not a canonical v4 UUID", "customer_id IS NULL"),
         Rule("not_null_first_name", "first_name is required", "first_name IS NULL"),
@@ -203,8 +219,8 @@ def products(lines: DataFrame, cut=_same) -> DataFrame:
     }).selectExpr("*", f"{parse_decimal_sql('_price_text', 2)} AS _price",
                   f"{parse_decimal_sql('_cost_text', 2)} AS _cost",
                   f"{parse_truncated_int_sql('_stock_text')} AS _stock")
-    typed = cut(typed)
-    typed = _first_line_flag(typed, "product_id", "_dup_id", cut)
+    ids = cut(typed.select("source_file", "line_no", "product_id"))
+    typed = _flagged(typed, {"_dup_id": _repeats(ids, "product_id", cut)}, cut)
     num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_price_text", "_cost_text", "_stock_text")}
     rules = [
         Rule("type_uuid", "product_id is missing or not a canonical v4 UUID", "product_id IS NULL"),
@@ -241,14 +257,6 @@ def products(lines: DataFrame, cut=_same) -> DataFrame:
     )
 
 
-def _orphan_flag(sales: DataFrame, parents: DataFrame, key: str, flag: str, cut) -> DataFrame:
-    """Add ``flag``: true when the sale's batch has parent lines, but none with its non-NULL ``key``."""
-    parents = parents.select("batch_ts", key)
-    orphans = sales.where(F.col(key).isNotNull()).select("batch_ts", key).distinct().join(
-        parents, ["batch_ts", key], "left_anti").join(parents.select("batch_ts").distinct(), "batch_ts", "left_semi")
-    return sales.join(_few(orphans.withColumn(flag, F.lit(True)), cut), ["batch_ts", key], "left")
-
-
 def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
           as_of: dt.datetime = AS_OF, cut=_same) -> DataFrame:
     """Contract gate over sale lines, with parents taken from the same batch's customer and product lines.
@@ -274,10 +282,9 @@ def sales(lines: DataFrame, customer_lines: DataFrame, product_lines: DataFrame,
                   f"{parse_decimal_sql('_total_text', 2)} AS _total",
                   f"{parse_decimal_sql('_disc_text')} AS _disc",
                   f"{parse_iso_date_or_datetime_sql('_date_text')} AS sale_date")
-    typed = cut(typed)
-    typed = _first_line_flag(typed, "sale_id", "_dup_id", cut)
-    typed = _orphan_flag(typed, customer_lines, "customer_id", "_no_customer", cut)
-    typed = _orphan_flag(typed, product_lines, "product_id", "_no_product", cut)
+    ids = cut(typed.select("source_file", "line_no", "batch_ts", "sale_id", "customer_id", "product_id"))
+    typed = _flagged(typed, {"_dup_id": _repeats(ids, "sale_id", cut), "_no_customer": _orphans(ids, customer_lines, "customer_id", cut),
+                             "_no_product": _orphans(ids, product_lines, "product_id", cut)}, cut)
     num = {c: f"coalesce({is_number_sql(c)}, false)" for c in ("_qty_text", "_price_text", "_total_text")}
     rules = [
         Rule("type_uuid_sale_id", "sale_id is missing or not a canonical v4 UUID", "sale_id IS NULL"),

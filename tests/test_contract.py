@@ -1,5 +1,6 @@
 from helpers import customer, feed, product, sale
 
+from tallyspark import session
 from tallyspark.operators import contract
 from tallyspark.session import written
 
@@ -157,3 +158,19 @@ def test_whole_lines_stay_in_place(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [r["line_no"] for r in gated.where("not is_valid").collect()] == [3]
     assert broken == {2: [], 3: ["unique_sale_id"], 4: ["fk_customer_id"], 5: ["fk_product_id"]}
+
+
+def test_whole_lines_stay_in_place_however_many_ids_repeat(spark, monkeypatch):
+    """Lines far apart in a made-up file repeat more ids than may be sent to the lines; blocks of flags still may."""
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [customer(n, line_no=n + 2) for n in range(6)] + [
+            customer(n, line_no=n + 3000, email=f"again{n}@shop.example") for n in range(7)]
+        out = contract.customers(feed(spark, "customers", rows), cut=written(spark))
+        assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        broken = {n: v[1] for n, v in verdicts(out).items() if v[1]}
+        assert broken == {n + 3000: ["unique_customer_id"] for n in range(6)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
