@@ -236,6 +236,19 @@ def tree_pairs(low: np.ndarray, high: np.ndarray, slack: np.ndarray, bits: np.nd
     return a, b
 
 
+def dealt(found: DataFrame) -> DataFrame:
+    """The leaves of every tree, and the task that searches it.
+
+    The documents of a frequent shingle stand in one tree for each two of its blocks. Such a tree has a task of its
+    own, so a task's memory does not grow with the number of blocks; the trees of other shingles share tasks.
+    """
+    own = F.pmod(F.xxhash64("doc"), "blocks").alias("block")
+    tasks = max(1, found.count() // BLOCK_NODES)
+    return found.select("key", "doc", "group", "blocks", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tree"), "doc", "group", "blocks").select(
+        "tree", "doc", "group", F.when(F.col("blocks") > 1, F.col("tree")).otherwise(F.pmod("tree", F.lit(tasks))).alias("task"))
+
+
 def open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of documents of different groups that meet by a shingle and may link."""
     grouped = met.select("key", "doc").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
@@ -249,11 +262,6 @@ def open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = _listed(found.select(F.col("doc").alias("doc_id")).distinct().checkpoint())
     leaves = signatures(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text"))
 
-    own = F.pmod(F.xxhash64("doc"), "blocks").alias("block")
-    dealt = found.select("key", "doc", "group", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tree"), "doc", "group")
-    tasks = max(1, found.count() // BLOCK_NODES)
-
     def search(table: pa.Table) -> pa.Table:
         tree, doc, group, size, slack = (table[c].to_numpy() for c in ("tree", "doc", "group", "size", "slack"))
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
@@ -268,7 +276,7 @@ def open_pairs(met: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
         a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
         return pa.table({"a": a, "b": b})
 
-    return dealt.join(leaves, "doc").groupBy(F.pmod("tree", F.lit(tasks))).applyInArrow(search, "a bigint, b bigint").distinct()
+    return dealt(found).join(leaves, "doc").groupBy("task").applyInArrow(search, "a bigint, b bigint").distinct()
 
 
 @contextmanager

@@ -93,3 +93,16 @@ def test_repeated_and_absent_ids(spark):
 
 def test_empty_table(spark):
     assert J.similar_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_tasks_stay_small_when_many_documents_share_a_shingle(spark, monkeypatch):
+    monkeypatch.setattr(J, "BLOCK_NODES", 10)
+    found = spark.range(200).selectExpr("7L AS key", "id AS doc", "id AS group", "20L AS blocks")
+    dealt = J.dealt(found).collect()
+    tasks, trees = {}, {}
+    for r in dealt:
+        tasks[r.task] = tasks.get(r.task, 0) + 1
+        trees.setdefault(r.tree, set()).add(r.doc)
+    assert max(tasks.values()) < 6 * J.BLOCK_NODES
+    met = {(a, b) for docs in trees.values() for a in docs for b in docs}
+    assert len(met) == 200 * 200
