@@ -3,7 +3,7 @@
 Every line is checked against every rule in one pass. A line is annotated with
 ``violated_rules`` (all rule names it broke, warnings included),
 ``rejection_reasons`` (one message per rejecting rule) and ``is_valid``. Typed
-columns keep the names of the raw ones; the raw text is kept under ``raw_<name>``
+columns keep the names of the raw ones; a rejected line keeps its raw text under ``raw_<name>``
 so that audit rows can show the line as it arrived.
 
 The typed projection and the rules are Spark SQL expressions handed to
@@ -47,12 +47,13 @@ class Rule:
 
 
 def _annotate(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Evaluate each rule once; the reasons follow from the names of the broken rules."""
+    """Evaluate each rule once; the reasons follow from the names of the broken rules. Valid lines lose their raw text."""
     broken = ", ".join(f"CASE WHEN {r.fails} THEN {lit_sql(r.name)} END" for r in rules)
     messages = ", ".join(f"{lit_sql(r.name)}, {lit_sql(r.message)}" for r in rules if r.rejects)
     reasons = f"array_compact(transform(violated_rules, r -> try_element_at(map({messages}), r)))"
-    return df.selectExpr("*", f"array_compact(array({broken})) AS violated_rules").selectExpr(
+    out = df.selectExpr("*", f"array_compact(array({broken})) AS violated_rules").selectExpr(
         "*", f"{reasons} AS rejection_reasons").withColumn("is_valid", F.size("rejection_reasons") == 0)
+    return out.withColumns({c: F.when(~F.col("is_valid"), F.col(c)) for c in df.columns if c.startswith("raw_")})
 
 
 def _typed(lines: DataFrame, entity: str, exprs: dict[str, str]) -> DataFrame:

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import md5_pipe
+from tallyspark.session import settle_repeats
 
 
-def first_copies(lines: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+def first_copies(lines: DataFrame, key: str, order_cols: list[str], cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per ``key``: the line that sorts first by ``order_cols``.
 
-    ``min`` of a struct whose leading fields are the order columns is a plain
-    aggregate with a map-side combine, so a sale sent in many batches is reduced
-    before the shuffle instead of being sorted in one task.
+    Lines whose key is theirs alone stay in place. For the others, ``min`` of a struct whose
+    leading fields are the order columns is a plain aggregate with a map-side combine, so a sale
+    sent in many batches is reduced before the shuffle instead of being sorted in one task.
     """
     payload = [c for c in lines.columns if c != key and c not in order_cols]
-    first = lines.groupBy(key).agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
-    return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in order_cols + payload])
+
+    def first(copies: DataFrame) -> DataFrame:
+        least = copies.groupBy(key).agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
+        return least.select(key, *[F.col(f"_first.{c}").alias(c) for c in order_cols + payload])
+
+    return settle_repeats(lines, [key], first, cut)
 
 
 def measures(df: DataFrame) -> DataFrame:

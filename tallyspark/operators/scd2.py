@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import stamp_time
+from tallyspark.session import BROADCAST_ROWS
 
 # Expiration of a version that is still open.
 OPEN_END = "9999-12-31 23:59:59"
@@ -52,20 +53,14 @@ def history(appearances: DataFrame, key: str, order_col: str = "batch_ts") -> Da
     )
 
 
-def version_at(needed: DataFrame, versions: DataFrame, key: str, order_col: str = "batch_order") -> DataFrame:
-    """For each (key, order) in ``needed``, the version open after that batch was applied.
+def version_at(rows: DataFrame, versions: DataFrame, key: str, order_col: str = "batch_order") -> DataFrame:
+    """``rows`` with ``version``, the version of their ``key`` that was open after their batch was applied.
 
-    Both inputs carry ``key`` and ``order_col``; ``versions`` also ``version``. This is an
-    as-of join written as a union and a running ``last``: per key the window holds at most
-    one needed row and one version row per batch, so a hot key stays bounded by the batch count.
+    Both inputs carry ``key`` and ``order_col``; ``versions`` also ``version``. Each key has its versions in one list,
+    at most one per batch, so rows are joined by their key alone. A short list of versions is sent to the rows.
     """
-    probes = needed.select(key, order_col).distinct().withColumn("version", F.lit(None).cast("int")).withColumn(
-        "_probe", F.lit(1))
-    marks = versions.select(key, order_col, "version").withColumn("_probe", F.lit(0))
-    running = Window.partitionBy(key).orderBy(order_col, "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        probes.unionByName(marks)
-        .withColumn("_open_version", F.last("version", ignorenulls=True).over(running))
-        .where(F.col("_probe") == 1)
-        .select(key, order_col, F.col("_open_version").alias("version"))
-    )
+    opened = versions.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(order_col, "version"))).alias("_opened"))
+    if versions.count() <= BROADCAST_ROWS:
+        opened = F.broadcast(opened)
+    last = f"try_element_at(filter(_opened, v -> v.{order_col} <= {order_col}), -1).version"
+    return rows.join(opened, key, "left").withColumn("version", F.expr(last)).drop("_opened")

@@ -15,6 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,29 +95,27 @@ def product_history(appearances: DataFrame) -> DataFrame:
 
 
 def link(fact: DataFrame, versions: DataFrame, key: str, version_col: str) -> DataFrame:
-    """Replace ``key`` with the id of the version open after the fact row's batch, plus its version number."""
-    opened = versions.select(key, "batch_order", "version")
-    at = scd2.version_at(fact.select(key, "batch_order"), opened, key, "batch_order")
+    """Replace ``key`` with the id of the version open after the fact row's batch, plus its version number.
+
+    ``sold_<key>`` keeps the row's own id, also where there is no version to link.
+    """
+    at = scd2.version_at(fact, versions.select(key, "batch_order", "version"), key, "batch_order")
     return (
-        fact.join(at, [key, "batch_order"], "left")
+        at.withColumn(f"sold_{key}", F.col(key))
         .withColumn(key, F.when(F.col("version").isNotNull(), F.col(key)))
         .withColumnRenamed("version", version_col)
     )
 
 
-def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """First loaded copy per sale_id (by batch order, then line), linked to the open dimension versions.
-
-    ``sold_customer_id`` and ``sold_product_id`` keep the line's own ids, also where there is no version to link.
-    """
+def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame,
+               cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """First loaded copy per sale_id (by batch order, then line), linked to the open dimension versions."""
     cols = ["sale_id", "batch_ts", "batch_order", "source_file", "line_no", "customer_id", "product_id",
             "sale_date", "quantity", "unit_price", "total_amount", "discount_percent", "payment_method",
             "store_location", "row_hash"]
-    first = facts.first_copies(valid_sales.select(*cols), "sale_id", ["batch_order", "line_no"])
-    first = facts.measures(first).withColumns(
-        {"sold_customer_id": F.col("customer_id"), "sold_product_id": F.col("product_id")})
+    first = facts.first_copies(valid_sales.select(*cols), "sale_id", ["batch_order", "line_no"], cut)
     first = link(first, customers, "customer_id", "customer_version")
-    return link(first, products, "product_id", "product_version")
+    return facts.measures(link(first, products, "product_id", "product_version"))
 
 
 def together(*stages: Callable[[], object]) -> list:
@@ -125,9 +124,33 @@ def together(*stages: Callable[[], object]) -> list:
         return [f.result() for f in [pool.submit(stage) for stage in stages]]
 
 
+class GatedWarehouse(Warehouse):
+    """A warehouse whose histories and fact are derived from gated lines when they are first asked for."""
+
+    def __init__(self, gated: dict[str, DataFrame], decision: DataFrame, loaded: DataFrame,
+                 cut: Callable[[DataFrame], DataFrame]):
+        self.gated, self.decision, self.loaded, self._cut = gated, decision, loaded, cut
+
+    def _valid(self, entity: str) -> DataFrame:
+        return self.gated[entity].where("is_valid").join(self.loaded, "batch_ts")
+
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        return self._cut(customer_history(customer_appearances(self._valid("customers"))))
+
+    @cached_property
+    def product_history(self) -> DataFrame:
+        return self._cut(product_history(product_appearances(self._valid("products"))))
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        customers, products = together(lambda: self.customer_history, lambda: self.product_history)
+        return self._cut(fact_sales(self._valid("sales"), customers, products, self._cut))
+
+
 def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order: DataFrame | None = None,
           cut: Callable[[DataFrame], DataFrame] | None = None) -> Warehouse:
-    """Gate every line and derive the loaded star schema.
+    """Gate every line; the loaded star schema follows from the lines that passed.
 
     ``cut`` is applied at each stage boundary. By default each stage is written once
     to the shared scratch folder and read back, so later stages neither recompute
@@ -140,20 +163,13 @@ def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order:
     s = cut(contract.sales(feeds["sales"], c.select("batch_ts", "customer_id"), p.select("batch_ts", "product_id"),
                            as_of, cut=cut))
     gated = {"customers": c, "products": p, "sales": s}
-    decision = cut(contract.gate_decision(gated, feeds))
+    decision = cut(contract.gate_decision(gated, gated))
     loaded = contract.loaded_batches(decision)
     if batch_order is None:
         loaded = loaded.withColumn("batch_order", F.col("batch_ts"))
     else:
         loaded = loaded.join(batch_order.select("batch_ts", "batch_order"), "batch_ts")
-
-    def valid(entity: str) -> DataFrame:
-        return gated[entity].where("is_valid").join(loaded, "batch_ts")
-
-    customers, products = together(lambda: cut(customer_history(customer_appearances(valid("customers")))),
-                                    lambda: cut(product_history(product_appearances(valid("products")))))
-    fact = cut(fact_sales(valid("sales"), customers, products))
-    return Warehouse(gated, decision, loaded, customers, products, fact)
+    return GatedWarehouse(gated, decision, loaded, cut)
 
 
 def dim_date(spark: SparkSession, start, end) -> DataFrame:

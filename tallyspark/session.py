@@ -83,3 +83,22 @@ BROADCAST_ROWS = 300_000  # narrow rows that every executor may hold
 def listed(rows: DataFrame) -> DataFrame:
     """A written list of keys, sent whole to every executor if it is short, so that the wide rows it is joined to stay in place."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+BROADCAST_MARKS = 2_000_000  # hashes that every executor may hold
+
+
+def settle_repeats(rows: DataFrame, columns: list[str], settle: Callable[[DataFrame], DataFrame],
+                   cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``settle`` applied to the rows that share their values of ``columns`` with others; all other rows stay as they are.
+
+    Only hashes of these columns are shuffled to find such rows. Rows with equal hashes are settled too, so ``settle``
+    has to keep a row that is alone. If most rows are repeated, it gets all of them.
+    """
+    mark = F.xxhash64(*columns)
+    marks = cut(rows.select(mark.alias("_mark")).groupBy("_mark").count().where("count > 1").select("_mark"))
+    if marks.count() > BROADCAST_MARKS:
+        return settle(rows)
+    marked = rows.withColumn("_mark", mark)
+    part = lambda how: marked.join(F.broadcast(marks), "_mark", how).drop("_mark")
+    return part("left_anti").unionByName(settle(part("left_semi")))

@@ -8,11 +8,13 @@ delivered twice with identical content, so every job reads the feeds through
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.session import settle_repeats, written
+
 LINEAGE_COLUMNS = ["batch_ts", "source_file", "line_no", "landed_at"]
 
 # Data columns of each feed, in file order.
@@ -34,37 +36,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def feed_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def feed_lines(spark: SparkSession, root: str, entity: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Distinct lines of one feed: duplicates of a ``(source_file, line_no)`` are dropped.
 
-    Copies are identical, lineage included, so a distinct over all columns is exact;
-    it runs as a hash aggregate with a map-side combine, so repeated lines never
-    meet in one task.
+    Copies are identical, lineage included, so a distinct over all columns is exact. Only lines whose place
+    recurs take part in it; they are written with ``cut``, and all others are read from the feed itself.
     """
     df = read_table(spark, root, FEED_TABLES[entity]).select(*LINEAGE_COLUMNS, *FEED_COLUMNS[entity])
-    return df.distinct()
+    return settle_repeats(df, ["source_file", "line_no"], lambda lines: cut(lines.distinct()), cut)
 
 
 _LINES_MEMO: dict[tuple, dict[str, DataFrame]] = {}
 
 
 def all_feed_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Distinct lines of the three feeds, de-duplicated once per session and written to the scratch folder.
-
-    Every job of a session that reads the feeds starts from these written tables, so the
-    de-duplication shuffle runs once however many jobs follow.
-    """
+    """Distinct lines of the three feeds. Repeated lines are looked for once per session, however many jobs follow."""
     key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"))
     if key not in _LINES_MEMO:
-        from tallyspark.session import scratch_root
-
-        folder = f"{scratch_root(spark).rstrip('/')}/feed-lines-{uuid.uuid4().hex}"
-        def write(e: str) -> DataFrame:
-            feed_lines(spark, root, e).write.option("compression", "zstd").parquet(f"{folder}/{e}")
-            return spark.read.parquet(f"{folder}/{e}")
-
+        cut = written(spark, "feed-lines")
         with ThreadPoolExecutor(len(ENTITIES)) as pool:
-            _LINES_MEMO[key] = dict(zip(ENTITIES, pool.map(write, ENTITIES)))
+            _LINES_MEMO[key] = dict(zip(ENTITIES, pool.map(lambda e: feed_lines(spark, root, e, cut), ENTITIES)))
     return _LINES_MEMO[key]
 
 

@@ -174,3 +174,8 @@ def test_whole_lines_stay_in_place_however_many_ids_repeat(spark, monkeypatch):
         assert broken == {n + 3000: ["unique_customer_id"] for n in range(6)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_only_rejected_lines_keep_their_raw_text(spark):
+    lines = contract.products(feed(spark, "products", [product(1), product(2, unit_price="dear")])).orderBy("line_no").collect()
+    assert [(r.is_valid, r.raw_unit_price, r.raw_brand) for r in lines] == [(True, None, None), (False, "dear", "brand of 2")]

@@ -4,7 +4,10 @@ import datetime as dt
 
 from helpers import customer, feed, product, sale, uid
 
+from tallyspark import session
+from tallyspark.operators import facts
 from tallyspark.plans import warehouse as W
+from tallyspark.session import written
 
 B1, B2, B3 = "20250101_000000", "20250102_000000", "20250103_000000"
 
@@ -115,3 +118,34 @@ def test_hash_columns(spark):
     import hashlib
     assert got == hashlib.md5(b"a|None").hexdigest()
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_histories_need_no_fact(spark):
+    wh = W.build(feeds(spark))
+    assert wh.customer_history.where("is_current").count() == 3
+    assert "fact_sales" not in vars(wh) and "product_history" not in vars(wh)
+
+
+def shuffles_of(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("hashpartitioning")
+
+
+def test_sales_stay_in_place_when_linked(spark):
+    """Only the short list of versions is shuffled, and then sent to the sales."""
+    sold = written(spark)(spark.createDataFrame([("a", "1", 1), ("a", "3", 2), ("b", "0", 3), ("b", "2", 4), (None, "2", 5)],
+                                                "product_id string, batch_order string, n int"))
+    versions = written(spark)(spark.createDataFrame([("a", "1", 1), ("a", "2", 3), ("a", "3", 2), ("b", "1", 1)],
+                                                    "product_id string, batch_order string, version int"))
+    linked = W.link(sold, versions, "product_id", "product_version")
+    assert shuffles_of(linked) == 1
+    assert sorted((r.n, r.product_id, r.product_version, r.sold_product_id) for r in linked.collect()) == [
+        (1, "a", 1, "a"), (2, "a", 2, "a"), (3, None, None, "b"), (4, "b", 1, "b"), (5, None, None, None)]
+
+
+def test_first_copies_with_few_and_with_many_repeats(spark, monkeypatch):
+    rows = [("x", "2", 1, "late"), ("x", "1", 9, "first"), ("y", "1", 3, "only"), ("z", "1", 5, "later line"), ("z", "1", 4, "first line")]
+    lines = written(spark)(spark.createDataFrame(rows, "sale_id string, batch_order string, line_no int, what string"))
+    for most in (session.BROADCAST_MARKS, 1):
+        monkeypatch.setattr(session, "BROADCAST_MARKS", most)
+        first = facts.first_copies(lines, "sale_id", ["batch_order", "line_no"], written(spark))
+        assert sorted((r.sale_id, r.what) for r in first.collect()) == [("x", "first"), ("y", "only"), ("z", "first line")]
