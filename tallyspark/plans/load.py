@@ -241,7 +241,7 @@ def run_once(spark: SparkSession, feeds: dict[str, DataFrame], store: Store, as_
         checkpoint("audit")
         W.together(*_audit_writes(gated, decision, store, run_id, loaded_at))
     loaded = sorted({r.batch_ts for r in verdicts if r.batch_status != "HALT"})
-    in_run = order.where(F.col("batch_ts").isin(loaded))
+    in_run = F.broadcast(order.where(F.col("batch_ts").isin(loaded)))  # one row a batch; the lines stay in place
     # The first run writes all tables, empty ones too, so that readers find them even if every batch has halted.
     due = loaded or latest_snapshot(spark, store, "dim_date") is None
     counts = _load(spark, store, run_id, log, {e: gated[e].where("is_valid").join(in_run, "batch_ts") for e in ENTITIES},
