@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.plans import load as L
 from tallyspark.plans.warehouse import FACT_COLUMNS
-from tallyspark.session import AS_OF, scratch_root
+from tallyspark.session import AS_OF, scratch_root, settle_repeats, written
 from tallyspark.sources.feeds import FEED_TABLES, landing_objects
 from tallyspark.sources.landing import batch_objects
 
@@ -83,10 +83,12 @@ def start_fact_stream(spark: SparkSession, folders: dict[str, str], store: L.Sto
         order = ready.withColumn("_n", F.row_number().over(first)).where("_n = 1").select(
             "batch_ts", F.concat(F.date_format("ready_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"),
                                  F.col("batch_ts")).alias("batch_order"))
-        # The stamp is among the keys so that the loader's choice of batches is filtered in the scan.
-        feeds = {e: spark.read.schema(schemas[e]).parquet(p).dropDuplicates(["batch_ts", "source_file", "line_no"])
-                 for e, p in folders.items()}
-        L.load_all(spark, feeds, store, as_of, batch_order=order)
+        due = [r.batch_ts for r in order.join(L.ledger(spark, store), "batch_ts", "left_anti").collect()]  # one row a batch
+        if due:
+            place, cut = ["batch_ts", "source_file", "line_no"], written(spark, "stream-lines")
+            feeds = {e: settle_repeats(spark.read.schema(schemas[e]).parquet(p).where(F.col("batch_ts").isin(due)), place,
+                                       lambda lines: cut(lines.dropDuplicates(place)), cut) for e, p in folders.items()}
+            L.load_all(spark, feeds, store, as_of, batch_order=order)
 
     return (_arrivals(streams).writeStream.outputMode("update").foreachBatch(load_ready)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
