@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numbers import NUMBER_PATTERN
 from tallyspark.functions.text import lit_sql, trim_ws_sql
 from tallyspark.operators.rules import COMPLETENESS, EMPTY_TEXTS
-from tallyspark.session import AS_OF
+from tallyspark.session import AS_OF, listed, written
 from tallyspark.sources.feeds import ENTITIES
 
 SEVERITY_RANK = {"CRITICAL": 0, "HIGH": 1, "MEDIUM": 2, "LOW": 3}
@@ -197,33 +198,34 @@ def rule_sql(rule: RowRule, as_of: dt.datetime) -> str:
     raise ValueError(f"unknown rule type {rule.kind}")
 
 
-def _flag_repeats(df: DataFrame, column: str) -> DataFrame:
+def _flag_repeats(df: DataFrame, column: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     copies = df.where(F.col(column).isNotNull()).groupBy("source_file", column).agg(
         F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(
         "source_file", column, F.lit(True).alias(f"_dup_{column}"))
-    return df.join(copies, ["source_file", column], "left")
+    return df.join(listed(cut(copies)), ["source_file", column], "left")
 
 
-def _flag_orphans(df: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    known = parents.where(F.col(column).isNotNull()).select("batch_ts", F.col(column).alias("_v")).distinct()
-    batches = parents.select("batch_ts").distinct().withColumn("_has_parent", F.lit(True))
-    j = df.join(known.withColumn("_known", F.lit(True)),
-                (df["batch_ts"] == known["batch_ts"]) & (df[column] == known["_v"]), "left").drop(
-        known["batch_ts"]).drop("_v")
-    j = j.join(batches, "batch_ts", "left")
-    return j.withColumn(f"_orphan_{column}", F.col("_has_parent") & F.col("_known").isNull()).drop(
-        "_known", "_has_parent")
+def _flag_orphans(df: DataFrame, parents: DataFrame, column: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Flag the values that no parent line of the same batch has, if the batch has parent lines at all."""
+    key = ["batch_ts", column]
+    missing = df.where(F.col(column).isNotNull()).select(key).distinct().join(parents.select(key), key, "left_anti").join(
+        parents.select("batch_ts").distinct(), "batch_ts", "left_semi")
+    return df.join(listed(cut(missing.withColumn(f"_orphan_{column}", F.lit(True)))), key, "left")
 
 
 def evaluate(feeds: dict[str, DataFrame], entity: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Every line of one feed with ``violations`` (array of rule, severity), ``quarantined`` and ``warned``."""
+    """Every line of one feed with ``violations`` (array of rule, severity), ``quarantined`` and ``warned``.
+
+    Repeated ids and absent parents are written as short lists first, and sent to the lines.
+    """
     df = feeds[entity]
+    cut = written(df.sparkSession, "rules-gate")
     rules = ROW_RULES[entity]
     for r in rules:
         if r.kind == "unique":
-            df = _flag_repeats(df, r.column)
+            df = _flag_repeats(df, r.column, cut)
         if r.kind == "referential":
-            df = _flag_orphans(df, feeds[r.params["parent"]], r.column)
+            df = _flag_orphans(df, feeds[r.params["parent"]], r.column, cut)
     hits = ", ".join(
         f"CASE WHEN {rule_sql(r, as_of)} THEN named_struct('rule', {lit_sql(r.name)}, 'rule_type', "
         f"{lit_sql(r.kind)}, 'severity', {lit_sql(r.severity)}, 'value', substring(CAST({r.column or 'NULL'} AS STRING), 1, 200)) END"

@@ -158,3 +158,11 @@ def test_publishing_all_or_nothing_counts_held_lines(spark, tmp_path):
     held = spark.read.option("header", True).csv(f"{tmp_path}/quarantine/products").count()
     assert rows["products"].quarantined_rows == held == 1
     assert (rows["products"].clean_rows, rows["products"].pass_rate, rows["products"].entity_status) == (0, 0.0, "FAIL")
+
+
+def test_lines_stay_in_place(spark):
+    """Only repeated ids and absent parents travel, not the lines that are looked up among them."""
+    _, lines, _ = gate(spark, [customer(1), customer(1)], sales=[sale(1, 1, 1), sale(2, 9, 1)])
+    for entity in lines:
+        assert "hashpartitioning" not in lines[entity]._jdf.queryExecution().executedPlan().toString()
+    assert [len(found) for found in broken(lines, "sales").values()] == [0, 1]
