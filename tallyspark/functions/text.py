@@ -19,6 +19,10 @@ UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9
 # Any UUID version, as the warehouse checks accept it: 32 hex digits, optional braces and dashes.
 UUID_ANY_PATTERN = r"^\{?[0-9a-fA-F]{8}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{4}-?[0-9a-fA-F]{12}\}?$"
 
+# Every character with Unicode's White_Space property.
+WHITE_SPACE = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
 
 def lit_sql(text: str) -> str:
     """A raw SQL string literal (no escape processing) of ``text``."""
@@ -41,7 +45,7 @@ def seldom_sql(x: str, rule: Callable[[str], str]) -> str:
 
 def trim_ws_sql(x: str) -> str:
     """Strip leading and trailing white space of any kind (tabs, newlines, Unicode spaces)."""
-    return f"regexp_replace({x}, {lit_sql(r'(?U)^\s+|\s+$')}, '')"
+    return f"trim(BOTH {lit_sql(WHITE_SPACE)} FROM {x})"
 
 
 def blank_to_null_sql(x: str) -> str:

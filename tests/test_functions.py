@@ -1,9 +1,11 @@
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from tallyspark.functions.dates import parse_iso_date_or_datetime, parse_iso_datetime, parse_ymd, stamp_time
 from tallyspark.functions.numbers import is_number, parse_decimal, parse_truncated_int
-from tallyspark.functions.text import canonical_uuid, clean_text, title_case, trim_ws
+from tallyspark.functions.text import canonical_uuid, clean_text, title_case, trim_ws, trim_ws_sql
 
 
 def one(spark, col, values, schema="v string"):
@@ -31,6 +33,13 @@ def test_trim_any_white_space(spark):
     assert one(spark, trim_ws("v"), [" a b "]) == ["a b"]
 
 
+def test_trim_takes_every_unicode_white_space_without_a_pattern(spark):
+    kinds = spark.range(0xD800).where("id > 0").selectExpr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') AS c").withColumn(
+        "v", F.concat("c", F.lit("a b"), "c"))
+    assert kinds.where(~trim_ws("v").eqNullSafe(F.regexp_replace("v", r"(?U)^\s+|\s+$", ""))).count() == 0
+    assert "regexp" not in trim_ws_sql("v")
+
+
 def test_numbers_are_guarded(spark):
     vals = ["42", " 42.7 ", "-1", "1e3", "NaN", "inf", "1,299.00", "abc", "", ".5", "12.345"]
     assert one(spark, is_number("v"), vals) == [True, True, True, True, False, False, False, False, False, True,
