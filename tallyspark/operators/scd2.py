@@ -58,9 +58,12 @@ def version_at(rows: DataFrame, versions: DataFrame, key: str, order_col: str =
 
     Both inputs carry ``key`` and ``order_col``; ``versions`` also ``version``. Each key has its versions in one list,
     at most one per batch, so rows are joined by their key alone. A short list of versions is sent to the rows.
+    The list is searched by halving, as it grows with the number of batches.
     """
-    opened = versions.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(order_col, "version"))).alias("_opened"))
+    opened = versions.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(order_col, "version"))).alias("_opened")).withColumn(
+        "_steps", F.expr("transform(sequence(length(bin(size(_opened))) - 1, 0, -1), i -> shiftleft(1, i))"))
     if versions.count() <= BROADCAST_ROWS:
         opened = F.broadcast(opened)
-    last = f"try_element_at(filter(_opened, v -> v.{order_col} <= {order_col}), -1).version"
-    return rows.join(opened, key, "left").withColumn("version", F.expr(last)).drop("_opened")
+    count = f"aggregate(_steps, 0, (n, step) -> IF(try_element_at(_opened, n + step).{order_col} <= {order_col}, n + step, n))"
+    return rows.join(opened, key, "left").withColumn(
+        "version", F.expr(f"try_element_at(_opened, nullif({count}, 0)).version")).drop("_opened", "_steps")

@@ -5,7 +5,7 @@ import datetime as dt
 from helpers import customer, feed, product, sale, uid
 
 from tallyspark import session
-from tallyspark.operators import facts
+from tallyspark.operators import facts, scd2
 from tallyspark.plans import warehouse as W
 from tallyspark.session import written
 
@@ -142,6 +142,17 @@ def test_sales_stay_in_place_when_linked(spark):
         (1, "a", 1, "a"), (2, "a", 2, "a"), (3, None, None, "b"), (4, "b", 1, "b"), (5, None, None, None)]
 
 
+def test_a_long_list_of_versions_is_not_read_through(spark):
+    """Keys with 1 to 40 versions, opened by every second batch; each batch finds the latest one up to it."""
+    versions = spark.range(1, 41).selectExpr("id AS key", "explode(sequence(1, CAST(id AS int))) AS version").selectExpr(
+        "key", "version", "printf('%03d', 2 * version) AS batch_order")
+    rows = spark.range(1, 41).selectExpr("id AS key", "explode(sequence(0, 90)) AS n").selectExpr("*", "printf('%03d', n) AS batch_order")
+    found = scd2.version_at(rows, versions, "key")
+    assert found.count() == 40 * 91
+    assert found.where("NOT version <=> IF(n < 2, NULL, least(n DIV 2, key))").count() == 0
+    assert "filter(_opened" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_first_copies_with_few_and_with_many_repeats(spark, monkeypatch):
     rows = [("x", "2", 1, "late"), ("x", "1", 9, "first"), ("y", "1", 3, "only"), ("z", "1", 5, "later line"), ("z", "1", 4, "first line")]
     lines = written(spark)(spark.createDataFrame(rows, "sale_id string, batch_order string, line_no int, what string"))
