@@ -294,8 +294,9 @@ def _load(spark: SparkSession, store: Store, run_id: int, log: RunLog, valid: di
             # keys seen before come back.
             seen = known.select("sale_id").join(new_lines.select("sale_id").distinct(), "sale_id", "left_semi")
             new_lines = new_lines.join(seen, "sale_id", "left_anti")
-        fact = _with_keys(W.fact_sales(new_lines, ch, ph, cut), known, "sale_key", ["batch_order", "line_no"], cut)
-        fact = _write(fact, store.path("fact_sales", run_id))
+        # Keys come first: their sort reads its input twice, and would link every sale twice.
+        keyed = _with_keys(W.first_sales(new_lines, cut), known, "sale_key", ["batch_order", "line_no"], cut)
+        fact = _write(W.linked_sales(keyed, ch, ph), store.path("fact_sales", run_id))
         sales_loaded = _per_batch(fact, loaded)
         records.update(sales_loaded)
         days = fact.agg(F.min(F.to_date("sale_date")).alias("first"), F.max(F.to_date("sale_date")).alias("last"))

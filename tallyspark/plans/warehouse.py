@@ -107,15 +107,18 @@ def link(fact: DataFrame, versions: DataFrame, key: str, version_col: str) -> Da
     )
 
 
-def fact_sales(valid_sales: DataFrame, customers: DataFrame, products: DataFrame,
-               cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """First loaded copy per sale_id (by batch order, then line), linked to the open dimension versions."""
+def first_sales(valid_sales: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """First loaded copy per sale_id (by batch order, then line)."""
     cols = ["sale_id", "batch_ts", "batch_order", "source_file", "line_no", "customer_id", "product_id",
             "sale_date", "quantity", "unit_price", "total_amount", "discount_percent", "payment_method",
             "store_location", "row_hash"]
-    first = facts.first_copies(valid_sales.select(*cols), "sale_id", ["batch_order", "line_no"], cut)
-    first = link(first, customers, "customer_id", "customer_version")
-    return facts.measures(link(first, products, "product_id", "product_version"))
+    return facts.first_copies(valid_sales.select(*cols), "sale_id", ["batch_order", "line_no"], cut)
+
+
+def linked_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact rows of ``sales``: linked to the open dimension versions, with their measures."""
+    linked = link(sales, customers, "customer_id", "customer_version")
+    return facts.measures(link(linked, products, "product_id", "product_version"))
 
 
 def together(*stages: Callable[[], object]) -> list:
@@ -145,7 +148,7 @@ class GatedWarehouse(Warehouse):
     @cached_property
     def fact_sales(self) -> DataFrame:
         customers, products = together(lambda: self.customer_history, lambda: self.product_history)
-        return self._cut(fact_sales(self._valid("sales"), customers, products, self._cut))
+        return self._cut(linked_sales(first_sales(self._valid("sales"), self._cut), customers, products))
 
 
 def build(feeds: dict[str, DataFrame], as_of: dt.datetime = AS_OF, batch_order: DataFrame | None = None,

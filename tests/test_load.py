@@ -7,6 +7,7 @@ import pytest
 from helpers import customer, feed, product, sale
 from test_warehouse import feeds
 
+from tallyspark.operators import keys
 from tallyspark.plans import load as L
 from tallyspark.plans import warehouse as W
 
@@ -40,6 +41,22 @@ def test_loader_equals_build_and_replay_is_noop(spark, per_run):
     assert L.ledger(spark, store).count() == 3
 
 
+def test_sales_are_linked_once(spark, monkeypatch):
+    """Surrogate keys are sorted out before sales are linked, as a sort by range reads its input twice."""
+    sorted_columns, number = {}, keys.sequence_keys
+
+    def noted(df, order, key_col, start, cut):
+        sorted_columns[key_col] = df.columns
+        return number(df, order, key_col, start, cut)
+
+    monkeypatch.setattr(keys, "sequence_keys", noted)
+    store = L.Store(tempfile.mkdtemp(prefix="load-"))
+    L.run_once(spark, feeds(spark), store)
+    assert "customer_version" not in sorted_columns["sale_key"]
+    fact = L.warehouse_tables(spark, store)["fact_sales"].orderBy("batch_order", "line_no").collect()
+    assert [r.sale_key for r in fact] == list(range(1, 7)) and all(r.customer_version for r in fact)
+
+
 def test_stopped_run_resumes_from_batch_start(spark):
     f = feeds(spark)
     store = L.Store(tempfile.mkdtemp(prefix="restart-"))
